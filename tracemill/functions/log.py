@@ -127,3 +127,8 @@ def one_row(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.join(F.broadcast(f.withColumn("_one", F.lit(1))), "_one")
     return out.drop("_one")
+
+
+def one_row_join(df: DataFrame, summary: DataFrame) -> DataFrame:
+    """Append the columns of a one-row aggregate to every row of ``df`` (broadcast join)."""
+    return df.withColumn("_one", F.lit(1)).join(F.broadcast(summary.withColumn("_one", F.lit(1))), "_one").drop("_one")

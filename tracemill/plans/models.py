@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tracemill.operators import constraints
+from tracemill.functions.log import one_row_join
+from tracemill.operators import constraints, inductive
 from tracemill.plans.claims import CLAIM_LOG_SQL, claims
 
+CLAIM_MODEL = "claims"
+
 
 def log_skeleton(spark, data_dir) -> DataFrame:
     return constraints.log_skeleton(claims(spark, data_dir))
@@ -43,3 +47,67 @@ UNION ALL SELECT 'never_together', x.activity, y.activity, NULL FROM acts x JOIN
           WHERE NOT EXISTS (SELECT 1 FROM bo WHERE bo.a = x.activity AND bo.b = y.activity)
 UNION ALL SELECT DISTINCT 'activ_freq', activity, NULL, cnt FROM per
 UNION ALL SELECT 'activ_freq', activity, NULL, 0 FROM nw WHERE n_with < (SELECT count(DISTINCT case_id) FROM log)"""
+
+
+# ---------------------------------------------------------------- inductive miner
+
+
+def _claim_tree(spark, data_dir, noise: float = 0.0) -> DataFrame:
+    return inductive.discover_log_tree(claims(spark, data_dir), noise, model_id=CLAIM_MODEL)
+
+
+def process_tree(spark, data_dir) -> DataFrame:
+    """The inductive-miner tree of the claim log (noise 0), one row per node.
+
+    Adds the node's level (the root is 1), and for the whole tree the node
+    count, the depth (a leaf alone has depth 1) and the root operator.
+    """
+    tree = _claim_tree(spark, data_dir).withColumn("level", F.size(F.split("node_id", r"\.")))
+    summary = tree.agg(
+        F.count(F.lit(1)).alias("n_nodes"),
+        F.max("level").alias("tree_depth"),
+        F.max(F.when(F.col("node_id") == "0", F.col("operator"))).alias("root_operator"),
+    )
+    return one_row_join(
+        tree.select("node_id", "parent_id", "child_index", "operator", "label", "level"), summary
+    )
+
+
+def inductive_petri_net(spark, data_dir) -> DataFrame:
+    """A sound Petri net of the claim log from the inductive miner (noise 0).
+
+    One row per place, transition and arc, with the net's place, transition
+    and arc counts.
+    """
+    trees = inductive.collect_trees(_claim_tree(spark, data_dir))
+    net, _ = inductive.nets_frame(spark, trees)
+    kinds = {"n_places": ["place"], "n_transitions": ["transition"], "n_arcs": ["arc"]}
+    return inductive.with_element_counts(net, kinds).drop("model_id")
+
+
+def bpmn_model(spark, data_dir) -> DataFrame:
+    """A BPMN process of the claim log via the inductive miner: events, tasks, gateways and flows."""
+    trees = inductive.collect_trees(_claim_tree(spark, data_dir))
+    kinds = {
+        "n_tasks": ["task"],
+        "n_gateways": ["exclusive_gateway", "parallel_gateway"],
+        "n_flows": ["sequence_flow"],
+    }
+    return inductive.with_element_counts(inductive.bpmn_frame(spark, trees), kinds).drop("model_id")
+
+
+def powl_model(spark, data_dir) -> DataFrame:
+    """A partially ordered workflow model of the claim log.
+
+    Node rows (partial_order, xor, loop, activity, tau) and order rows
+    (before_id precedes after_id inside a partial order), with the root's
+    operator and number of children.
+    """
+    trees = inductive.collect_trees(_claim_tree(spark, data_dir))
+    powl = inductive.powl_frame(spark, trees)
+    nodes = powl.where(F.col("row_kind") == "node")
+    root = nodes.agg(
+        F.max(F.when(F.col("parent_id").isNull(), F.col("operator"))).alias("root_operator"),
+        F.count(F.when(F.col("parent_id") == "0", 1)).alias("root_children"),
+    )
+    return one_row_join(powl.drop("model_id"), root)
