@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracemill.functions.log import CASE, cases
+from tracemill.functions.log import CASE, cases, one_row_join
 from tracemill.functions.petri import alignment_cost, replay_fitness, shortest_model_run, token_replay
 from tracemill.sources.nets import PetriNet
 
@@ -104,3 +104,63 @@ def deviating_variants(log: DataFrame, net: PetriNet, top_k: int = 10) -> DataFr
     return top.select(
         F.row_number().over(Window.orderBy(*order)).alias("rank"), "variant", "n_cases", "cost", "fitness", "loss"
     )
+
+
+def check_variants(variants: DataFrame, net: PetriNet) -> DataFrame:
+    """Token replay and optimal alignment of each distinct variant in one pass over the variants."""
+    model_len = shortest_model_run(net)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for var in pdf["variant"]:
+                trace = list(var)
+                p, c, m, r = token_replay(net, trace)
+                cost = alignment_cost(net, trace)
+                denom = len(trace) + model_len
+                fit = 1.0 - cost / denom if denom else 1.0
+                rows.append((var, replay_fitness(p, c, m, r), m == 0 and r == 0, cost, fit, fit >= FIT_TOLERANCE))
+            yield pd.DataFrame(
+                rows,
+                columns=["variant", "replay_fitness", "replay_fit", "alignment_cost", "alignment_fitness", "alignment_fit"],
+            )
+
+    schema = (
+        "variant array<string>, replay_fitness double, replay_fit boolean, alignment_cost bigint, "
+        "alignment_fitness double, alignment_fit boolean"
+    )
+    return _spread(variants.select("variant")).mapInPandas(run, schema)
+
+
+def conformance_report(log: DataFrame, net: PetriNet, top_k: int = 10) -> DataFrame:
+    """Replay against alignment on one net, and the variants that deviate most.
+
+    One row per deviating variant among the ``top_k`` with the largest loss
+    ``n_cases * (1 - alignment_fitness)``: its rank, case count, replay and
+    alignment fitness and alignment cost. Every row also carries the log-wide
+    figures: cases, fitting cases and mean fitness (over cases) of both methods.
+    """
+    _, v = _variant_rows(log)
+    checked = v.join(check_variants(v, net), "variant")
+    w = F.col("n_cases")
+    summary = checked.agg(
+        F.sum(w).alias("num_cases"),
+        F.coalesce(F.sum(F.when(F.col("replay_fit"), w)), F.lit(0)).alias("replay_fit_cases"),
+        F.coalesce(F.sum(w * F.col("replay_fitness")) / F.sum(w), F.lit(0.0)).alias("replay_mean_fitness"),
+        F.coalesce(F.sum(F.when(F.col("alignment_fit"), w)), F.lit(0)).alias("alignment_fit_cases"),
+        F.coalesce(F.sum(w * F.col("alignment_fitness")) / F.sum(w), F.lit(0.0)).alias("alignment_mean_fitness"),
+    )
+    scored = checked.where(~F.col("alignment_fit") | ~F.col("replay_fit")).withColumn(
+        "loss", w * (F.lit(1.0) - F.col("alignment_fitness"))
+    )
+    order = [F.desc("loss"), F.asc("variant")]
+    top = scored.orderBy(*order).limit(top_k).select(
+        F.row_number().over(Window.orderBy(*order)).alias("rank"),
+        "variant",
+        "n_cases",
+        "replay_fitness",
+        "alignment_cost",
+        "alignment_fitness",
+        "loss",
+    )
+    return one_row_join(top, summary)

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tracemill.operators import conformance as conf
+from tracemill.operators import inductive
+from tracemill.functions.tree import tree_to_net
 from tracemill.plans.claims import claims
 from tracemill.sources.nets import read_nets
 
@@ -42,3 +44,15 @@ def alignment_summary(spark, data_dir) -> DataFrame:
 def deviating_variants(spark, data_dir) -> DataFrame:
     net = read_nets(spark, data_dir)[NORMATIVE_NET]
     return conf.deviating_variants(claims(spark, data_dir), net, 10)
+
+
+def conformance_workflow(spark, data_dir) -> DataFrame:
+    """Discover a net from the claim log (inductive miner, noise 0.2), replay and align the log on it.
+
+    Returns the ten deviating variants that lose most fitness, weighted by their
+    cases, with both fitness measures and the log-wide summary of each.
+    """
+    log = claims(spark, data_dir)
+    tree = inductive.discover_log_tree(log, 0.2, model_id="claims_discovered")
+    net = tree_to_net(inductive.collect_trees(tree)["claims_discovered"], "claims_discovered")
+    return conf.conformance_report(log, net, 10)

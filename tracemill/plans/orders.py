@@ -11,6 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tracemill.operators import ocel as ops
+from tracemill.operators import ocpn
 from tracemill.session import prepare
 from tracemill.sources.ocel import OCEL, load_order_ocel
 
@@ -184,3 +185,13 @@ OCEL_SHARED_ACTIVITIES_SQL = f"""WITH {ORDER_LOG_SQL}
 SELECT activity, count(DISTINCT object_type) AS n_types, list_sort(list(DISTINCT object_type)) AS types,
        count(DISTINCT event_id) AS n_events
 FROM links GROUP BY activity HAVING count(DISTINCT object_type) >= 2"""
+
+
+def oc_petri_net(spark, data_dir):
+    """One inductive Petri net per object type of the order log (noise 0), with variable arcs."""
+    return ocpn.discover_oc_petri_net(orders(spark, data_dir))
+
+
+def oc_petri_net_from_dfg(spark, data_dir):
+    """One Petri net per object type of the order log, mined from its directly-follows graph alone."""
+    return ocpn.discover_oc_petri_net_from_dfg(orders(spark, data_dir))
