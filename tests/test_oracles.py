@@ -9,7 +9,7 @@ import os
 import pytest
 from oracle import assert_same
 
-from tracemill.plans import analyses, claims, loans, models, orders
+from tracemill.plans import analyses, claims, exports, loans, models, orders
 
 PAIRS = [
     (claims, n)
@@ -37,6 +37,8 @@ PAIRS = [
     (analyses, "onboard_claim_log"),
     (analyses, "bottleneck_analysis"),
     (models, "log_skeleton"),
+    (exports, "export_log_csv"),
+    (exports, "export_log_xes"),
 ]
 
 

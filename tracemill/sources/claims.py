@@ -131,7 +131,7 @@ def ingest_claim_log(spark: SparkSession, source: str, target: str) -> tuple[Dat
         F.sum(F.when(null_role(raw), 1).otherwise(0)).alias("dropped"),
     ).first()
     log = claim_log(raw)
-    log.write.mode("overwrite").parquet(target)
+    log.write.mode("errorifexists").parquet(target)
     rows_in = int(counts["rows_in"])
     dropped = int(counts["dropped"] or 0)
     report = IngestReport(rows_in, rows_in - dropped, dropped, target)

@@ -107,10 +107,10 @@ def ingest_ocel(spark: SparkSession, data_dir: str, target: str) -> tuple[OCEL,
     raw = read_raw_ocel(spark, data_dir)
     clean = clean_ocel(raw)
     base = target.rstrip("/")
-    clean.events.write.mode("overwrite").parquet(f"{base}/events")
-    clean.objects.write.mode("overwrite").parquet(f"{base}/objects")
-    clean.relations.write.mode("overwrite").parquet(f"{base}/relations")
-    quarantined_links(raw).write.mode("overwrite").parquet(f"{base}/quarantine_links")
+    clean.events.write.mode("errorifexists").parquet(f"{base}/events")
+    clean.objects.write.mode("errorifexists").parquet(f"{base}/objects")
+    clean.relations.write.mode("errorifexists").parquet(f"{base}/relations")
+    quarantined_links(raw).write.mode("errorifexists").parquet(f"{base}/quarantine_links")
     stored = OCEL(
         spark.read.parquet(f"{base}/events"),
         spark.read.parquet(f"{base}/objects"),

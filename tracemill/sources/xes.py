@@ -175,7 +175,11 @@ def read_xes(spark: SparkSession, path: str) -> DataFrame:
     kinds = ("string", "date", "int", "float", "boolean")
 
     def typed(c, kind):
-        return F.transform(F.coalesce(c[kind], F.array()), lambda a: F.struct(a["_key"].alias("key"), F.lit(kind).alias("kind"), a["_value"].alias("value")))
+        empty = F.array().cast("array<struct<_key:string,_value:string>>")
+        return F.transform(
+            F.coalesce(c[kind], empty),
+            lambda a: F.named_struct(F.lit("key"), a["_key"], F.lit("kind"), F.lit(kind), F.lit("value"), a["_value"]),
+        )
 
     trace_attrs = F.flatten(F.array(*[typed(F.struct(*[F.col(k) for k in kinds]), k) for k in kinds]))
     rows = traces.select(trace_attrs.alias("t"), F.posexplode("event").alias("position", "e"))
@@ -232,7 +236,7 @@ def write_xes(log: DataFrame, path: str) -> None:
     """Write a log as XES documents (one per output part), ``<log>`` holding ``<trace>`` rows."""
     (
         xes_traces(log)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .format("xml")
         .option("rootTag", 'log xes.version="1.0" xmlns="http://www.xes-standard.org/"')
         .option("rowTag", "trace")
