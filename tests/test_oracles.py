@@ -39,6 +39,7 @@ PAIRS = [
     (models, "log_skeleton"),
     (exports, "export_log_csv"),
     (exports, "export_log_xes"),
+    (exports, "merge_claim_events"),
 ]
 
 

@@ -136,3 +136,36 @@ def ingest_claim_log(spark: SparkSession, source: str, target: str) -> tuple[Dat
     dropped = int(counts["dropped"] or 0)
     report = IngestReport(rows_in, rows_in - dropped, dropped, target)
     return spark.read.parquet(target), report
+
+
+CLAIM_LOG_TABLE_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("case_id", T.StringType()),
+        T.StructField("activity", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("resource", T.StringType()),
+        T.StructField("line_of_business", T.StringType()),
+        T.StructField("amount", T.DoubleType()),
+        T.StructField("crp", T.DoubleType()),
+        T.StructField("note", T.StringType()),
+    ]
+)
+
+
+def merge_claim_batches(spark: SparkSession, source: str, table_path: str, unit: str = "quarter") -> DataFrame:
+    """Merge the raw claim events into a keyed log table, one batch per ``unit`` of ``ingested_at``.
+
+    Batches are merged in arrival order; rerunning the job on the same table
+    skips the batches already recorded. Returns the table.
+    """
+    from tracemill.sources.log_table import LogTable
+
+    raw = read_claim_events(spark, source).withColumn(
+        "_batch", F.date_format(F.date_trunc(unit, "ingested_at"), "yyyyMMdd")
+    )
+    batches = sorted(r[0] for r in raw.select("_batch").distinct().collect())
+    table = LogTable(spark, table_path, CLAIM_LOG_TABLE_SCHEMA, SEQ)
+    for b in batches:
+        table.merge(claim_log(raw.where(F.col("_batch") == b)), b)
+    return table.read()
