@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tracemill.functions.log import ACTIVITY, CASE, case_spans, cases, directly_follows, one_row, variants
 from tracemill.functions.quantiles import quantile_us
+from tracemill.operators import org
 from tracemill.plans.claims import CLAIM_LOG_SQL, claims
 
 
@@ -94,6 +95,42 @@ def approx_variant_count(log: DataFrame, rsd: float = 0.005) -> DataFrame:
     return c.agg(F.count(F.lit(1)).alias("n_cases"), F.approx_count_distinct("h", rsd).alias("n_variants"))
 
 
+def organizational_report(log: DataFrame, top_k: int = 10, n_roles: int = 5, min_share: float = 0.5) -> DataFrame:
+    """Who works with whom, in one table with a ``section`` per finding.
+
+    ``handoff``: the strongest handovers of work (rank, source, target, n);
+    ``source`` and ``sink``: resources that only hand work over or only receive
+    it; ``role``: the largest roles (rank, activities, n resources, n events);
+    ``dominant``: resources doing more than ``min_share`` of an activity
+    edge's source events (source and target activities, resource, share).
+    """
+    cols = ["section", "rank", "source", "target", "resource", "activities", "n", "share"]
+
+    def shape(df: DataFrame, **given) -> DataFrame:
+        types = {
+            "rank": "int", "source": "string", "target": "string", "resource": "string",
+            "activities": "array<string>", "n": "bigint", "share": "double",
+        }
+        out = [F.lit(given.pop("section")).alias("section")]
+        for c in cols[1:]:
+            out.append((given[c] if c in given else F.lit(None)).cast(types[c]).alias(c))
+        return df.select(*out)
+
+    hs = org.handover_summary(log, top_k)
+    handoffs = shape(hs.where(F.col("kind") == "top"), section="handoff", rank=F.col("rank"), source=F.col("source"),
+                     target=F.col("target"), n=F.col("n"))
+    sources = shape(hs.where(F.col("kind") == "source"), section="source", resource=F.col("source"))
+    sinks = shape(hs.where(F.col("kind") == "sink"), section="sink", resource=F.col("target"))
+    per_role = org.organizational_roles(log, top_k=n_roles).groupBy("role_rank", "activities").agg(
+        F.count(F.lit(1)).alias("n_resources"), F.sum("n_events").alias("n_events")
+    )
+    roles = shape(per_role, section="role", rank=F.col("role_rank"), activities=F.col("activities"),
+                  n=F.col("n_resources"), share=F.col("n_events"))
+    dom = shape(org.dominant_handover_resources(log, min_share), section="dominant", source=F.col("source"),
+                target=F.col("target"), resource=F.col("resource"), n=F.col("n_resource"), share=F.col("share"))
+    return handoffs.unionByName(sources).unionByName(sinks).unionByName(roles).unionByName(dom)
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -117,6 +154,10 @@ def approx_variant_count_job(spark, data_dir):
     return approx_variant_count(claims(spark, data_dir))
 
 
+def organizational_analysis(spark, data_dir):
+    return organizational_report(claims(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 ONBOARD_CLAIM_LOG_SQL = f"""WITH {CLAIM_LOG_SQL},
