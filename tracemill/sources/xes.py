@@ -171,7 +171,10 @@ def read_xes(spark: SparkSession, path: str) -> DataFrame:
     Columns: case_id, position, activity, ts, resource, attributes (a map of
     every other event attribute as text).
     """
-    traces = spark.read.format("xml").option("rowTag", "trace").schema(XES_XML_SCHEMA).load(path)
+    traces = (
+        spark.read.format("xml").option("rowTag", "trace").option("ignoreSurroundingSpaces", False)
+        .schema(XES_XML_SCHEMA).load(path)
+    )
     kinds = ("string", "date", "int", "float", "boolean")
 
     def typed(c, kind):
