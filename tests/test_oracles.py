@@ -36,6 +36,7 @@ PAIRS = [
 ] + [
     (analyses, "onboard_claim_log"),
     (analyses, "bottleneck_analysis"),
+    (analyses, "resource_workload"),
     (models, "log_skeleton"),
     (exports, "export_log_csv"),
     (exports, "export_log_xes"),

@@ -131,6 +131,22 @@ def organizational_report(log: DataFrame, top_k: int = 10, n_roles: int = 5, min
     return handoffs.unionByName(sources).unionByName(sinks).unionByName(roles).unionByName(dom)
 
 
+def workload_by_week(log: DataFrame) -> DataFrame:
+    """Workload per resource and calendar week (weeks start on Monday, UTC).
+
+    Events and distinct cases of every resource in every week it worked, and
+    its rank in that week by events (ties by resource). Events without a
+    resource are left out. Partial aggregations only, so a resource doing a
+    large share of the work is no hot spot; the rank window holds one week.
+    """
+    r = log.where(F.col("resource").isNotNull()).withColumn("week_start", F.date_trunc("week", "ts"))
+    per = r.groupBy("resource", "week_start").agg(
+        F.count(F.lit(1)).alias("n_events"), F.countDistinct(CASE).alias("n_cases")
+    )
+    w = Window.partitionBy("week_start").orderBy(F.desc("n_events"), F.asc("resource"))
+    return per.select("week_start", "resource", "n_events", "n_cases", F.row_number().over(w).alias("rank_in_week"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -154,6 +170,10 @@ def approx_variant_count_job(spark, data_dir):
     return approx_variant_count(claims(spark, data_dir))
 
 
+def resource_workload(spark, data_dir):
+    return workload_by_week(claims(spark, data_dir))
+
+
 def organizational_analysis(spark, data_dir):
     return organizational_report(claims(spark, data_dir))
 
@@ -187,3 +207,10 @@ r AS (SELECT CAST(row_number() OVER (ORDER BY n_cases DESC, variant) AS INTEGER)
 SELECT rank, variant, n_cases, share, sum(share) OVER (ORDER BY rank) AS coverage,
        len(list_distinct(variant)) < len(variant) AS rework
 FROM r WHERE rank <= 5"""
+
+RESOURCE_WORKLOAD_SQL = f"""WITH {CLAIM_LOG_SQL},
+per AS (SELECT resource, date_trunc('week', ts) AS week_start, count(*) AS n_events, count(DISTINCT case_id) AS n_cases
+        FROM log WHERE resource IS NOT NULL GROUP BY 1, 2)
+SELECT week_start, resource, n_events, n_cases,
+       row_number() OVER (PARTITION BY week_start ORDER BY n_events DESC, resource) AS rank_in_week
+FROM per"""
