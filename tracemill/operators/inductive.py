@@ -193,13 +193,16 @@ def discover_tree(weighted: DataFrame, noise: float = 0.0, max_rounds: int | Non
     checkpoint_dir(spark)
     open_nodes = weighted.select(MODEL, F.lit("0").alias(NODE), "variant", "n_cases").checkpoint()
     decided: list[DataFrame] = []
+    held: list[DataFrame] = []
     rounds = 0
-    while not open_nodes.isEmpty():
+    while True:
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"process tree deeper than {max_rounds} levels")
+        # the round's decisions are tiny; they are kept in memory and recomputed
+        # from the checkpointed open nodes if an executor is lost
         decisions = (
-            node_stats(open_nodes).groupBy(MODEL, NODE).applyInPandas(_decider(noise), DECISION_SCHEMA).checkpoint()
+            node_stats(open_nodes).groupBy(MODEL, NODE).applyInPandas(_decider(noise), DECISION_SCHEMA).persist()
         )
         decided.append(decisions.where(F.col("row_kind") == "node").select(MODEL, NODE, "operator", "label"))
         assign = (
@@ -210,7 +213,8 @@ def discover_tree(weighted: DataFrame, noise: float = 0.0, max_rounds: int | Non
                     F.collect_list(F.when(F.col("activity").isNotNull(), F.struct("activity", "child_index")))
                 ).alias("assign")
             )
-        ).checkpoint()
+        ).persist()
+        held += [decisions, assign]
         n_assign = assign.count()
         if n_assign == 0:
             break
@@ -218,6 +222,9 @@ def discover_tree(weighted: DataFrame, noise: float = 0.0, max_rounds: int | Non
     tree = decided[0]
     for part in decided[1:]:
         tree = tree.unionByName(part)
+    tree = tree.checkpoint()
+    for df in held:
+        df.unpersist()
     parent = F.regexp_extract(F.col(NODE), r"^(.*)\.\d+$", 1)
     return tree.select(
         MODEL,
