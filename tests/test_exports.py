@@ -68,3 +68,16 @@ def test_merge_batches_in_any_order_and_rerun(spark, data_root):
     want = claim_log(raw).select(*CLAIM_LOG_TABLE_SCHEMA.fieldNames()).distinct()
     _same_rows(table.read(), want)
     assert table.read().groupBy("seq").count().where("count > 1").count() == 0
+
+
+def test_ocel_xml_round_trip(spark, data_root):
+    from tracemill.sources.export import read_ocel_xml, write_ocel_xml
+
+    o = orders(spark, os.path.join(data_root, "sf0.001"))
+    path = scratch_dir(spark, "ocel-xml")
+    assert write_ocel_xml(o, path, events_per_document=300) > 1
+    back = read_ocel_xml(spark, path)
+    _same_rows(back.events.select("event_id", "activity", "ts"), o.events.select("event_id", "activity", "ts"))
+    _same_rows(back.relations, o.relations.select("event_id", "object_id", "qualifier").distinct())
+    linked = o.objects.join(o.relations.select("object_id").distinct(), "object_id", "left_semi")
+    _same_rows(back.objects, linked.select("object_id", "object_type"))
