@@ -22,7 +22,6 @@ position of a node follow from its id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -40,7 +39,6 @@ DECISION_SCHEMA = (
     "row_kind string, model_id string, node_id string, operator string, label string, "
     "mode string, n_children int, activity string, child_index int"
 )
-STATS_SCHEMA = "model_id string, node_id string, kind string, a string, b string, n bigint, n2 bigint, n3 bigint"
 BROADCAST_LIMIT = 200_000
 
 
