@@ -107,29 +107,35 @@ def deviating_variants(log: DataFrame, net: PetriNet, top_k: int = 10) -> DataFr
 
 
 def check_variants(variants: DataFrame, net: PetriNet) -> DataFrame:
-    """Token replay and optimal alignment of each distinct variant in one pass over the variants."""
+    """Token replay and optimal alignment of each distinct variant in one pass over the variants.
+
+    ``n_cases`` travels with each variant, so no join back to the variants is needed.
+    """
     model_len = shortest_model_run(net)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
-            for var in pdf["variant"]:
+            for var, n in zip(pdf["variant"], pdf["n_cases"]):
                 trace = list(var)
                 p, c, m, r = token_replay(net, trace)
                 cost = alignment_cost(net, trace)
                 denom = len(trace) + model_len
                 fit = 1.0 - cost / denom if denom else 1.0
-                rows.append((var, replay_fitness(p, c, m, r), m == 0 and r == 0, cost, fit, fit >= FIT_TOLERANCE))
+                rows.append((var, int(n), replay_fitness(p, c, m, r), m == 0 and r == 0, cost, fit, fit >= FIT_TOLERANCE))
             yield pd.DataFrame(
                 rows,
-                columns=["variant", "replay_fitness", "replay_fit", "alignment_cost", "alignment_fitness", "alignment_fit"],
+                columns=[
+                    "variant", "n_cases", "replay_fitness", "replay_fit", "alignment_cost", "alignment_fitness",
+                    "alignment_fit",
+                ],
             )
 
     schema = (
-        "variant array<string>, replay_fitness double, replay_fit boolean, alignment_cost bigint, "
+        "variant array<string>, n_cases bigint, replay_fitness double, replay_fit boolean, alignment_cost bigint, "
         "alignment_fitness double, alignment_fit boolean"
     )
-    return _spread(variants.select("variant")).mapInPandas(run, schema)
+    return _spread(variants.select("variant", "n_cases")).mapInPandas(run, schema)
 
 
 def conformance_report(log: DataFrame, net: PetriNet, top_k: int = 10) -> DataFrame:
@@ -141,7 +147,7 @@ def conformance_report(log: DataFrame, net: PetriNet, top_k: int = 10) -> DataFr
     figures: cases, fitting cases and mean fitness (over cases) of both methods.
     """
     _, v = _variant_rows(log)
-    checked = v.join(check_variants(v, net), "variant")
+    checked = check_variants(v, net).persist()
     w = F.col("n_cases")
     summary = checked.agg(
         F.sum(w).alias("num_cases"),
