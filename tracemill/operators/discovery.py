@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemill.functions.log import ACTIVITY, CASE, TS, directly_follows, with_position
@@ -47,20 +47,71 @@ def heuristics_dependency_graph(log: DataFrame, threshold: float = 0.5) -> DataF
 def temporal_profile(log: DataFrame) -> DataFrame:
     """Mean and sample std of the gap between every ordered pair of positions i < j in a case.
 
-    An equi-join on case_id with a residual ``pos_i < pos_j``; the work is the
-    sum over cases of n^2/2, and the aggregate merges central moments, so it is
-    numerically stable.
+    Linear in events times the activities of a case, never pairing events:
+
+    1. at every event k of activity a, the running count, mean and central
+       second moment of the times of a's events up to k (window per case and
+       activity, Spark's stable moment aggregates, case-relative seconds);
+    2. every event j meets each activity a of its case and takes the running
+       statistics of the last a-event before it (a ``last`` over the merged
+       rows of the same window), which describe all gaps (a at i, b at j);
+    3. the groups of gaps are merged per (a, b) with the parallel-variance
+       rule: a first pass gives each pair's mean, a second sums the groups'
+       moments about it, so no large sums of squares cancel.
     """
-    p = with_position(log, "pos").select(CASE, "pos", ACTIVITY, F.unix_micros(TS).alias("t"))
-    a = p.select(CASE, F.col("pos").alias("pa"), F.col(ACTIVITY).alias("source"), F.col("t").alias("ta"))
-    b = p.select(CASE, F.col("pos").alias("pb"), F.col(ACTIVITY).alias("target"), F.col("t").alias("tb"))
-    pairs = a.join(b, CASE).where(F.col("pa") < F.col("pb")).select(
-        "source", "target", ((F.col("tb") - F.col("ta")) / 1e6).alias("gap")
+    w_case = Window.partitionBy(CASE)
+    p = with_position(log, "pos").select(
+        CASE,
+        "pos",
+        F.col(ACTIVITY).alias("act"),
+        ((F.unix_micros(TS) - F.min(F.unix_micros(TS)).over(w_case)) / 1e6).alias("t"),
     )
-    return pairs.groupBy("source", "target").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("gap").alias("mean_s"),
-        F.coalesce(F.stddev_samp("gap"), F.lit(0.0)).alias("std_s"),
+    upto = Window.partitionBy(CASE, "act").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = p.select(
+        CASE,
+        F.col("act").alias("a"),
+        "pos",
+        F.lit(1).alias("kind"),
+        F.lit(None).cast("string").alias("b"),
+        F.lit(None).cast("double").alias("t"),
+        F.struct(
+            F.count(F.lit(1)).over(upto).alias("n"),
+            F.avg("t").over(upto).alias("mean_t"),
+            (F.var_pop("t").over(upto) * F.count(F.lit(1)).over(upto)).alias("m2"),
+        ).alias("st"),
+    )
+    case_acts = p.select(CASE, F.col("act").alias("a")).distinct()
+    probes = p.join(case_acts, CASE).select(
+        CASE, "a", "pos", F.lit(0).alias("kind"), F.col("act").alias("b"), "t", F.lit(None).alias("st")
+    )
+    # at equal positions the probe (kind 0) sorts first, so an event never sees itself
+    before = Window.partitionBy(CASE, "a").orderBy("pos", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = running.unionByName(probes.select(*running.columns))
+    groups = (
+        merged.select("kind", "a", "b", "t", F.last("st", ignorenulls=True).over(before).alias("st"))
+        .where((F.col("kind") == 0) & F.col("st").isNotNull())
+        .select(
+            F.col("a").alias("source"),
+            F.col("b").alias("target"),
+            F.col("st.n").alias("n"),
+            (F.col("t") - F.col("st.mean_t")).alias("mean_gap"),
+            F.col("st.m2").alias("m2"),
+        )
+    )
+    means = groups.groupBy("source", "target").agg(
+        F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("mean_gap")) / F.sum("n")).alias("mean_s")
+    )
+    spread = (
+        groups.join(means.select("source", "target", F.col("mean_s").alias("m")), ["source", "target"])
+        .groupBy("source", "target")
+        .agg(F.sum(F.col("m2") + F.col("n") * F.pow(F.col("mean_gap") - F.col("m"), 2)).alias("m2"))
+    )
+    return means.join(spread, ["source", "target"]).select(
+        "source",
+        "target",
+        "n",
+        "mean_s",
+        F.when(F.col("n") > 1, F.sqrt(F.greatest(F.col("m2"), F.lit(0.0)) / (F.col("n") - 1))).otherwise(F.lit(0.0)).alias("std_s"),
     )
 
 
