@@ -43,52 +43,48 @@ BROADCAST_LIMIT = 200_000
 
 
 def node_stats(open_nodes: DataFrame) -> DataFrame:
-    """Long table of every open node's aggregates: traces, activities, edges, starts, ends."""
-    keys = [MODEL, NODE]
+    """Long table of every open node's aggregates: traces, activities, edges, starts, ends.
+
+    Each weighted variant emits its contributions as one array of items
+    ``(kind, a, b, n, n2, n3)``, exploded once and summed in a single
+    aggregation (partial, then one shuffle on the node and item key).
+    """
     v, w = F.col("variant"), F.col("n_cases")
-    traces = open_nodes.groupBy(*keys).agg(
-        F.lit("traces").alias("kind"),
-        F.lit(None).cast("string").alias("a"),
-        F.lit(None).cast("string").alias("b"),
-        F.sum(F.when(F.size(v) > 0, w).otherwise(0)).alias("n"),
-        F.sum(F.when(F.size(v) == 0, w).otherwise(0)).alias("n2"),
-        F.lit(0).cast("bigint").alias("n3"),
-    )
-    per_act = open_nodes.select(*keys, "variant", "n_cases", F.explode(F.array_distinct(v)).alias("a")).withColumn(
-        "k", F.size(F.filter(v, lambda x: x == F.col("a")))
-    )
-    acts = per_act.groupBy(*keys, "a").agg(
-        F.lit("act").alias("kind"),
-        F.lit(None).cast("string").alias("b"),
-        F.sum(w * F.col("k")).alias("n"),
-        F.sum(w).alias("n2"),
-        F.sum(F.when(F.col("k") == 1, w).otherwise(0)).alias("n3"),
+    zero = F.lit(0).cast("bigint")
+    none = F.lit(None).cast("string")
+
+    def item(kind, a, b, n, n2=zero, n3=zero):
+        return F.struct(
+            F.lit(kind).alias("kind"), a.alias("a"), b.alias("b"),
+            n.cast("bigint").alias("n"), n2.cast("bigint").alias("n2"), n3.cast("bigint").alias("n3"),
+        )
+
+    def times(x):
+        return F.size(F.filter(v, lambda y: y == x))
+
+    trace = F.array(
+        item("traces", none, none, F.when(F.size(v) > 0, w).otherwise(0), F.when(F.size(v) == 0, w).otherwise(0))
     )
-    pairs = open_nodes.where(F.size(v) > 1).select(
-        *keys,
-        "n_cases",
-        F.explode(F.arrays_zip(F.slice(v, 1, F.size(v) - 1).alias("a"), F.slice(v, 2, F.size(v) - 1).alias("b"))).alias("p"),
+    acts = F.transform(
+        F.array_distinct(v),
+        lambda x: item("act", x, none, w * times(x), w, F.when(times(x) == 1, w).otherwise(0)),
     )
-    edges = pairs.groupBy(*keys, F.col("p.a").alias("a"), F.col("p.b").alias("b")).agg(
-        F.lit("edge").alias("kind"), F.sum(w).alias("n"), F.lit(0).cast("bigint").alias("n2"), F.lit(0).cast("bigint").alias("n3")
+    item_type = "array<struct<kind:string,a:string,b:string,n:bigint,n2:bigint,n3:bigint>>"
+    edges = F.when(
+        F.size(v) > 1,
+        F.transform(
+            F.arrays_zip(F.slice(v, 1, F.size(v) - 1).alias("a"), F.slice(v, 2, F.size(v) - 1).alias("b")),
+            lambda p: item("edge", p["a"], p["b"], w),
+        ),
+    ).otherwise(F.array().cast(item_type))
+    bounds = F.when(
+        F.size(v) > 0,
+        F.array(item("start", F.element_at(v, 1), none, w), item("end", F.element_at(v, -1), none, w)),
+    ).otherwise(F.array().cast(item_type))
+    items = open_nodes.select(MODEL, NODE, F.explode(F.concat(trace, acts, edges, bounds)).alias("i"))
+    return items.groupBy(MODEL, NODE, F.col("i.kind").alias("kind"), F.col("i.a").alias("a"), F.col("i.b").alias("b")).agg(
+        F.sum("i.n").alias("n"), F.sum("i.n2").alias("n2"), F.sum("i.n3").alias("n3")
     )
-    nonempty = open_nodes.where(F.size(v) > 0)
-    bounds = []
-    for kind, pick in (("start", F.element_at(v, 1)), ("end", F.element_at(v, -1))):
-        bounds.append(
-            nonempty.groupBy(*keys, pick.alias("a")).agg(
-                F.lit(kind).alias("kind"),
-                F.lit(None).cast("string").alias("b"),
-                F.sum(w).alias("n"),
-                F.lit(0).cast("bigint").alias("n2"),
-                F.lit(0).cast("bigint").alias("n3"),
-            )
-        )
-    cols = [MODEL, NODE, "kind", "a", "b", "n", "n2", "n3"]
-    out = traces.select(*cols)
-    for part in (acts, edges, *bounds):
-        out = out.unionByName(part.select(*cols))
-    return out
 
 
 def stats_from_rows(pdf: pd.DataFrame) -> NodeStats:
