@@ -270,7 +270,7 @@ def with_element_counts(df: DataFrame, kinds: dict[str, list[str]], keys: tuple[
     counts = df.groupBy(*keys).agg(
         *[F.count(F.when(F.col("element").isin(v), 1)).alias(name) for name, v in kinds.items()]
     )
-    return df.join(F.broadcast(counts), list(keys))
+    return df.join(counts, list(keys))
 
 
 def bpmn_frame(spark, trees: dict[str, TreeNode]) -> DataFrame:
