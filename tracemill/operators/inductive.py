@@ -163,9 +163,13 @@ def _pieces() -> F.Column:
     )
 
 
-def split_open(open_nodes: DataFrame, assign: DataFrame, n_assign: int) -> DataFrame:
-    """The children's weighted sub-variants, regrouped."""
-    side = F.broadcast(assign) if n_assign <= BROADCAST_LIMIT else assign
+def split_open(open_nodes: DataFrame, assign: DataFrame, n_entries: int) -> DataFrame:
+    """The children's weighted sub-variants, regrouped.
+
+    The per-node activity maps are broadcast when their total entry count is
+    at most ``BROADCAST_LIMIT``; larger maps are joined with a shuffle.
+    """
+    side = F.broadcast(assign) if n_entries <= BROADCAST_LIMIT else assign
     j = open_nodes.where(F.size("variant") > 0).join(side, [MODEL, NODE])
     exploded = j.select(MODEL, NODE, "n_cases", F.explode(_pieces()).alias("p"))
     return exploded.groupBy(
@@ -178,8 +182,8 @@ def discover_tree(weighted: DataFrame, noise: float = 0.0, max_rounds: int | Non
 
     Returns ``(model_id, node_id, parent_id, child_index, operator, label)``;
     ``operator`` is tau, activity, xor, seq, and or loop, ``label`` the activity
-    of a leaf. Each round is a few small jobs; the tree table is written to the
-    session's checkpoint folder as it grows.
+    of a leaf. Each round is a few small jobs; every round's open sublogs and
+    the finished tree are checkpointed to the session's checkpoint folder.
     """
     if not 0.0 <= noise <= 1.0:
         raise ValueError("noise threshold must lie in [0, 1]")
@@ -209,10 +213,10 @@ def discover_tree(weighted: DataFrame, noise: float = 0.0, max_rounds: int | Non
             )
         ).persist()
         held += [decisions, assign]
-        n_assign = assign.count()
-        if n_assign == 0:
+        size = assign.agg(F.count(F.lit(1)).alias("nodes"), F.sum(F.size("assign")).alias("entries")).first()
+        if size["nodes"] == 0:
             break
-        open_nodes = split_open(open_nodes, assign, n_assign).checkpoint()
+        open_nodes = split_open(open_nodes, assign, int(size["entries"] or 0)).checkpoint()
     tree = decided[0]
     for part in decided[1:]:
         tree = tree.unionByName(part)
