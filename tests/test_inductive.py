@@ -112,3 +112,14 @@ def test_bpmn_and_powl_from_a_tree():
 def test_bad_noise_raises(spark):
     with pytest.raises(ValueError):
         inductive.discover_log_tree(_log(spark, [["a"]]), noise=1.5)
+
+
+def test_alpha_net_replays_a_structured_log(spark):
+    from tracemill.operators.constraints import alpha_net
+
+    traces = [list("abcd"), list("acbd"), list("abce"), list("acbe")]
+    net = alpha_net(_log(spark, traces))
+    assert sum(net.initial) == 1 and sum(net.final) == 1
+    for tr in traces:
+        assert alignment_cost(net, tr) == 0
+    assert alignment_cost(net, list("abd")) == 1

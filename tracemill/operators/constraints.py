@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracemill.functions.log import ACTIVITY, variants
+from tracemill.functions.log import ACTIVITY, one_row_join, variants
 from tracemill.operators.discovery import dfg_edges
 from tracemill.operators.stats import start_end_activities
 
@@ -300,3 +300,37 @@ def alpha_places(log: DataFrame) -> DataFrame:
     rows = alpha_place_sets(acts, follows, starts, ends)
     return log.sparkSession.createDataFrame(rows, "inputs array<string>, outputs array<string>")
 
+
+
+def alpha_net(log: DataFrame):
+    """The alpha-algorithm Petri net: one transition per activity, one place per maximal (A, B) pair.
+
+    The source place (no inputs) holds the initial token and the sink place (no
+    outputs) the final one. Returns the in-memory net; its size is bounded by
+    the activity alphabet.
+    """
+    from tracemill.sources.nets import build_net
+
+    acts, follows, starts, ends = alpha_footprint(log)
+    sets = alpha_place_sets(acts, follows, starts, ends)
+    nodes, arcs = [], []
+    for i, (ins, outs) in enumerate(sets):
+        pid = f"p_{i}"
+        nodes.append({"node_id": pid, "node_kind": "place", "label": None,
+                      "initial_tokens": int(not ins), "final_tokens": int(not outs)})
+        arcs += [(f"t_{a}", pid) for a in ins] + [(pid, f"t_{b}") for b in outs]
+    nodes += [{"node_id": f"t_{a}", "node_kind": "transition", "label": a} for a in acts]
+    return build_net("alpha", nodes, arcs)
+
+
+def alpha_petri_net(log: DataFrame) -> DataFrame:
+    """The alpha net as rows of places, transitions and arcs, with their counts."""
+    from tracemill.functions.tree import net_rows
+
+    rows = net_rows(alpha_net(log))
+    df = log.sparkSession.createDataFrame(
+        rows, "element string, element_id string, label string, source_id string, target_id string, "
+        "initial_tokens bigint, final_tokens bigint",
+    )
+    counts = df.agg(*[F.count(F.when(F.col("element") == k, 1)).alias(f"n_{k}s") for k in ("place", "transition", "arc")])
+    return one_row_join(df, counts)

@@ -24,6 +24,11 @@ def alpha_places(spark, data_dir) -> DataFrame:
     return constraints.alpha_places(claims(spark, data_dir))
 
 
+def alpha_petri_net(spark, data_dir) -> DataFrame:
+    """The alpha-algorithm Petri net of the claim log: places, transitions and arcs with their counts."""
+    return constraints.alpha_petri_net(claims(spark, data_dir))
+
+
 # Log skeleton in SQL, case by case (every case, not every variant).
 LOG_SKELETON_SQL = f"""WITH {CLAIM_LOG_SQL},
 p AS (SELECT case_id, activity, row_number() OVER (PARTITION BY case_id ORDER BY ts, seq) AS pos FROM log),
