@@ -96,3 +96,25 @@ def test_every_log_fits_its_own_noise_free_model(spark, cases):
     net = tree_to_net(tree, "own")
     for trace in {tuple(a for _, a in evs) for evs in _ordered(cases)}:
         assert alignment_cost(net, list(trace)) == 0, trace
+
+
+def _lcs(x, y):
+    t = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
+    for i in range(len(x)):
+        for j in range(len(y)):
+            t[i + 1][j + 1] = t[i][j] + 1 if x[i] == y[j] else max(t[i][j + 1], t[i + 1][j])
+    return t[-1][-1]
+
+
+@settings(max_examples=200, deadline=None)
+@given(trace=st.lists(st.sampled_from("abcdx"), max_size=9))
+def test_alignment_on_a_sequence_net_is_an_edit_distance(trace):
+    from tracemill.sources.nets import build_net
+
+    path = list("abcd")
+    nodes = [{"node_id": f"p{i}", "node_kind": "place", "label": None, "initial_tokens": int(i == 0),
+              "final_tokens": int(i == len(path))} for i in range(len(path) + 1)]
+    nodes += [{"node_id": f"t{i}", "node_kind": "transition", "label": a} for i, a in enumerate(path)]
+    arcs = [(f"p{i}", f"t{i}") for i in range(len(path))] + [(f"t{i}", f"p{i + 1}") for i in range(len(path))]
+    net = build_net("seq", nodes, arcs)
+    assert alignment_cost(net, trace) == len(trace) + len(path) - 2 * _lcs(trace, path)
