@@ -123,3 +123,14 @@ def test_alpha_net_replays_a_structured_log(spark):
     for tr in traces:
         assert alignment_cost(net, tr) == 0
     assert alignment_cost(net, list("abd")) == 1
+
+
+def test_heuristics_net_finds_parallel_and_choice(spark):
+    from tracemill.operators.constraints import heuristics_net
+
+    traces = [list("abcd"), list("acbd"), list("abce"), list("acbe")] * 5 + [list("abxcd")]
+    net = heuristics_net(_log(spark, traces))
+    # b and c run in parallel after a: separate places; d and e are alternatives: one shared place
+    for tr in [list("abcd"), list("acbd"), list("abce"), list("acbe")]:
+        assert alignment_cost(net, tr) == 0
+    assert alignment_cost(net, list("abcde")) == 1

@@ -234,50 +234,50 @@ def declare(log: DataFrame, min_support_ratio: float | None = None, min_confiden
 MAX_ALPHA_CANDIDATES = 200_000
 
 
-def alpha_footprint(log: DataFrame, max_activities: int = 2_000) -> tuple[list[str], set[tuple[str, str]], list[str], list[str]]:
-    """The directly-follows relation, first and last activities, collected (bounded by activities^2)."""
-    edges = dfg_edges(log).select("source", "target")
+def footprint_counts(log: DataFrame, max_activities: int = 2_000) -> tuple[list[str], dict, list[str], list[str]]:
+    """Activities, directly-follows counts, first and last activities, collected (bounded by activities^2)."""
     se = start_end_activities(log)
-    acts = sorted(r[0] for r in log.select(ACTIVITY).distinct().collect())
+    acts = sorted(r[0] for r in log.select(ACTIVITY).distinct().limit(max_activities + 1).collect())
     if len(acts) > max_activities:
-        raise ValueError(f"{len(acts)} activities exceed the alpha limit of {max_activities}")
-    follows = {(r["source"], r["target"]) for r in edges.collect()}
-    starts = sorted(r[ACTIVITY] for r in se.where(F.col("kind") == "start").collect())
-    ends = sorted(r[ACTIVITY] for r in se.where(F.col("kind") == "end").collect())
-    return acts, follows, starts, ends
+        raise ValueError(f"more than {max_activities} activities; too many for a footprint-based miner")
+    counts = {(r["source"], r["target"]): int(r["n"]) for r in dfg_edges(log).collect()}
+    bounds = se.select("kind", ACTIVITY).collect()
+    starts = sorted(r[ACTIVITY] for r in bounds if r["kind"] == "start")
+    ends = sorted(r[ACTIVITY] for r in bounds if r["kind"] == "end")
+    return acts, counts, starts, ends
 
 
-def alpha_place_sets(acts, follows, starts, ends) -> list[tuple[list[str], list[str]]]:
-    """Maximal (A, B) with a -> b for all a in A, b in B and # within A and within B.
-
-    Candidates grow from single causal pairs by adding one activity at a time;
-    the number of candidates is capped because it can be exponential.
-    """
+def alpha_footprint(log: DataFrame, max_activities: int = 2_000) -> tuple[list[str], set[tuple[str, str]], list[str], list[str]]:
+    """The directly-follows relation, first and last activities, collected (bounded by activities^2)."""
+    acts, counts, starts, ends = footprint_counts(log, max_activities)
+    return acts, set(counts), starts, ends
 
-    def causal(x, y):
-        return (x, y) in follows and (y, x) not in follows
 
-    def unrelated(x, y):
-        return (x, y) not in follows and (y, x) not in follows
+def grow_place_sets(acts, causal, free_in, free_out) -> list[tuple[frozenset, frozenset]]:
+    """Maximal (A, B) with ``causal(a, b)`` for all a in A, b in B, A pairwise ``free_in``, B pairwise ``free_out``.
 
-    seeds = {(frozenset([a]), frozenset([b])) for a in acts for b in acts if causal(a, b) and unrelated(a, a) and unrelated(b, b)}
+    ``free_in(x, x)`` / ``free_out(x, x)`` say whether x may stand in A / B at
+    all. Candidates grow from single causal pairs by adding one activity at a
+    time; the conditions are pairwise, so a candidate is maximal exactly when no
+    single activity can be added to either side. The number of candidates can
+    be exponential, so it is checked against ``MAX_ALPHA_CANDIDATES``.
+    """
+    seeds = {(frozenset([a]), frozenset([b])) for a in acts for b in acts if causal(a, b) and free_in(a, a) and free_out(b, b)}
     seen = set(seeds)
     frontier = list(seeds)
     maximal = []
-    # The conditions are pairwise, so a candidate is maximal exactly when no
-    # single activity can be added to either side.
     while frontier:
         nxt = []
         for A, B in frontier:
             grown = False
             for x in acts:
-                if x not in A and unrelated(x, x) and all(unrelated(x, y) for y in A) and all(causal(x, b) for b in B):
+                if x not in A and free_in(x, x) and all(free_in(x, y) for y in A) and all(causal(x, b) for b in B):
                     grown = True
                     c = (A | {x}, B)
                     if c not in seen:
                         seen.add(c)
                         nxt.append(c)
-                if x not in B and unrelated(x, x) and all(unrelated(x, y) for y in B) and all(causal(a, x) for a in A):
+                if x not in B and free_out(x, x) and all(free_out(x, y) for y in B) and all(causal(a, x) for a in A):
                     grown = True
                     c = (A, B | {x})
                     if c not in seen:
@@ -286,9 +286,21 @@ def alpha_place_sets(acts, follows, starts, ends) -> list[tuple[list[str], list[
             if not grown:
                 maximal.append((A, B))
             if len(seen) > MAX_ALPHA_CANDIDATES:
-                raise ValueError("too many alpha candidates; the footprint is too unstructured for the alpha algorithm")
+                raise ValueError("too many place candidates; the relations are too unstructured for this miner")
         frontier = nxt
-    out = [(sorted(A), sorted(B)) for A, B in maximal]
+    return maximal
+
+
+def alpha_place_sets(acts, follows, starts, ends) -> list[tuple[list[str], list[str]]]:
+    """Maximal (A, B) with a -> b for all a in A, b in B and # within A and within B, plus source and sink."""
+
+    def causal(x, y):
+        return (x, y) in follows and (y, x) not in follows
+
+    def unrelated(x, y):
+        return (x, y) not in follows and (y, x) not in follows
+
+    out = [(sorted(A), sorted(B)) for A, B in grow_place_sets(acts, causal, unrelated, unrelated)]
     out.append(([], sorted(starts)))
     out.append((sorted(ends), []))
     return sorted(out)
@@ -309,10 +321,14 @@ def alpha_net(log: DataFrame):
     outputs) the final one. Returns the in-memory net; its size is bounded by
     the activity alphabet.
     """
+    acts, follows, starts, ends = alpha_footprint(log)
+    return _place_net("alpha", acts, alpha_place_sets(acts, follows, starts, ends))
+
+
+def _place_net(net_id: str, acts, sets):
+    """A net with one transition per activity and one place per (inputs, outputs) pair."""
     from tracemill.sources.nets import build_net
 
-    acts, follows, starts, ends = alpha_footprint(log)
-    sets = alpha_place_sets(acts, follows, starts, ends)
     nodes, arcs = [], []
     for i, (ins, outs) in enumerate(sets):
         pid = f"p_{i}"
@@ -320,14 +336,68 @@ def alpha_net(log: DataFrame):
                       "initial_tokens": int(not ins), "final_tokens": int(not outs)})
         arcs += [(f"t_{a}", pid) for a in ins] + [(pid, f"t_{b}") for b in outs]
     nodes += [{"node_id": f"t_{a}", "node_kind": "transition", "label": a} for a in acts]
-    return build_net("alpha", nodes, arcs)
+    return build_net(net_id, nodes, arcs)
+
+
+def heuristics_net(log: DataFrame, dependency_threshold: float = 0.5, and_threshold: float = 0.65, max_activities: int = 2_000):
+    """The heuristics-miner Petri net.
+
+    Causality is a dependency of at least ``dependency_threshold`` between
+    different activities. Two outputs b, c of an activity a run in parallel
+    when (bc + cb) / (ab + ac + 1) reaches ``and_threshold``, two inputs of b
+    likewise with (ac + ca) / (ab + cb + 1); otherwise they are alternatives
+    and may share a place. Places are the maximal (inputs, outputs) sets of
+    mutually alternative activities, plus a source place before the start
+    activities and a sink place after the end activities. Self-loops stay in
+    the dependency graph; the net does not model them. The directly-follows
+    counts are aggregated on Spark and collected (bounded by activities
+    squared); the rest works on that small graph.
+    """
+    acts, count, starts, ends = footprint_counts(log, max_activities)
+
+    def n(x, y):
+        return count.get((x, y), 0)
+
+    def dependency(x, y):
+        return (n(x, y) - n(y, x)) / (n(x, y) + n(y, x) + 1)
+
+    causes = {(x, y) for (x, y) in count if x != y and dependency(x, y) >= dependency_threshold}
+    par_out, par_in = set(), set()
+    for a, b in causes:
+        for c in acts:
+            if c != b and (a, c) in causes and (n(b, c) + n(c, b)) / (n(a, b) + n(a, c) + 1) >= and_threshold:
+                par_out.add((b, c))
+            if c != a and (c, b) in causes and (n(a, c) + n(c, a)) / (n(a, b) + n(c, b) + 1) >= and_threshold:
+                par_in.add((a, c))
+
+    def causal(x, y):
+        return (x, y) in causes
+
+    def free_out(x, y):
+        return (x, y) not in par_out
+
+    def free_in(x, y):
+        return (x, y) not in par_in
+
+    sets = [(sorted(A), sorted(B)) for A, B in grow_place_sets(acts, causal, free_in, free_out)]
+    sets += [([], sorted(starts)), (sorted(ends), [])]
+    return _place_net("heuristics", acts, sorted(sets))
+
+
+def heuristics_petri_net(log: DataFrame) -> DataFrame:
+    """The heuristics net as rows of places, transitions and arcs, with their counts."""
+    return _net_frame(log, heuristics_net(log))
 
 
 def alpha_petri_net(log: DataFrame) -> DataFrame:
     """The alpha net as rows of places, transitions and arcs, with their counts."""
+    return _net_frame(log, alpha_net(log))
+
+
+def _net_frame(log: DataFrame, net) -> DataFrame:
     from tracemill.functions.tree import net_rows
 
-    rows = net_rows(alpha_net(log))
+    rows = net_rows(net)
     df = log.sparkSession.createDataFrame(
         rows, "element string, element_id string, label string, source_id string, target_id string, "
         "initial_tokens bigint, final_tokens bigint",

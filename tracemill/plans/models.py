@@ -24,6 +24,11 @@ def alpha_places(spark, data_dir) -> DataFrame:
     return constraints.alpha_places(claims(spark, data_dir))
 
 
+def heuristics_petri_net(spark, data_dir) -> DataFrame:
+    """The heuristics-miner Petri net of the claim log (dependency 0.5, parallelism 0.65)."""
+    return constraints.heuristics_petri_net(claims(spark, data_dir))
+
+
 def alpha_petri_net(spark, data_dir) -> DataFrame:
     """The alpha-algorithm Petri net of the claim log: places, transitions and arcs with their counts."""
     return constraints.alpha_petri_net(claims(spark, data_dir))
