@@ -13,7 +13,7 @@ from tracemill.functions.tree import tree_to_net
 from tracemill.operators import discovery, filters, inductive
 
 T0 = datetime(2024, 1, 1)
-SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
 
 # a case is a list of (activity, minutes after the case start); equal minutes are ties broken by seq
 cases_strategy = st.lists(
@@ -59,9 +59,11 @@ def test_edge_counts_sum_to_events_minus_cases(spark, cases):
 
 
 @SETTINGS
-@given(cases=cases_strategy)
-def test_temporal_profile_matches_brute_force(spark, cases):
-    got = {(r.source, r.target): (r.n, r.mean_s, r.std_s) for r in discovery.temporal_profile(_log(spark, cases)).collect()}
+@given(cases=cases_strategy, limit=st.sampled_from([64, 3, 0]))
+def test_temporal_profile_matches_brute_force(spark, cases, limit):
+    # the limit sends cases to the pairing path, the linear path, or both
+    profile = discovery.temporal_profile(_log(spark, cases), pair_case_limit=limit)
+    got = {(r.source, r.target): (r.n, r.mean_s, r.std_s) for r in profile.collect()}
     gaps: dict = {}
     for evs in _ordered(cases):
         for i in range(len(evs)):
@@ -118,3 +120,19 @@ def test_alignment_on_a_sequence_net_is_an_edit_distance(trace):
     arcs = [(f"p{i}", f"t{i}") for i in range(len(path))] + [(f"t{i}", f"p{i + 1}") for i in range(len(path))]
     net = build_net("seq", nodes, arcs)
     assert alignment_cost(net, trace) == len(trace) + len(path) - 2 * _lcs(trace, path)
+
+
+def test_temporal_profile_paths_agree(spark):
+    cases = [[("a", 0), ("b", 5), ("a", 5), ("c", 9), ("b", 30), ("a", 31), ("c", 31)], [("a", 1), ("b", 2)],
+             [("c", 0), ("c", 0), ("c", 7), ("a", 8)], [("b", 3)]]
+    log = _log(spark, cases)
+    runs = [
+        {(r.source, r.target): (r.n, r.mean_s, r.std_s) for r in discovery.temporal_profile(log, pair_case_limit=k).collect()}
+        for k in (64, 3, 0)
+    ]
+    assert runs[0].keys() == runs[1].keys() == runs[2].keys()
+    for key, (n, mean, std) in runs[0].items():
+        for other in runs[1:]:
+            assert other[key][0] == n
+            assert np.isclose(other[key][1], mean, rtol=1e-9, atol=1e-9)
+            assert np.isclose(other[key][2], std, rtol=1e-9, atol=1e-9)

@@ -44,10 +44,70 @@ def heuristics_dependency_graph(log: DataFrame, threshold: float = 0.5) -> DataF
     )
 
 
-def temporal_profile(log: DataFrame) -> DataFrame:
+PAIR_CASE_LIMIT = 64
+
+
+def temporal_profile(log: DataFrame, pair_case_limit: int = PAIR_CASE_LIMIT) -> DataFrame:
     """Mean and sample std of the gap between every ordered pair of positions i < j in a case.
 
-    Linear in events times the activities of a case, never pairing events:
+    Short cases (at most ``pair_case_limit`` events, so at most
+    limit * (limit - 1) / 2 pairs each) pair their events directly: one
+    equi-join on the case, which is already partitioned by it. Longer cases
+    never pair events: :func:`_long_case_moments` works in events times
+    activities. Both give per-(source, target) count, mean and central second
+    moment, merged exactly with the parallel-variance rule.
+    """
+    w_case = Window.partitionBy(CASE)
+    p = with_position(log, "pos").select(
+        CASE, "pos", F.col(ACTIVITY).alias("act"), F.unix_micros(TS).alias("t"), F.count(F.lit(1)).over(w_case).alias("n_case")
+    )
+    short = p.where(F.col("n_case") <= pair_case_limit)
+    a = short.select(CASE, F.col("pos").alias("pa"), F.col("act").alias("source"), F.col("t").alias("ta"))
+    b = short.select(CASE, F.col("pos").alias("pb"), F.col("act").alias("target"), F.col("t").alias("tb"))
+    pairs = a.join(b, CASE).where(F.col("pa") < F.col("pb")).select(
+        "source", "target", ((F.col("tb") - F.col("ta")) / 1e6).alias("gap")
+    )
+    s1 = pairs.groupBy("source", "target").agg(
+        F.count(F.lit(1)).alias("n1"),
+        F.avg("gap").alias("mean1"),
+        (F.var_pop("gap") * F.count(F.lit(1))).alias("m2_1"),
+    )
+    # long cases are found with a partial aggregation, so when there are none the
+    # adaptive plan drops their branch instead of recomputing the ordered events
+    long_ids = log.groupBy(CASE).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > pair_case_limit).select(CASE)
+    long_log = log.join(long_ids, CASE, "left_semi")
+    w_long = Window.partitionBy(CASE)
+    lp = with_position(long_log, "pos").select(
+        CASE,
+        "pos",
+        F.col(ACTIVITY).alias("act"),
+        ((F.unix_micros(TS) - F.min(F.unix_micros(TS)).over(w_long)) / 1e6).alias("t"),
+    )
+    s2 = _long_case_moments(lp)
+    j = s1.join(s2, ["source", "target"], "full_outer").select(
+        "source",
+        "target",
+        F.coalesce("n1", F.lit(0)).alias("n1"),
+        F.coalesce("n2", F.lit(0)).alias("n2"),
+        F.coalesce("mean1", F.lit(0.0)).alias("mean1"),
+        F.coalesce("mean2", F.lit(0.0)).alias("mean2"),
+        F.coalesce("m2_1", F.lit(0.0)).alias("m2_1"),
+        F.coalesce("m2_2", F.lit(0.0)).alias("m2_2"),
+    )
+    n = F.col("n1") + F.col("n2")
+    mean = (F.col("n1") * F.col("mean1") + F.col("n2") * F.col("mean2")) / n
+    m2 = F.col("m2_1") + F.col("m2_2") + F.col("n1") * F.col("n2") / n * F.pow(F.col("mean1") - F.col("mean2"), 2)
+    return j.select(
+        "source",
+        "target",
+        n.alias("n"),
+        mean.alias("mean_s"),
+        F.when(n > 1, F.sqrt(F.greatest(m2, F.lit(0.0)) / (n - 1))).otherwise(F.lit(0.0)).alias("std_s"),
+    )
+
+
+def _long_case_moments(p: DataFrame) -> DataFrame:
+    """Per (source, target): n2, mean2 and m2_2 of the gaps in long cases, without pairing events.
 
     1. at every event k of activity a, the running count, mean and central
        second moment of the times of a's events up to k (window per case and
@@ -55,17 +115,10 @@ def temporal_profile(log: DataFrame) -> DataFrame:
     2. every event j meets each activity a of its case and takes the running
        statistics of the last a-event before it (a ``last`` over the merged
        rows of the same window), which describe all gaps (a at i, b at j);
-    3. the groups of gaps are merged per (a, b) with the parallel-variance
-       rule: a first pass gives each pair's mean, a second sums the groups'
-       moments about it, so no large sums of squares cancel.
+    3. the groups of gaps are merged per (a, b): a first pass gives each
+       pair's mean, a second sums the groups' moments about it, so no large
+       sums of squares cancel.
     """
-    w_case = Window.partitionBy(CASE)
-    p = with_position(log, "pos").select(
-        CASE,
-        "pos",
-        F.col(ACTIVITY).alias("act"),
-        ((F.unix_micros(TS) - F.min(F.unix_micros(TS)).over(w_case)) / 1e6).alias("t"),
-    )
     upto = Window.partitionBy(CASE, "act").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = p.select(
         CASE,
@@ -99,20 +152,14 @@ def temporal_profile(log: DataFrame) -> DataFrame:
         )
     )
     means = groups.groupBy("source", "target").agg(
-        F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("mean_gap")) / F.sum("n")).alias("mean_s")
+        F.sum("n").alias("n2"), (F.sum(F.col("n") * F.col("mean_gap")) / F.sum("n")).alias("mean2")
     )
     spread = (
-        groups.join(means.select("source", "target", F.col("mean_s").alias("m")), ["source", "target"])
+        groups.join(means.select("source", "target", F.col("mean2").alias("m")), ["source", "target"])
         .groupBy("source", "target")
-        .agg(F.sum(F.col("m2") + F.col("n") * F.pow(F.col("mean_gap") - F.col("m"), 2)).alias("m2"))
-    )
-    return means.join(spread, ["source", "target"]).select(
-        "source",
-        "target",
-        "n",
-        "mean_s",
-        F.when(F.col("n") > 1, F.sqrt(F.greatest(F.col("m2"), F.lit(0.0)) / (F.col("n") - 1))).otherwise(F.lit(0.0)).alias("std_s"),
+        .agg(F.sum(F.col("m2") + F.col("n") * F.pow(F.col("mean_gap") - F.col("m"), 2)).alias("m2_2"))
     )
+    return means.join(spread, ["source", "target"])
 
 
 def start_activities(log: DataFrame) -> DataFrame:
