@@ -151,30 +151,37 @@ def workload_by_week(log: DataFrame) -> DataFrame:
 
 
 def onboard_claim_log(spark, data_dir):
+    """First look at the claim log: size, top-10 coverage, median and p90 duration, long-tail flag."""
     return onboard(claims(spark, data_dir))
 
 
 def bottleneck_analysis(spark, data_dir):
+    """The three slowest sequences by median duration and the three slowest edges by mean wait."""
     return bottlenecks(claims(spark, data_dir), 3)
 
 
 def variant_exploration_job(spark, data_dir):
+    """Top five sequences with share, running coverage and whether they repeat an activity."""
     return variant_exploration(claims(spark, data_dir), 5)
 
 
 def approx_case_duration_quantiles(spark, data_dir):
+    """Case-duration quantiles from a mergeable sketch, for very large logs."""
     return approx_duration_quantiles(claims(spark, data_dir))
 
 
 def approx_variant_count_job(spark, data_dir):
+    """Estimated number of distinct sequences (HyperLogLog), for very large logs."""
     return approx_variant_count(claims(spark, data_dir))
 
 
 def resource_workload(spark, data_dir):
+    """Events and cases per resource and week, with each resource's rank in its week."""
     return workload_by_week(claims(spark, data_dir))
 
 
 def organizational_analysis(spark, data_dir):
+    """Organizational report: handoffs, sources and sinks, roles, dominant resources."""
     return organizational_report(claims(spark, data_dir))
 
 

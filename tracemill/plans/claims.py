@@ -43,6 +43,7 @@ SERVICE_ACCOUNT = "svc-claimbot"
 
 
 def claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claim log of a data folder: claim_events mapped to the log contract, rows with a null role dropped."""
     prepare(spark)
     return load_claim_log(spark, f"{data_dir.rstrip('/')}/claim_events.parquet")
 
@@ -55,38 +56,47 @@ def _out(df: DataFrame) -> DataFrame:
 
 
 def ingest_claim_log(spark, data_dir):
+    """The validated claim log: every event with a case, activity and time, seq = event id, NaN amounts as null."""
     return claims(spark, data_dir)
 
 
 def describe_log(spark, data_dir):
+    """One-row overview: cases, events, activities, the first activity names and the time range."""
     return stats.describe_log(claims(spark, data_dir))
 
 
 def variant_counts(spark, data_dir):
+    """The 20 most frequent activity sequences with their case counts, and how many sequences exist."""
     return stats.variant_counts(claims(spark, data_dir), 20)
 
 
 def start_end_activities(spark, data_dir):
+    """How many cases start and how many end with each activity."""
     return stats.start_end_activities(claims(spark, data_dir))
 
 
 def case_duration_stats(spark, data_dir):
+    """Spread of case durations: count, min, max, mean, median and upper percentiles."""
     return stats.case_duration_stats(claims(spark, data_dir))
 
 
 def cycle_time(spark, data_dir):
+    """Average time between consecutive case completions."""
     return stats.cycle_time(claims(spark, data_dir))
 
 
 def sample_first_cases(spark, data_dir):
+    """The five earliest-starting cases, with the total number of cases."""
     return stats.sample_first_cases(claims(spark, data_dir), 5)
 
 
 def longest_shortest_cases(spark, data_dir):
+    """The five cases with the most events and the five with the fewest."""
     return stats.longest_shortest_cases(claims(spark, data_dir), 5)
 
 
 def rework_activities(spark, data_dir):
+    """Activities repeated within a case, with the number of cases that repeat them."""
     return stats.rework_activities(claims(spark, data_dir))
 
 
@@ -94,50 +104,62 @@ def rework_activities(spark, data_dir):
 
 
 def filter_top_variants(spark, data_dir):
+    """The events of the cases following one of the three most frequent sequences."""
     return _out(filters.filter_variants(claims(spark, data_dir), top_k=3))
 
 
 def filter_named_variant(spark, data_dir):
+    """The events of every case except those following the happy path exactly."""
     return _out(filters.filter_variants(claims(spark, data_dir), variants_list=[HAPPY_PATH], retain=False))
 
 
 def filter_events_in_window(spark, data_dir):
+    """The events inside the first quarter of 2025; cases may be cut."""
     return _out(filters.filter_time_range(claims(spark, data_dir), WINDOW_START, WINDOW_END, "events"))
 
 
 def filter_cases_contained(spark, data_dir):
+    """Whole cases lying entirely inside the first quarter of 2025."""
     return _out(filters.filter_time_range(claims(spark, data_dir), WINDOW_START, WINDOW_END, "traces_contained"))
 
 
 def filter_cases_intersecting(spark, data_dir):
+    """Whole cases with at least one event inside the first quarter of 2025."""
     return _out(filters.filter_time_range(claims(spark, data_dir), WINDOW_START, WINDOW_END, "traces_intersecting"))
 
 
 def filter_cases_starting_in(spark, data_dir):
+    """Whole cases whose first event falls in the first quarter of 2025."""
     return _out(filters.filter_time_range(claims(spark, data_dir), WINDOW_START, WINDOW_END, "traces_starting_in"))
 
 
 def filter_cases_completing_in(spark, data_dir):
+    """Whole cases whose last event falls in the first quarter of 2025."""
     return _out(filters.filter_time_range(claims(spark, data_dir), WINDOW_START, WINDOW_END, "traces_completing_in"))
 
 
 def filter_events_by_attribute(spark, data_dir):
+    """The log without the events done by the service account."""
     return _out(filters.filter_attribute_values(claims(spark, data_dir), "resource", [SERVICE_ACCOUNT], retain=False, level="event"))
 
 
 def filter_cases_by_attribute(spark, data_dir):
+    """Whole cases that contain a reopening."""
     return _out(filters.filter_attribute_values(claims(spark, data_dir), "activity", ["Reopen Claim"], retain=True, level="case"))
 
 
 def filter_case_size(spark, data_dir):
+    """Cases having between 5 and 10 events."""
     return _out(filters.filter_case_size(claims(spark, data_dir), 5, 10))
 
 
 def filter_case_performance(spark, data_dir):
+    """Cases lasting between one and thirty days."""
     return _out(filters.filter_case_performance(claims(spark, data_dir), 86400, 2592000))
 
 
 def filter_impact(spark, data_dir):
+    """Cases and events before and after the first-quarter event filter."""
     log = claims(spark, data_dir)
     return filters.filter_impact(log, filters.filter_time_range(log, WINDOW_START, WINDOW_END, "events"))
 
@@ -146,34 +168,42 @@ def filter_impact(spark, data_dir):
 
 
 def case_feature_table(spark, data_dir):
+    """Per-case features in long form: activity counts, directly-follows counts and duration."""
     return profiles.case_feature_table(claims(spark, data_dir))
 
 
 def attribute_profile(spark, data_dir):
+    """Value profile of the log's attributes: top values of text ones, quantiles of numeric ones."""
     return profiles.attribute_profile(claims(spark, data_dir))
 
 
 def variant_performance(spark, data_dir):
+    """Every activity sequence with its case count and mean, median and p90 case duration."""
     return profiles.variant_performance(claims(spark, data_dir))
 
 
 def dfg_performance(spark, data_dir):
+    """Every directly-follows edge with its frequency and waiting-time statistics."""
     return profiles.dfg_performance(claims(spark, data_dir))
 
 
 def case_detail(spark, data_dir):
+    """The ordered events of a few chosen cases with their non-missing attributes."""
     return profiles.case_detail(claims(spark, data_dir), DETAIL_CASES, attributes=("resource", "amount", "note"))
 
 
 def latest_events(spark, data_dir):
+    """The fifty most recent events, newest first."""
     return profiles.latest_events(claims(spark, data_dir), 50)
 
 
 def dotted_chart_counts(spark, data_dir):
+    """Dotted-chart data: events per day and activity."""
     return profiles.dotted_chart_counts(claims(spark, data_dir))
 
 
 def performance_spectrum(spark, data_dir):
+    """Per-case timings of the payout segment: Calculate, Approve, Pay."""
     return profiles.performance_spectrum(claims(spark, data_dir), PAYOUT_SEGMENT)
 
 
@@ -181,14 +211,17 @@ def performance_spectrum(spark, data_dir):
 
 
 def directly_follows_graph(spark, data_dir):
+    """Directly-follows edge counts with start and end activity counts."""
     return discovery.directly_follows_graph(claims(spark, data_dir))
 
 
 def heuristics_dependency_graph(spark, data_dir):
+    """Directly-follows pairs whose heuristics dependency measure reaches 0.5."""
     return discovery.heuristics_dependency_graph(claims(spark, data_dir), 0.5)
 
 
 def temporal_profile(spark, data_dir):
+    """Mean and spread of the time between every ordered pair of activities within cases."""
     return discovery.temporal_profile(claims(spark, data_dir))
 
 
@@ -196,34 +229,42 @@ def temporal_profile(spark, data_dir):
 
 
 def handover_network(spark, data_dir):
+    """Who passes a case directly to whom, with counts and shares."""
     return org.handover_network(claims(spark, data_dir))
 
 
 def handover_network_decay(spark, data_dir):
+    """Handovers counted over any distance, weighted by 0.5 per extra step."""
     return org.handover_network_decay(claims(spark, data_dir), beta=0.5)
 
 
 def handover_summary(spark, data_dir):
+    """The ten strongest handovers, resources that only hand over and those that only receive."""
     return org.handover_summary(claims(spark, data_dir), 10)
 
 
 def working_together_network(spark, data_dir):
+    """Pairs of resources that worked on the same cases, with counts and shares."""
     return org.working_together_network(claims(spark, data_dir))
 
 
 def subcontracting_network(spark, data_dir):
+    """A hands a case to B and gets it back at the next step."""
     return org.subcontracting_network(claims(spark, data_dir), 2)
 
 
 def resource_similarity(spark, data_dir):
+    """Pearson correlation of resources' activity count profiles, for every pair."""
     return org.resource_similarity(claims(spark, data_dir))
 
 
 def organizational_roles(spark, data_dir):
+    """Roles as clusters of activities done by similar resources, with each resource's weight."""
     return org.organizational_roles(claims(spark, data_dir), 0.65, 5)
 
 
 def dominant_handover_resources(spark, data_dir):
+    """Per activity edge, resources doing more than half of its source events."""
     return org.dominant_handover_resources(claims(spark, data_dir), 0.5)
 
 

@@ -17,20 +17,24 @@ NORMATIVE_NET = "claims_normative"
 
 
 def token_replay_happy_path(spark, data_dir) -> DataFrame:
+    """Token replay of every claim case on the happy-path net, per case."""
     net = read_nets(spark, data_dir)[HAPPY_PATH_NET]
     return conf.token_replay_cases(claims(spark, data_dir), net)
 
 
 def token_replay_normative(spark, data_dir) -> DataFrame:
+    """Token replay of every claim case on the normative net with silent steps, per case."""
     net = read_nets(spark, data_dir)[NORMATIVE_NET]
     return conf.token_replay_cases(claims(spark, data_dir), net)
 
 
 def token_replay_summary(spark, data_dir) -> DataFrame:
+    """Cases, fitting cases and mean replay fitness on the happy-path net."""
     return conf.fitness_summary(token_replay_happy_path(spark, data_dir))
 
 
 def alignment_fitness(spark, data_dir) -> DataFrame:
+    """Optimal alignment cost and fitness of every case against each reference net."""
     log = claims(spark, data_dir)
     nets = read_nets(spark, data_dir)
     parts = [conf.alignment_cases(log, nets[k]) for k in sorted(nets)]
@@ -38,10 +42,12 @@ def alignment_fitness(spark, data_dir) -> DataFrame:
 
 
 def alignment_summary(spark, data_dir) -> DataFrame:
+    """Per reference net: cases, fitting cases and mean alignment fitness."""
     return conf.fitness_summary(alignment_fitness(spark, data_dir), ("net_id",))
 
 
 def deviating_variants(spark, data_dir) -> DataFrame:
+    """The ten sequences losing most alignment fitness on the normative net, weighted by cases."""
     net = read_nets(spark, data_dir)[NORMATIVE_NET]
     return conf.deviating_variants(claims(spark, data_dir), net, 10)
 

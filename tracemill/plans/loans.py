@@ -13,19 +13,23 @@ from tracemill.sources.xes import FlatLog, as_event_log, flatten_trace_table, re
 
 
 def loan_flat(spark: SparkSession, data_dir: str) -> FlatLog:
+    """The loan traces flattened into an event log, with the quarantined rows alongside."""
     prepare(spark)
     return flatten_trace_table(read_trace_table(spark, f"{data_dir.rstrip('/')}/loan_traces.parquet"))
 
 
 def ingest_loan_xes(spark, data_dir) -> DataFrame:
+    """The loan event log read from raw XES-style traces, with typed attributes."""
     return loan_flat(spark, data_dir).log
 
 
 def loan_directly_follows(spark, data_dir):
+    """Directly-follows edge counts of the loan log."""
     return dfg_edges(as_event_log(loan_flat(spark, data_dir).log))
 
 
 def loan_case_durations(spark, data_dir):
+    """Case-duration statistics of the loan log, times normalised to UTC."""
     c = case_spans(as_event_log(loan_flat(spark, data_dir).log))
     return c.agg(
         F.count(F.lit(1)).alias("n_cases"),

@@ -13,14 +13,17 @@ CLAIM_MODEL = "claims"
 
 
 def log_skeleton(spark, data_dir) -> DataFrame:
+    """Log-skeleton constraints holding in every case (noise 0)."""
     return constraints.log_skeleton(claims(spark, data_dir))
 
 
 def declare_constraints(spark, data_dir) -> DataFrame:
+    """Declare constraints with support and confidence over eighteen templates."""
     return constraints.declare(claims(spark, data_dir))
 
 
 def alpha_places(spark, data_dir) -> DataFrame:
+    """Places of the alpha-algorithm net: maximal pairs of activity sets, plus source and sink."""
     return constraints.alpha_places(claims(spark, data_dir))
 
 

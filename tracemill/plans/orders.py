@@ -23,79 +23,98 @@ CHOSEN_ORDER = "ord-000-0000005"
 
 
 def orders(spark: SparkSession, data_dir: str) -> OCEL:
+    """The order log of a data folder, cleaned and linked: events, objects and relations."""
     prepare(spark)
     return load_order_ocel(spark, data_dir)
 
 
 def ingest_order_ocel(spark, data_dir) -> DataFrame:
+    """Every valid event-object link with its event and object details."""
     return orders(spark, data_dir).links()
 
 
 def describe_ocel(spark, data_dir):
+    """One-row overview of the order log: counts, names, events per type, time range."""
     return ops.describe_ocel(orders(spark, data_dir))
 
 
 def flatten_ocel(spark, data_dir):
+    """A flat event log with one case per order object."""
     return ops.flatten_ocel(orders(spark, data_dir), "order")
 
 
 def flatten_ocel_all_types(spark, data_dir):
+    """Every object type flattened at once, one case per object."""
     return ops.flatten_ocel_all_types(orders(spark, data_dir))
 
 
 def filter_ocel_time_range(spark, data_dir):
+    """The order log restricted to events in the first quarter of 2025."""
     return ops.filter_ocel_time_range(orders(spark, data_dir), WINDOW_START, WINDOW_END).links()
 
 
 def filter_ocel_event_attribute(spark, data_dir):
+    """The order log without its pick-item events."""
     return ops.filter_ocel_attribute(orders(spark, data_dir), "activity", ["pick item"], level="event", retain=False).links()
 
 
 def filter_ocel_object_attribute(spark, data_dir):
+    """Only redelivered objects, with their events."""
     return ops.filter_ocel_attribute(orders(spark, data_dir), "status", ["redelivered"], level="object", retain=True).links()
 
 
 def filter_ocel_object_types(spark, data_dir):
+    """The order log without carrier objects."""
     return ops.filter_ocel_object_types(orders(spark, data_dir), ["carrier"], retain=False).links()
 
 
 def ocel_components(spark, data_dir):
+    """Every object labelled with its connected component, with component sizes."""
     return ops.ocel_components(orders(spark, data_dir))
 
 
 def filter_ocel_cc_activity(spark, data_dir):
+    """The components that contain a failed delivery."""
     return ops.filter_ocel_cc(orders(spark, data_dir), "activity", "failed delivery").links()
 
 
 def filter_ocel_cc_object(spark, data_dir):
+    """The component of one chosen order."""
     return ops.filter_ocel_cc(orders(spark, data_dir), "object", CHOSEN_ORDER).links()
 
 
 def filter_ocel_cc_otype(spark, data_dir):
+    """The components without any carrier object."""
     return ops.filter_ocel_cc(orders(spark, data_dir), "otype", "carrier", retain=False).links()
 
 
 def filter_ocel_cc_length(spark, data_dir):
+    """The components having between 2 and 50 objects."""
     return ops.filter_ocel_cc(orders(spark, data_dir), "length", (2, 50)).links()
 
 
 def ocel_directly_follows(spark, data_dir):
+    """Per object type, activity edges counted by event couple, by object and in total."""
     return ops.ocel_directly_follows(orders(spark, data_dir))
 
 
 def ocdfg_performance(spark, data_dir):
+    """Per object type, each edge with its event couples and waiting time."""
     return ops.ocdfg_performance(orders(spark, data_dir))
 
 
 def object_type_profile(spark, data_dir):
+    """Profile of order objects: events, activities, lifetimes and related objects."""
     return ops.object_type_profile(orders(spark, data_dir), "order")
 
 
 def ocel_flattening_summary(spark, data_dir):
+    """Per object type: objects with events, distinct sequences and trace lengths."""
     return ops.flattening_summary(orders(spark, data_dir))
 
 
 def ocel_shared_activities(spark, data_dir):
+    """Activities whose events touch objects of more than one type."""
     return ops.shared_activities(orders(spark, data_dir))
 
 
