@@ -134,3 +134,15 @@ def test_heuristics_net_finds_parallel_and_choice(spark):
     for tr in [list("abcd"), list("acbd"), list("abce"), list("acbe")]:
         assert alignment_cost(net, tr) == 0
     assert alignment_cost(net, list("abcde")) == 1
+
+
+@pytest.mark.parametrize("algorithm", ["inductive", "heuristics", "alpha"])
+def test_discovered_nets_round_trip_through_the_stored_layout(spark, algorithm):
+    from tracemill.operators import conformance as conf
+    from tracemill.operators.nets import discover_petri_net, net_layout
+    from tracemill.sources.nets import collect_nets
+
+    log = _log(spark, [list("abcd"), list("acbd"), list("abce"), list("acbe")] * 3)
+    nets = collect_nets(*net_layout(discover_petri_net(log, algorithm)))
+    replay = conf.token_replay_cases(log, nets[algorithm])
+    assert replay.where(~F.col("is_fit")).count() == 0
