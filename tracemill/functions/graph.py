@@ -28,20 +28,23 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     und = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     labels = vertices.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
     for _ in range(max_rounds):
-        spread = und.join(labels, und.src == labels.id).select(F.col("dst").alias("id"), "label")
+        spread = und.join(labels, und.src == labels.id).select(F.col("dst").alias("id"), "label", F.lit(None).alias("old"))
+        # each vertex keeps its previous label next to the new minimum, so a
+        # change is a column, not a join of the old and new label tables
         best = (
-            labels.unionByName(spread)
+            labels.select("id", "label", F.col("label").alias("old"))
+            .unionByName(spread)
             .groupBy("id")
-            .agg(F.min("label").alias("label"))
+            .agg(F.min("label").alias("label"), F.min("old").alias("old"))
         )
         hop = best.select(F.col("id").alias("via"), F.col("label").alias("label2"))
         jumped = (
             best.join(hop, best.label == hop.via, "left")
-            .select("id", F.least("label", F.coalesce("label2", "label")).alias("label"))
+            .select("id", F.least("label", F.coalesce("label2", "label")).alias("label"), "old")
             .checkpoint()
         )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+        changed = jumped.where(F.col("old").isNull() | (F.col("label") != F.col("old"))).limit(1).count()
+        labels = jumped.select("id", "label")
         if changed == 0:
             return labels.select("id", F.col("label").alias("component"))
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
