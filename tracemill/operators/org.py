@@ -142,33 +142,51 @@ def subcontracting_network(log: DataFrame, n: int = 2, resource_key: str = RESOU
     return _normalise(counts, "n", n_cases).select("source", "target", "n", "weight")
 
 
+SIMILARITY_BROADCAST_VALUES = 5_000_000
+
+
 def resource_similarity(log: DataFrame, activity_key: str = ACTIVITY, resource_key: str = RESOURCE) -> DataFrame:
     """Pearson correlation of zero-filled activity-count vectors for every resource pair.
 
-    Per-resource sums come from one aggregation; the cross products only from
-    activities both resources did (a self-join on activity of a table bounded
-    by resources x activities). All pairs appear in the result, as the measure
-    is defined for every pair, so the pair table is the size of the output.
+    Each resource's profile becomes a dense vector over the sorted activity
+    alphabet (a one-row aggregate, bounded by the number of activities), with
+    its sums alongside. The measure is defined for every pair of resources, so
+    the pair table is the output itself; it is the only quadratic step and its
+    dot products are computed on the pair rows, with no join on activity (whose
+    few keys would put all the pairs of an activity into one task).
     """
     log = _with_resource(log, resource_key)
     r = log.where(F.col(RESOURCE).isNotNull())
     counts = r.groupBy(RESOURCE, F.col(activity_key).alias("act")).agg(F.count(F.lit(1)).cast("double").alias("c"))
-    m = counts.agg(F.countDistinct("act").cast("double").alias("m"))
-    per = counts.groupBy(RESOURCE).agg(F.sum("c").alias("sx"), F.sum(F.col("c") * F.col("c")).alias("sxx"))
-    a = counts.select(F.col(RESOURCE).alias("source"), "act", F.col("c").alias("ca"))
-    b = counts.select(F.col(RESOURCE).alias("target"), "act", F.col("c").alias("cb"))
-    dots = a.join(b, "act").where(F.col("source") < F.col("target")).groupBy("source", "target").agg(
-        F.sum(F.col("ca") * F.col("cb")).alias("sxy")
+    alphabet = counts.agg(F.array_sort(F.collect_set("act")).alias("alphabet"))
+    profiles = counts.groupBy(RESOURCE).agg(F.map_from_entries(F.collect_list(F.struct("act", "c"))).alias("profile"))
+    vec = one_row(profiles, alphabet).select(
+        RESOURCE,
+        F.size("alphabet").cast("double").alias("m"),
+        F.transform("alphabet", lambda a: F.coalesce(F.try_element_at("profile", a), F.lit(0.0))).alias("v"),
+    ).select(
+        RESOURCE,
+        "m",
+        "v",
+        F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x).alias("s"),
+        F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x * x).alias("ss"),
     )
-    pa = per.select(F.col(RESOURCE).alias("source"), F.col("sx").alias("sa"), F.col("sxx").alias("saa"))
-    pb = per.select(F.col(RESOURCE).alias("target"), F.col("sx").alias("sb"), F.col("sxx").alias("sbb"))
-    pairs = pa.crossJoin(pb).where(F.col("source") < F.col("target"))
-    j = one_row(pairs.join(dots, ["source", "target"], "left"), m)
+    a = vec.select(F.col(RESOURCE).alias("source"), "m", F.col("v").alias("va"), F.col("s").alias("sa"), F.col("ss").alias("saa"))
+    b = vec.select(F.col(RESOURCE).alias("target"), F.col("v").alias("vb"), F.col("s").alias("sb"), F.col("ss").alias("sbb"))
+    # the vectors are broadcast to every task of the other side when their
+    # measured size allows; otherwise the pairs come from a partitioned product
+    size = vec.agg(F.count(F.lit(1)).alias("n"), F.max("m").alias("m")).first()
+    if size["n"] * max(size["m"] or 0, 1) <= SIMILARITY_BROADCAST_VALUES:
+        b = F.broadcast(b)
+        # spread the probing side so the pair work runs in parallel
+        a = a.repartition(int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source")
+    pairs = a.crossJoin(b).where(F.col("source") < F.col("target"))
+    sxy = F.aggregate(F.zip_with("va", "vb", lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
     va = F.col("m") * F.col("saa") - F.col("sa") * F.col("sa")
     vb = F.col("m") * F.col("sbb") - F.col("sb") * F.col("sb")
-    cov = F.col("m") * F.coalesce(F.col("sxy"), F.lit(0.0)) - F.col("sa") * F.col("sb")
+    cov = F.col("m") * sxy - F.col("sa") * F.col("sb")
     sim = F.when((va <= 0) | (vb <= 0), F.lit(None).cast("double")).otherwise(cov / F.sqrt(va * vb))
-    return j.select("source", "target", sim.alias("similarity"))
+    return pairs.select("source", "target", sim.alias("similarity"))
 
 
 def organizational_roles(log: DataFrame, threshold: float = 0.65, top_k: int = 5, activity_key: str = ACTIVITY, resource_key: str = RESOURCE) -> DataFrame:
