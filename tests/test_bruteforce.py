@@ -155,3 +155,53 @@ def test_approximations_are_close(spark, data_root):
     for p, got in ((0.5, q.p50_s), (0.9, q.p90_s), (0.99, q.p99_s)):
         rank = sum(1 for d in durations if d <= got)
         assert abs(rank - p * n) <= n / 10_000 + 1
+
+
+def test_roles_match_brute_force(spark):
+    from tracemill.operators import org
+
+    # made-up work log: three groups of people share three groups of activities; p9 does a bit of everything
+    rows, seq = [], 0
+    groups = {("register", "check"): ["p1", "p2"], ("assess", "calc", "approve"): ["p3", "p4", "p5"], ("pay",): ["p6"]}
+    for day in range(6):
+        for acts, people in groups.items():
+            for k, a in enumerate(acts):
+                for who in people:
+                    seq += 1
+                    rows.append((f"c{day}", a, T0 + timedelta(days=day, minutes=seq), seq, who))
+        seq += 1
+        rows.append((f"c{day}", "pay", T0 + timedelta(days=day, minutes=seq), seq, "p9"))
+    rows.append(("c9", "check", T0, 10_000, None))
+    log = spark.createDataFrame(rows, "case_id string, activity string, ts timestamp, seq bigint, resource string")
+    got = {}
+    for r in org.organizational_roles(log).collect():
+        got.setdefault(tuple(r.activities), {})[r.resource] = r.n_events
+    # brute force: activity profiles, weighted Jaccard links, components, event counts per resource
+    counts = {}
+    for _, a, _, _, who in rows:
+        if who is not None:
+            counts.setdefault(a, {}).setdefault(who, 0)
+            counts[a][who] += 1
+    share = {a: {w: c / sum(p.values()) for w, c in p.items()} for a, p in counts.items()}
+    acts = sorted(counts)
+    parent = {a: a for a in acts}
+    for i, a in enumerate(acts):
+        for b in acts[i + 1:]:
+            lo = sum(min(share[a].get(w, 0), share[b].get(w, 0)) for w in set(share[a]) | set(share[b]))
+            hi = sum(max(share[a].get(w, 0), share[b].get(w, 0)) for w in set(share[a]) | set(share[b]))
+            if lo / hi >= 0.65:
+                ra, rb = parent[a], parent[b]
+                for k in parent:
+                    if parent[k] == rb:
+                        parent[k] = ra
+    roles = {}
+    for a in acts:
+        roles.setdefault(parent[a], []).append(a)
+    want = {}
+    for members in roles.values():
+        per = {}
+        for a in members:
+            for w, c in counts[a].items():
+                per[w] = per.get(w, 0) + c
+        want[tuple(sorted(members))] = per
+    assert got == want
