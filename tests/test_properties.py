@@ -136,3 +136,14 @@ def test_temporal_profile_paths_agree(spark):
             assert other[key][0] == n
             assert np.isclose(other[key][1], mean, rtol=1e-9, atol=1e-9)
             assert np.isclose(other[key][2], std, rtol=1e-9, atol=1e-9)
+
+
+@SETTINGS
+@given(cases=cases_strategy)
+def test_hot_cases_pair_the_same_way(spark, cases):
+    # every case above one event counts as hot here, so both routes are used
+    log = _log(spark, cases)
+    cols = ["case_id", "source", "target", "source_ts", "target_ts", "gap_s", "source_resource", "target_resource"]
+    plain = directly_follows(log, extra=("resource",)).select(*cols)
+    split = directly_follows(log, extra=("resource",), hot_case_events=1).select(*cols)
+    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tracemill.functions.sequence import consecutive_pairs
+
 CASE = "case_id"
 ACTIVITY = "activity"
 TS = "ts"
@@ -91,13 +93,29 @@ def top_variants(log: DataFrame, k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n_cases"), F.asc("variant"))))
 
 
-def directly_follows(log: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+HOT_CASE_EVENTS = 1_000_000
+
+
+def directly_follows(log: DataFrame, extra: tuple[str, ...] = (), hot_case_events: int = HOT_CASE_EVENTS) -> DataFrame:
     """Each pair of consecutive events of a case.
 
     Columns: case_id, source, target, source_ts, target_ts, gap_s, and for every
     name in ``extra`` the earlier event's value as ``source_<name>`` and the later
     one's as ``target_<name>``.
+
+    Cases are ordered by a window per case. A case with more than
+    ``hot_case_events`` events would put all of them into one task, so such
+    cases (found by a partial count per case) are paired by the range-partitioned
+    primitive instead, which spreads one case over many tasks.
     """
+    hot = log.groupBy(CASE).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_case_events).select(CASE)
+    if hot.limit(1).count() == 0:
+        return _window_pairs(log, extra)
+    normal = _window_pairs(log.join(hot, CASE, "left_anti"), extra)
+    return normal.unionByName(_range_pairs(log.join(hot, CASE, "left_semi"), extra))
+
+
+def _window_pairs(log: DataFrame, extra: tuple[str, ...]) -> DataFrame:
     w = event_order()
     cols = [
         F.col(CASE),
@@ -116,6 +134,22 @@ def directly_follows(log: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def _range_pairs(log: DataFrame, extra: tuple[str, ...]) -> DataFrame:
+    carry = [ACTIVITY, TS, *extra]
+    p = consecutive_pairs(log, CASE, [TS, SEQ], carry)
+    cols = [
+        F.col(CASE),
+        F.col(ACTIVITY).alias("source"),
+        F.col(f"next_{ACTIVITY}").alias("target"),
+        F.col(TS).alias("source_ts"),
+        F.col(f"next_{TS}").alias("target_ts"),
+    ]
+    for name in extra:
+        cols.append(F.col(name).alias(f"source_{name}"))
+        cols.append(F.col(f"next_{name}").alias(f"target_{name}"))
+    return p.select(*cols).withColumn("gap_s", seconds_between("target_ts", "source_ts"))
+
+
 def with_position(log: DataFrame, name: str = "position") -> DataFrame:
     """Number each case's events 1, 2, ... in (ts, seq) order."""
     return log.withColumn(name, F.row_number().over(event_order()))
