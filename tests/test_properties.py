@@ -147,3 +147,14 @@ def test_hot_cases_pair_the_same_way(spark, cases):
     plain = directly_follows(log, extra=("resource",)).select(*cols)
     split = directly_follows(log, extra=("resource",), hot_case_events=1).select(*cols)
     assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
+
+
+@SETTINGS
+@given(cases=cases_strategy)
+def test_hot_cases_number_the_same_way(spark, cases):
+    from tracemill.functions.log import with_position
+
+    log = _log(spark, cases)
+    plain = with_position(log, "pos").select("case_id", "seq", "pos")
+    split = with_position(log, "pos", hot_case_events=2).select("case_id", "seq", "pos")
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tracemill.functions.sequence import consecutive_pairs
+from tracemill.functions.sequence import consecutive_pairs, positions
 
 CASE = "case_id"
 ACTIVITY = "activity"
@@ -150,9 +150,18 @@ def _range_pairs(log: DataFrame, extra: tuple[str, ...]) -> DataFrame:
     return p.select(*cols).withColumn("gap_s", seconds_between("target_ts", "source_ts"))
 
 
-def with_position(log: DataFrame, name: str = "position") -> DataFrame:
-    """Number each case's events 1, 2, ... in (ts, seq) order."""
-    return log.withColumn(name, F.row_number().over(event_order()))
+def with_position(log: DataFrame, name: str = "position", hot_case_events: int = HOT_CASE_EVENTS) -> DataFrame:
+    """Number each case's events 1, 2, ... in (ts, seq) order.
+
+    As in :func:`directly_follows`, cases above ``hot_case_events`` events are
+    numbered by the range-partitioned primitive instead of a per-case window.
+    """
+    hot = log.groupBy(CASE).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_case_events).select(CASE)
+    if hot.limit(1).count() == 0:
+        return log.withColumn(name, F.row_number().over(event_order()))
+    normal = log.join(hot, CASE, "left_anti").withColumn(name, F.row_number().over(event_order()))
+    big = positions(log.join(hot, CASE, "left_semi"), CASE, [TS, SEQ], name)
+    return normal.unionByName(big.select(*normal.columns))
 
 
 def one_row(*frames: DataFrame) -> DataFrame:

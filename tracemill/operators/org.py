@@ -22,9 +22,8 @@ def _with_resource(log: DataFrame, resource_key: str) -> DataFrame:
 def _handovers(log: DataFrame) -> DataFrame:
     """Consecutive (earlier, later) resource pairs after dropping null resources."""
     r = log.where(F.col(RESOURCE).isNotNull())
-    w = event_order()
-    return r.select(F.col(RESOURCE).alias("source"), F.lead(RESOURCE).over(w).alias("target")).where(
-        F.col("target").isNotNull()
+    return directly_follows(r, extra=(RESOURCE,)).select(
+        F.col(f"source_{RESOURCE}").alias("source"), F.col(f"target_{RESOURCE}").alias("target")
     )
 
 
