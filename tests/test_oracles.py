@@ -41,6 +41,7 @@ PAIRS = [
     (exports, "export_log_csv"),
     (exports, "export_log_xes"),
     (exports, "merge_claim_events"),
+    (exports, "export_order_ocel_xml"),
 ]
 
 
