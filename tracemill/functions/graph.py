@@ -25,8 +25,16 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     spark = vertices.sparkSession
     checkpoint_dir(spark)
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    und = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    labels = vertices.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
+    # edges and labels are stored hash-partitioned the same way on the join key,
+    # so the per-round join of the (large) edge table needs no shuffle of it
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    und = (
+        e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .distinct()
+        .repartition(n, "src")
+        .checkpoint()
+    )
+    labels = vertices.select("id").distinct().withColumn("label", F.col("id")).repartition(n, "id").checkpoint()
     for _ in range(max_rounds):
         spread = und.join(labels, und.src == labels.id).select(F.col("dst").alias("id"), "label", F.lit(None).alias("old"))
         # each vertex keeps its previous label next to the new minimum, so a
@@ -41,6 +49,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         jumped = (
             best.join(hop, best.label == hop.via, "left")
             .select("id", F.least("label", F.coalesce("label2", "label")).alias("label"), "old")
+            .repartition(n, "id")
             .checkpoint()
         )
         changed = jumped.where(F.col("old").isNull() | (F.col("label") != F.col("old"))).limit(1).count()
