@@ -4,7 +4,6 @@ import os
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from tracemill.functions.log import cases
 from tracemill.operators import conformance as conf

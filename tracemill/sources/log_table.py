@@ -25,7 +25,6 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LEDGER_SCHEMA = "batch_id string, rows_in bigint, rows_added bigint, merged_at timestamp"
