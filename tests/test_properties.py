@@ -158,3 +158,15 @@ def test_hot_cases_number_the_same_way(spark, cases):
     plain = with_position(log, "pos").select("case_id", "seq", "pos")
     split = with_position(log, "pos", hot_case_events=2).select("case_id", "seq", "pos")
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
+
+
+@SETTINGS
+@given(cases=cases_strategy)
+def test_hot_cases_look_ahead_the_same_way(spark, cases):
+    from tracemill.functions.log import following
+
+    log = _log(spark, cases)
+    cols = ["case_id", "seq", "activity_1", "activity_2", "ts_2"]
+    plain = following(log, ["activity", "ts"], 2).select(*cols)
+    split = following(log, ["activity", "ts"], 2, hot_case_events=2).select(*cols)
+    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)

@@ -108,13 +108,43 @@ def directly_follows(log: DataFrame, extra: tuple[str, ...] = (), hot_case_event
     cases (found by a partial count per case) are paired by the range-partitioned
     primitive instead, which spreads one case over many tasks.
     """
-    hot = log.groupBy(CASE).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_case_events).select(CASE)
-    if hot.limit(1).count() == 0:
+    hot = _hot_cases(log, hot_case_events)
+    if hot is None:
         return _window_pairs(log, extra)
     normal = _window_pairs(log.join(hot, CASE, "left_anti"), extra)
     return normal.unionByName(_range_pairs(log.join(hot, CASE, "left_semi"), extra))
 
 
+def following(log: DataFrame, columns: list[str], steps: int, hot_case_events: int = HOT_CASE_EVENTS) -> DataFrame:
+    """The log with, for k = 1..steps, the k-th next event's ``columns`` as ``<column>_<k>`` (null past the end).
+
+    A window per case gives the leads. Cases above ``hot_case_events`` events
+    are numbered by the range-partitioned primitive and joined to themselves
+    on (case, position + k), which spreads one case over many tasks.
+    """
+    hot = _hot_cases(log, hot_case_events)
+    if hot is None:
+        return _window_following(log, columns, steps)
+    normal = _window_following(log.join(hot, CASE, "left_anti"), columns, steps)
+    p = positions(log.join(hot, CASE, "left_semi"), CASE, [TS, SEQ], "_pos")
+    out = p
+    for k in range(1, steps + 1):
+        nxt = p.select(CASE, (F.col("_pos") - k).alias("_pos"), *[F.col(c).alias(f"{c}_{k}") for c in columns])
+        out = out.join(nxt, [CASE, "_pos"], "left")
+    return normal.unionByName(out.drop("_pos").select(*normal.columns))
+
+
+def _window_following(log: DataFrame, columns: list[str], steps: int) -> DataFrame:
+    w = event_order()
+    return log.select("*", *[F.lead(c, k).over(w).alias(f"{c}_{k}") for k in range(1, steps + 1) for c in columns])
+
+
+def _hot_cases(log: DataFrame, hot_case_events: int) -> DataFrame | None:
+    """The ids of cases above ``hot_case_events`` events, or None when there are none."""
+    hot = log.groupBy(CASE).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_case_events).select(CASE)
+    return None if hot.limit(1).count() == 0 else hot
+
+
 def _window_pairs(log: DataFrame, extra: tuple[str, ...]) -> DataFrame:
     w = event_order()
     cols = [
@@ -156,8 +186,8 @@ def with_position(log: DataFrame, name: str = "position", hot_case_events: int =
     As in :func:`directly_follows`, cases above ``hot_case_events`` events are
     numbered by the range-partitioned primitive instead of a per-case window.
     """
-    hot = log.groupBy(CASE).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_case_events).select(CASE)
-    if hot.limit(1).count() == 0:
+    hot = _hot_cases(log, hot_case_events)
+    if hot is None:
         return log.withColumn(name, F.row_number().over(event_order()))
     normal = log.join(hot, CASE, "left_anti").withColumn(name, F.row_number().over(event_order()))
     big = positions(log.join(hot, CASE, "left_semi"), CASE, [TS, SEQ], name)

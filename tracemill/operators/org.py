@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemill.functions.graph import connected_components
-from tracemill.functions.log import ACTIVITY, CASE, RESOURCE, directly_follows, event_order, one_row, with_position
+from tracemill.functions.log import ACTIVITY, CASE, RESOURCE, directly_follows, following, one_row, with_position
 
 
 def _with_resource(log: DataFrame, resource_key: str) -> DataFrame:
@@ -128,9 +128,10 @@ def subcontracting_network(log: DataFrame, n: int = 2, resource_key: str = RESOU
     log = _with_resource(log, resource_key)
     n_cases = log.agg(F.countDistinct(CASE).alias("_total"))
     r = log.where(F.col(RESOURCE).isNotNull())
-    w = event_order()
-    leads = [F.lead(RESOURCE, k).over(w).alias(f"r{k}") for k in range(1, n + 1)]
-    s = r.select(F.col(RESOURCE).alias("r0"), *leads).where(F.col(f"r{n}") == F.col("r0"))
+    ahead = following(r, [RESOURCE], n)
+    s = ahead.select(
+        F.col(RESOURCE).alias("r0"), *[F.col(f"{RESOURCE}_{k}").alias(f"r{k}") for k in range(1, n + 1)]
+    ).where(F.col(f"r{n}") == F.col("r0"))
     between_ok = F.lit(True)
     for k in range(1, n):
         between_ok = between_ok & (F.col(f"r{k}") != F.col("r0"))

@@ -14,6 +14,7 @@ from tracemill.functions.log import (
     cases,
     directly_follows,
     event_order,
+    following,
     seconds_between,
 )
 from tracemill.functions.quantiles import quantile, quantile_us
@@ -165,13 +166,13 @@ def performance_spectrum(log: DataFrame, activities) -> DataFrame:
     if len(acts) < 2:
         raise ValueError("give at least two activities")
     k = len(acts)
-    kept = log.where(F.col(ACTIVITY).isin(acts))
-    w = event_order()
+    kept = log.where(F.col(ACTIVITY).isin(acts)).select(CASE, TS, SEQ, ACTIVITY)
+    ahead = following(kept, [ACTIVITY, TS], k - 1)
     cols = [F.col(CASE), F.col(TS).alias("ts0"), F.col(SEQ).alias("seq0"), F.col(ACTIVITY).alias("a0")]
     for i in range(1, k):
-        cols.append(F.lead(ACTIVITY, i).over(w).alias(f"a{i}"))
-        cols.append(F.lead(TS, i).over(w).alias(f"ts{i}"))
-    seq = kept.select(*cols)
+        cols.append(F.col(f"{ACTIVITY}_{i}").alias(f"a{i}"))
+        cols.append(F.col(f"{TS}_{i}").alias(f"ts{i}"))
+    seq = ahead.select(*cols)
     match = F.lit(True)
     for i, a in enumerate(acts):
         match = match & (F.col(f"a{i}") == F.lit(a))
