@@ -170,3 +170,15 @@ def test_hot_cases_look_ahead_the_same_way(spark, cases):
     plain = following(log, ["activity", "ts"], 2).select(*cols)
     split = following(log, ["activity", "ts"], 2, hot_case_events=2).select(*cols)
     assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
+
+
+@SETTINGS
+@given(cases=cases_strategy, parts=st.integers(1, 5))
+def test_case_filters_ignore_row_order(spark, cases, parts):
+    log = _log(spark, cases)
+    shuffled = log.repartition(parts).orderBy(F.rand(parts))
+    start, end = T0 + timedelta(days=2), T0 + timedelta(days=6, minutes=10)
+    for mode in ("events", "traces_contained", "traces_intersecting", "traces_starting_in", "traces_completing_in_exclude"):
+        a = filters.filter_time_range(log, start, end, mode).select("case_id", "seq").collect()
+        b = filters.filter_time_range(shuffled, start, end, mode).select("case_id", "seq").collect()
+        assert sorted(map(tuple, a)) == sorted(map(tuple, b)), mode
