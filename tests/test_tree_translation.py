@@ -89,3 +89,28 @@ def test_powl_orders_stay_inside_their_partial_order(spec):
     parent = {nid: p for nid, p, _, _ in nodes}
     for po, a, b in orders:
         assert parent[a] == po and parent[b] == po and a != b
+
+
+def _relabel(n, counter):
+    if n.operator == "activity":
+        n.label = f"x{next(counter)}"
+    for c in n.children:
+        _relabel(c, counter)
+
+
+@settings(max_examples=150, deadline=None)
+@given(spec=_trees(3), seed=st.integers(0, 10_000))
+def test_token_replay_fits_played_out_traces_when_labels_are_unique(spec, seed):
+    # the inductive miner gives every activity one leaf; with duplicate labels replay may pick the wrong one
+    import itertools
+
+    from tracemill.functions.petri import token_replay
+
+    tree = _build(spec)
+    _relabel(tree, itertools.count())
+    net = tree_to_net(tree, "t")
+    rng = random.Random(seed)
+    for _ in range(3):
+        trace = _play(tree, rng)
+        _, _, missing, remaining = token_replay(net, trace)
+        assert missing == 0 and remaining == 0, trace
