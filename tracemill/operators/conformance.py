@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tracemill.functions.log import CASE, cases, one_row_join
 from tracemill.functions.petri import alignment_cost, replay_fitness, shortest_model_run, token_replay
+from tracemill.session import ship_package
 from tracemill.sources.nets import PetriNet
 
 FIT_TOLERANCE = 0.999999
@@ -31,6 +32,7 @@ def _variant_rows(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _spread(v: DataFrame) -> DataFrame:
     """Spread variants evenly over tasks before the Python step."""
+    ship_package(v.sparkSession)
     n = int(v.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return v.repartition(n, F.xxhash64("variant"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tracemill.functions.log import ACTIVITY, one_row_join, variants
 from tracemill.operators.discovery import dfg_edges
 from tracemill.operators.stats import start_end_activities
+from tracemill.session import ship_package
 
 
 def _variant_positions(log: DataFrame) -> DataFrame:
@@ -151,6 +152,7 @@ def declare(log: DataFrame, min_support_ratio: float | None = None, min_confiden
     """
     v = variants(log)
     n_cases = v.agg(F.sum("n_cases").alias("N"))
+    ship_package(log.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tracemill.functions.cuts import NodeStats, decide, tree_from_dfg
 from tracemill.functions.log import variants as log_variants
 from tracemill.functions.tree import MAX_TREE_NODES, TreeNode, build_tree, net_rows, tree_to_bpmn, tree_to_net, tree_to_powl
-from tracemill.session import checkpoint_dir
+from tracemill.session import checkpoint_dir, ship_package
 
 MODEL = "model_id"
 NODE = "node_id"
@@ -189,6 +189,7 @@ def discover_tree(weighted: DataFrame, noise: float = 0.0, max_rounds: int | Non
         raise ValueError("noise threshold must lie in [0, 1]")
     spark = weighted.sparkSession
     checkpoint_dir(spark)
+    ship_package(spark)
     open_nodes = weighted.select(MODEL, F.lit("0").alias(NODE), "variant", "n_cases").checkpoint()
     decided: list[DataFrame] = []
     held: list[DataFrame] = []
@@ -323,4 +324,5 @@ def discover_trees_from_dfg(graph: DataFrame) -> DataFrame:
     ``kind`` is edge (a -> b), start or end (activity a); each model's graph is
     mined in one group, its size bounded by the activity alphabet.
     """
+    ship_package(graph.sparkSession)
     return graph.groupBy(MODEL).applyInPandas(_dfg_miner(MAX_TREE_NODES), TREE_SCHEMA)

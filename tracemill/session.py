@@ -64,3 +64,35 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tracemill`` importable by the Python workers of the session's executors.
+
+    Jobs that run Python on executors (``applyInPandas``, ``mapInPandas``,
+    stateful stream functions) refer to functions of this package. The
+    package's source files are zipped once per application and added with
+    ``addPyFile``, which Spark distributes to every executor.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    import tracemill
+
+    package_dir = os.path.dirname(os.path.abspath(tracemill.__file__))
+    root = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="tracemill-py-"), "tracemill.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    z.write(path, os.path.relpath(path, root))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tracemill.session import ship_package
 from tracemill.sources.claims import CLAIM_EVENTS_SCHEMA
 from tracemill.streaming.tables import UpsertTable
 
@@ -99,6 +100,7 @@ def _case_pair_changes(key, batches: Iterator[pd.DataFrame], state: GroupState)
 def directly_follows_changes(events: DataFrame) -> DataFrame:
     """Per micro-batch, the change of every case's directly-follows pairs caused by its new events."""
     valid = events.where(F.col("case_id").isNotNull() & F.col("activity").isNotNull() & F.col("ts").isNotNull())
+    ship_package(events.sparkSession)
     rows = valid.select("case_id", F.unix_micros("ts").alias("ts_us"), F.col("event_id").alias("seq"), "activity")
     return rows.groupBy("case_id").applyInPandasWithState(
         _case_pair_changes, PAIR_DELTA_SCHEMA, CASE_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
