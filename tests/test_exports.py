@@ -1,6 +1,7 @@
 """Written files read back to the same log: CSV, XES and OCEL 2.0 JSON; merging batches is idempotent."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -81,3 +82,30 @@ def test_ocel_xml_round_trip(spark, data_root):
     _same_rows(back.relations, o.relations.select("event_id", "object_id", "qualifier").distinct())
     linked = o.objects.join(o.relations.select("object_id").distinct(), "object_id", "left_semi")
     _same_rows(back.objects, linked.select("object_id", "object_type"))
+
+
+def test_reads_a_hand_written_ocel_json_document(spark):
+    import json
+
+    # made-up order log in the OCEL 2.0 JSON layout: one order, two items, one shipment
+    doc = {
+        "objectTypes": [{"name": "order", "attributes": []}, {"name": "item", "attributes": []}, {"name": "shipment", "attributes": []}],
+        "eventTypes": [{"name": "create", "attributes": []}, {"name": "pack", "attributes": []}],
+        "objects": [{"id": "ord-1", "type": "order"}, {"id": "it-1", "type": "item"}, {"id": "it-2", "type": "item"},
+                    {"id": "sh-1", "type": "shipment"}],
+        "events": [
+            {"id": "ev-1", "type": "create", "time": "2024-05-01T10:00:00Z",
+             "relationships": [{"objectId": "ord-1", "qualifier": "order"}, {"objectId": "it-1", "qualifier": "item"},
+                               {"objectId": "it-2", "qualifier": "item"}]},
+            {"id": "ev-2", "type": "pack", "time": "2024-05-02T09:30:00+02:00",
+             "attributes": [{"name": "weight", "value": "3.5"}],
+             "relationships": [{"objectId": "it-1", "qualifier": "item"}, {"objectId": "sh-1", "qualifier": "shipment"}]},
+        ],
+    }
+    folder = scratch_dir(spark, "ocel-json-in")
+    spark.createDataFrame([(json.dumps(doc, indent=2),)], "value string").coalesce(1).write.text(folder)
+    o = ocel_from_documents(read_ocel_json(spark, folder))
+    assert o.events.count() == 2 and o.objects.count() == 4 and o.relations.count() == 5
+    times = {r.event_id: r.ts for r in o.events.collect()}
+    # the offset is converted to UTC
+    assert times["ev-2"] == datetime(2024, 5, 2, 7, 30)
