@@ -109,3 +109,41 @@ def test_reads_a_hand_written_ocel_json_document(spark):
     times = {r.event_id: r.ts for r in o.events.collect()}
     # the offset is converted to UTC
     assert times["ev-2"] == datetime(2024, 5, 2, 7, 30)
+
+
+def test_reads_a_hand_written_xes_file(spark):
+    # made-up two-trace log in XES; the second trace's times carry a +02:00 offset
+    xes = """<?xml version="1.0" encoding="UTF-8"?>
+<log xes.version="1.0" xmlns="http://www.xes-standard.org/">
+  <trace>
+    <string key="concept:name" value="T-1"/>
+    <event>
+      <string key="concept:name" value="open"/>
+      <date key="time:timestamp" value="2024-02-01T08:00:00.000Z"/>
+      <string key="org:resource" value="ann"/>
+      <int key="attempt" value="1"/>
+    </event>
+    <event>
+      <string key="concept:name" value="close "/>
+      <date key="time:timestamp" value="2024-02-01T09:15:30.250Z"/>
+    </event>
+  </trace>
+  <trace>
+    <string key="concept:name" value="T-2"/>
+    <event>
+      <string key="concept:name" value="open"/>
+      <date key="time:timestamp" value="2024-02-03T10:00:00.000+02:00"/>
+      <float key="amount" value="12.5"/>
+    </event>
+  </trace>
+</log>
+"""
+    folder = scratch_dir(spark, "xes-in")
+    spark.createDataFrame([(xes,)], "value string").coalesce(1).write.text(folder)
+    rows = sorted(read_xes(spark, folder).collect(), key=lambda r: (r.case_id, r.position))
+    assert [(r.case_id, r.position, r.activity, r.resource) for r in rows] == [
+        ("T-1", 0, "open", "ann"), ("T-1", 1, "close ", None), ("T-2", 0, "open", None)
+    ]
+    assert rows[1].ts == datetime(2024, 2, 1, 9, 15, 30, 250000)
+    assert rows[2].ts == datetime(2024, 2, 3, 8, 0)
+    assert rows[0].attributes == {"attempt": "1"} and rows[2].attributes == {"amount": "12.5"}
