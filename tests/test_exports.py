@@ -1,8 +1,9 @@
-"""Written files read back to the same log: CSV, XES and OCEL 2.0 JSON; merging batches is idempotent."""
+"""Reading and writing logs: CSV, XES and OCEL 2.0 JSON and XML round trips, hand-written inputs, idempotent batch merges."""
 
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tracemill.plans.claims import claims
@@ -147,3 +148,21 @@ def test_reads_a_hand_written_xes_file(spark):
     assert rows[1].ts == datetime(2024, 2, 1, 9, 15, 30, 250000)
     assert rows[2].ts == datetime(2024, 2, 3, 8, 0)
     assert rows[0].attributes == {"attempt": "1"} and rows[2].attributes == {"amount": "12.5"}
+
+
+def test_load_a_csv_log_with_custom_role_columns(spark):
+    from tracemill.sources.claims import load_event_log
+
+    # made-up CSV export with its own column names; one row lacks an activity
+    text = "ticket,step,when,who,n\nA-1,open,2024-03-01 10:00:00,ann,1\nA-1,close,2024-03-01 11:00:00,bob,2\nA-2,,2024-03-02 09:00:00,ann,3\n"
+    folder = scratch_dir(spark, "csv-in")
+    spark.createDataFrame([(text.rstrip("\n"),)], "value string").coalesce(1).write.text(folder)
+    log = load_event_log(spark, folder, "csv", case_id_key="ticket", activity_key="step", timestamp_key="when",
+                         seq_key="n", resource_key="who")
+    rows = sorted(log.select("case_id", "activity", "ts", "seq", "resource").collect())
+    assert [tuple(r) for r in rows] == [
+        ("A-1", "close", datetime(2024, 3, 1, 11), 2, "bob"),
+        ("A-1", "open", datetime(2024, 3, 1, 10), 1, "ann"),
+    ]
+    with pytest.raises(ValueError):
+        load_event_log(spark, folder, "json")
