@@ -166,3 +166,33 @@ def test_load_a_csv_log_with_custom_role_columns(spark):
     ]
     with pytest.raises(ValueError):
         load_event_log(spark, folder, "json")
+
+
+@pytest.mark.parametrize("fmt", ["json", "xml"])
+def test_ocel_entry_points_round_trip(spark, data_root, fmt):
+    from tracemill.sources.export import export_ocel, load_ocel
+
+    o = orders(spark, os.path.join(data_root, "odd"))
+    path = scratch_dir(spark, f"ocel-{fmt}")
+    export_ocel(o, path, fmt)
+    back = load_ocel(spark, path, fmt)
+    assert back.events.count() == o.events.count()
+    assert back.relations.count() == o.relations.count()
+    with pytest.raises(ValueError):
+        export_ocel(o, scratch_dir(spark, "bad"), "sqlite")
+
+
+@pytest.mark.parametrize("fmt", ["csv", "parquet", "xes"])
+def test_log_entry_point_writes_every_event(spark, data_root, fmt):
+    from tracemill.sources.export import export_log
+
+    log = claims(spark, os.path.join(data_root, "odd"))
+    path = scratch_dir(spark, f"log-{fmt}")
+    export_log(log, path, fmt)
+    if fmt == "csv":
+        n = read_log_csv(spark, path).count()
+    elif fmt == "parquet":
+        n = spark.read.parquet(path).count()
+    else:
+        n = read_xes(spark, path).count()
+    assert n == log.count()
