@@ -204,3 +204,20 @@ def test_roles_match_brute_force(spark):
                 per[w] = per.get(w, 0) + c
         want[tuple(sorted(members))] = per
     assert got == want
+
+
+def test_organizational_report_sections(spark, data_root):
+    from tracemill.plans import analyses as plan
+
+    rows = plan.organizational_analysis(spark, os.path.join(data_root, "sf0.001")).collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r.section, []).append(r)
+    assert set(by) <= {"handoff", "source", "sink", "role", "dominant"} and "handoff" in by and "role" in by
+    assert sorted(r.rank for r in by["handoff"]) == list(range(1, len(by["handoff"]) + 1)) and len(by["handoff"]) <= 10
+    counts = [r.n for r in sorted(by["handoff"], key=lambda r: r.rank)]
+    assert counts == sorted(counts, reverse=True)
+    assert len(by["role"]) <= 5 and all(r.activities for r in by["role"])
+    assert all(r.share > 0.5 for r in by.get("dominant", []))
+    # a resource is never both a pure source and a pure sink
+    assert not {r.resource for r in by.get("source", [])} & {r.resource for r in by.get("sink", [])}
