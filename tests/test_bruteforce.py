@@ -221,3 +221,12 @@ def test_organizational_report_sections(spark, data_root):
     assert all(r.share > 0.5 for r in by.get("dominant", []))
     # a resource is never both a pure source and a pure sink
     assert not {r.resource for r in by.get("source", [])} & {r.resource for r in by.get("sink", [])}
+
+
+def test_declare_pruning_by_support_and_confidence(spark):
+    log = _log(spark, TRACES)
+    n = len(TRACES)
+    brute = _declare_brute(_ordered_traces(spark, log))
+    want = {k: v for k, v in brute.items() if v[0] / n >= 0.5 and v[1] / v[0] >= 0.9}
+    got = {(r.template, r.a, r.b): (r.support, r.confidence) for r in constraints.declare(log, 0.5, 0.9).collect()}
+    assert got == want
