@@ -1,11 +1,10 @@
 """Connected components of a large undirected graph, as an iterative Spark job.
 
-Minimum-label propagation with pointer jumping: each round every vertex takes
-the smallest label among itself and its neighbours, then jumps to the label of
-its label. Every step is a join or a ``min`` aggregation, both of which are
-partial and so stay balanced when a hub vertex has millions of edges. Each
-round's labels are checkpointed to the session's shared checkpoint folder to
-cut lineage; the loop stops when no label changes.
+Alternating star contraction: one step links every larger neighbour of a vertex to the vertex's smallest
+neighbour, the next links the smaller neighbours and the vertex itself to it. Chains halve with each round,
+so the rounds needed grow with the logarithm of a chain's length, and the loop ends when every component is
+a star around its smallest vertex. The smallest neighbours come from a partial aggregation and are stored
+before they are joined, so that Spark can split the edges of a hub over many tasks.
 """
 
 from __future__ import annotations
@@ -13,47 +12,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracemill.session import checkpoint_dir
+from tracemill.session import Scratch
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _hang(pairs: DataFrame, smallest: DataFrame) -> DataFrame:
+    """Link the ``far`` vertex of every pair to the smallest neighbour of its ``near`` vertex."""
+    linked = pairs.join(smallest, "near")
+    return linked.select(F.col("far").alias("hi"), F.col("least").alias("lo")).where("hi != lo")
+
+
+def _large_star(pairs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Link all larger neighbours of a vertex to the smallest of the vertex and its neighbours."""
+    down = pairs.select(F.col("hi").alias("near"), F.col("lo").alias("far"))
+    both = down.unionByName(pairs.select(F.col("lo").alias("near"), F.col("hi").alias("far")))
+    least = both.groupBy("near").agg(F.min("far").alias("least")).withColumn("least", F.least("near", "least"))
+    return scratch.store(_hang(both.where("far > near"), scratch.store(least)).distinct())
+
+
+def _small_star(pairs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Link a vertex and all its smaller neighbours to the smallest of them."""
+    down = pairs.select(F.col("hi").alias("near"), F.col("lo").alias("far"))
+    least = scratch.store(down.groupBy("near").agg(F.min("far").alias("least")))
+    own = least.select(F.col("near").alias("hi"), F.col("least").alias("lo"))
+    return scratch.store(_hang(down, least).unionByName(own).distinct())
+
+
+def star_edges(edges: DataFrame) -> DataFrame:
+    """Reduce edges ``(src, dst)`` to ``(hi, lo)``: each vertex that has an edge, except the smallest of its
+    component, with that smallest vertex."""
+    scratch = Scratch(edges.sparkSession, "components")
+    pairs = edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+    pairs = scratch.store(pairs.where("hi != lo").distinct())
+    before, now = None, ()
+    while now != before:
+        pairs = _small_star(_large_star(pairs, scratch), scratch)
+        before, now = now, tuple(pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first())
+        scratch.keep_last(1)
+    return pairs
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
-    ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst`` (either
-    direction is enough). Returns ``(id, component)``.
+    ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst`` (either direction is enough).
+    Returns ``(id, component)``.
     """
-    spark = vertices.sparkSession
-    checkpoint_dir(spark)
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    # edges and labels are stored hash-partitioned the same way on the join key,
-    # so the per-round join of the (large) edge table needs no shuffle of it
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    und = (
-        e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct()
-        .repartition(n, "src")
-        .checkpoint()
-    )
-    labels = vertices.select("id").distinct().withColumn("label", F.col("id")).repartition(n, "id").checkpoint()
-    for _ in range(max_rounds):
-        spread = und.join(labels, und.src == labels.id).select(F.col("dst").alias("id"), "label", F.lit(None).alias("old"))
-        # each vertex keeps its previous label next to the new minimum, so a
-        # change is a column, not a join of the old and new label tables
-        best = (
-            labels.select("id", "label", F.col("label").alias("old"))
-            .unionByName(spread)
-            .groupBy("id")
-            .agg(F.min("label").alias("label"), F.min("old").alias("old"))
-        )
-        hop = best.select(F.col("id").alias("via"), F.col("label").alias("label2"))
-        jumped = (
-            best.join(hop, best.label == hop.via, "left")
-            .select("id", F.least("label", F.coalesce("label2", "label")).alias("label"), "old")
-            .repartition(n, "id")
-            .checkpoint()
-        )
-        changed = jumped.where(F.col("old").isNull() | (F.col("label") != F.col("old"))).limit(1).count()
-        labels = jumped.select("id", "label")
-        if changed == 0:
-            return labels.select("id", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    stars = star_edges(edges).select(F.col("hi").alias("id"), F.col("lo").alias("component"))
+    labelled = vertices.select("id").distinct().join(stars, "id", "left")
+    return labelled.select("id", F.coalesce("component", "id").alias("component"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -23,6 +23,7 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8) -> SparkSession
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
@@ -66,6 +67,36 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+class Scratch:
+    """Tables that a job writes for itself, in a new folder under the session's shared checkpoint folder.
+
+    A written table ends its lineage, survives the loss of executors and, unlike a checkpoint, starts with
+    fresh size estimates, which a loop needs: Spark multiplies the estimates of joined inputs.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self._spark = spark
+        self._base = scratch_dir(spark, name)
+        self._made: dict[int, str] = {}
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write a table and read it back."""
+        path = f"{self._base}/{len(self._made)}"
+        df.write.parquet(path)
+        table = self._spark.read.schema(df.schema).parquet(path)
+        self._made[len(self._made)] = path
+        return table
+
+    def keep_last(self, n: int) -> None:
+        """Delete the tables of this job but the last ``n``."""
+        jvm = self._spark._jvm
+        for number, path in list(self._made.items())[: -n or None]:
+            if path:
+                folder = jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+                self._made[number] = ""
+
+
 _SHIPPED: set[str] = set()
 
 
