@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.llm import byte_bpe, decontaminate, language, shards, simhash
+from tracemill.llm import byte_bpe, decontaminate, language, repeats, shards, simhash
 
 SHARDS = 40
 
@@ -27,6 +27,18 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_bpe.round_trip(docs, ranks_path()).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without byte strings of 400 that occur elsewhere too."""
+    cut = repeats.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["size"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def held_out() -> Column:
     """A fifth of the documents, by a checksum of their id, that language profiles never see."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
