@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracemill.llm.blocks import PrefixHash, mix, text_blocks, window_minimum
-from tracemill.llm.frames import in_filter, key_filter, map_columns, stored
+from tracemill.llm.frames import in_filter, key_filter, map_columns, stored, text_key
 
 WINDOW_WORDS = 10
 
@@ -126,3 +126,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, words: int = WINDOW_WO
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
         F.coalesce("spans", F.array().cast("array<struct<start:int,words:int>>")).alias("spans"),
     )
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, words: int = WINDOW_WORDS, text: str = "text") -> DataFrame:
+    """Keep the documents that share no window with the benchmark."""
+    texts = docs.select(text_key(text).alias("key"), F.col(text).alias("text"))
+    leaks = find_contamination(texts, items, words).where("n_hit > 0").select(F.col("key").alias("__leak")).distinct()
+    return docs.join(leaks, text_key(text) == F.col("__leak"), "left_anti")

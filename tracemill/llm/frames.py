@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,17 +43,28 @@ def map_columns(
     return source.mapInArrow(run, schema)
 
 
+def packed(docs: DataFrame, *columns: str) -> DataFrame:
+    """The given columns, and all others in one struct ``rest``, so that no operator meets their names."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in columns]
+    return docs.select(*columns, F.struct(*(rest or [F.lit(None).alias("none")])).alias("rest"))
+
+
+def unpacked(rows: DataFrame, like: DataFrame, *columns: str) -> DataFrame:
+    """The columns of ``like`` in their order, from rows made by ``packed``."""
+    return rows.select(*[F.col(f"`{c}`") if c in columns else F.col(f"rest.`{c}`") for c in like.columns])
+
+
+def text_key(text: str) -> Column:
+    """A digest that stands for a text in joins; null counts as empty."""
+    return F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write a DataFrame to the shared checkpoint folder and read it from there: lineage ends here."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
 
 
-def fresh(name: str) -> str:
-    """A column name that no input has."""
-    return f"__{name}_{uuid.uuid4().hex[:8]}"
-
-
 def key_filter(keys: DataFrame) -> np.ndarray:
     """A bit map of fixed size that holds every key of a long column; it lets few others pass.
 

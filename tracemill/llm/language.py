@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracemill.llm.blocks import text_blocks
-from tracemill.llm.frames import map_columns
+from tracemill.llm.frames import map_columns, packed, unpacked
 from tracemill.session import ship_package
 
 #: The prediction for a text without letters.
@@ -25,19 +25,22 @@ UNDETERMINED = "und"
 
 PROFILE_LENGTH = 400
 
+#: Score below which a text is in none of the languages: it shares hardly any n-gram with the profile.
+LEAST_SCORE = 0.2
+
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """Per code point the 16-bit letter number that n-grams use; zero for what is no letter."""
     points = np.arange(0x110000)
     letter = np.fromiter((chr(c).isalpha() for c in points), bool, len(points))
-    return np.where(letter, np.maximum(points & 0xFFFF, 1), 0).astype(np.uint64)
+    return np.where(letter, np.maximum(points & 0xFFFF, 2), 0).astype(np.uint64)
 
 
 def ngrams(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All 1- to 3-grams of letters and word edges in a block, as 48-bit numbers, and the text of each.
 
-    Letters count as lower case. A word edge is a zero; an n-gram holds one at its ends only. Letters
+    Letters count as lower case. A word edge is a one; an n-gram holds one at its ends only. Letters
     outside the basic plane share the numbers of others.
     """
     buffer = data.tobytes()
@@ -50,11 +53,11 @@ def ngrams(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     letter, text = np.append(np.uint64(0), letter[kept]), np.append(0, text[kept])
     left, middle, right = letter[:-2], letter[1:-1], letter[2:]
     inner = middle > 0
-    left, middle, right, of = left[inner], middle[inner], right[inner], text[1:-1][inner]
+    left, middle, right, of = np.maximum(left[inner], 1), middle[inner], np.maximum(right[inner], 1), text[1:-1][inner]
     step = np.uint64(16)
     grams = [middle, left << step | middle, (left << step | middle) << step | right]
-    ends = right == 0  # the 2-gram that a word ends with
-    return np.concatenate([*grams, middle[ends] << step]), np.concatenate([of, of, of, of[ends]])
+    ends = right == 1  # the 2-gram that a word ends with
+    return np.concatenate([*grams, middle[ends] << step | np.uint64(1)]), np.concatenate([of, of, of, of[ends]])
 
 
 def _counted(grams: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -146,3 +149,9 @@ def identify(docs: DataFrame, profiles: DataFrame, length: int = PROFILE_LENGTH,
             yield part, [pa.array([*names, UNDETERMINED], pa.string()).take(pa.array(best)), pa.array(score)]
 
     return map_columns(docs, [text], {"lang_pred": T.StringType(), "score": T.DoubleType()}, predict)
+
+
+def drop_unrecognised(docs: DataFrame, least: float = LEAST_SCORE, text: str = "text", lang: str = "lang") -> DataFrame:
+    """Keep the documents in which one of the languages that the table names is recognised."""
+    found = identify(packed(docs, text), learn_profiles(docs, text=text, lang=lang), text=text)
+    return unpacked(found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)), docs, text)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.llm import byte_bpe, decontaminate, language, repeats, shards, simhash
+from tracemill.llm import byte_bpe, chunks, decontaminate, language, pseudo_likelihood, repeats, shards, simhash, token_counts, topk
 
 SHARDS = 40
 
@@ -39,6 +39,31 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding with all others."""
+    return topk.top_products(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), "vec_id % 100 = 0")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pseudo-likelihood of every document under a masked model trained on all of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.train_network(docs)).drop("text")
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document under a unigram vocabulary of 32,000 pieces."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    vocabulary = token_counts.zipf_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return token_counts.count_tokens(docs, vocabulary).drop("text")
+
+
+def repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parts of every document that occur earlier, found as content-defined chunks."""
+    rows = chunks.repeated_chunks(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, part: n + part["size"])
+    return rows.select("doc_id", "n_bytes", "n_chunks", size.alias("n_removed"), "removed")
+
+
 def held_out() -> Column:
     """A fifth of the documents, by a checksum of their id, that language profiles never see."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0

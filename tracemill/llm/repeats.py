@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracemill.llm.blocks import BLOCK_BYTES, PrefixHash, flat_bytes, mix, spread, text_blocks, window_minimum
-from tracemill.llm.frames import in_filter, key_filter, map_columns
+from tracemill.llm.frames import in_filter, key_filter, map_columns, packed, text_key, unpacked
 from tracemill.session import Scratch, ship_package
 
 LENGTH = 400
@@ -147,7 +147,7 @@ def _in_filter(texts: DataFrame, keys: DataFrame, inside: bool = True) -> DataFr
     return texts.withColumn("__slot", F.xxhash64("text_key")).mapInArrow(narrow, texts.schema)
 
 
-def repeated_ranges(texts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+def repeated_ranges(texts: DataFrame, length: int, scratch: Scratch, keep_first: bool = False) -> DataFrame:
     """Per text ``(text_key, repeats)``: lists of ``(start, starts)``, runs of starts of repeated strings."""
     ship_package(texts.sparkSession)
     ranges = scratch.store(_anchored_ranges(texts, length))
@@ -165,13 +165,16 @@ def repeated_ranges(texts: DataFrame, length: int, scratch: Scratch) -> DataFram
             F.sum("copies").alias("copies"), F.min(F.struct("text_key", "start", "starts", "anchor")).alias("place")
         )
         classes = scratch.store(classes)
-        repeated = ranges.where("copies = 1").join(classes.where("copies > 1").select("core", "whole"), ["core", "whole"])
+        several = classes.where("copies > 1").select("core", "whole", F.col("place.text_key").alias("first_key"), F.col("place.start").alias("first_start"))
+        repeated = ranges.join(several, ["core", "whole"])
+        # ranges that stand for several have been found by what they stand for
+        repeated = repeated.where("text_key != first_key or start != first_start" if keep_first else "copies = 1")
         repeated = scratch.store(repeated.select("text_key", "start", "starts").distinct())
         found = repeated if found is None else found.unionByName(repeated)
         if width is None:
             break
         cores = classes.groupBy("core").agg(F.count("*").alias("n"), F.min("copies").alias("least")).where("n > 1 and least = 1")
-        open_ranges = classes.join(cores.select("core"), "core", "left_semi").select("place.*", "core", "copies")
+        open_ranges = classes.join(scratch.store(cores.select("core")), "core", "left_semi").select("place.*", "core", "copies")
         listed = open_ranges.groupBy("text_key").agg(F.collect_list(F.struct("start", "starts", "anchor", "core", "copies")).alias("ranges"))
         listed = scratch.store(listed)
         once = _in_filter(texts, listed).groupBy("text_key").agg(F.first("text").alias("text"))
@@ -179,16 +182,17 @@ def repeated_ranges(texts: DataFrame, length: int, scratch: Scratch) -> DataFram
     return scratch.store(found.groupBy("text_key").agg(F.collect_list(F.struct("start", "starts")).alias("repeats")))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", keep_first: bool = False) -> DataFrame:
     """Add ``kept``, the bytes of each text without its repeated strings, with ``n_bytes`` and ``removed``.
 
     ``removed`` lists the maximal runs taken out as ``(start, size)`` in bytes. All strings are judged on
-    the input, so every occurrence goes, the first included. Null and empty texts keep nothing; texts
+    the input, so every occurrence goes, the first included. With ``keep_first`` each string stays in one
+    text, the one of the smallest digest, and equal texts count as one. Null and empty texts keep nothing; texts
     shorter than ``length`` stay whole. A run may begin or end inside a character.
     """
     scratch = Scratch(docs.sparkSession, "repeats")
-    keyed = docs.drop("text_key").withColumn("text_key", F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))))
-    repeats = repeated_ranges(keyed.select("text_key", F.coalesce(F.col(text), F.lit("")).alias("text")), length, scratch)
+    keyed = docs.drop("text_key").withColumn("text_key", text_key(text))
+    repeats = repeated_ranges(keyed.select("text_key", F.coalesce(F.col(text), F.lit("")).alias("text")), length, scratch, keep_first)
     kind = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("size", T.LongType())]))
     outputs = {"n_bytes": T.LongType(), "kept": T.BinaryType(), "removed": kind}
 
@@ -220,3 +224,19 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text") ->
     touched = _in_filter(keyed, repeats).join(repeats, "text_key", "left")
     rows = untouched.unionByName(touched)
     return map_columns(rows, [text, "repeats"], outputs, cut).drop("text_key", "repeats")
+
+
+def cut_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text") -> DataFrame:
+    """Leave each repeated string in one document and cut it from the texts of all others.
+
+    Characters that a cut splits go too. Texts without repeats stay as they are; a document of which
+    nothing is left keeps an empty text.
+    """
+    rows = remove_repeats(packed(docs, text), length, text, keep_first=True)
+
+    def decode(column: pa.Array) -> Iterator[tuple[slice, list[pa.Array]]]:
+        yield slice(0, len(column)), [pa.array([b.decode("utf-8", "ignore") for b in column.to_pylist()], pa.string())]
+
+    cut = map_columns(rows, ["kept"], {"kept": T.StringType()}, decode)
+    changed = F.when(F.size("removed") > 0, F.col("kept")).otherwise(F.col(text))
+    return unpacked(cut.withColumn(text, changed), docs, text)

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from tracemill.functions.graph import star_edges
 from tracemill.llm.blocks import spread, text_blocks
-from tracemill.llm.frames import map_columns, stored
+from tracemill.llm.frames import map_columns, stored, text_key
 from tracemill.session import ship_package
 
 #: Most members of a block key that one comparison group takes from a side; larger keys are cut into tiles.
@@ -186,6 +186,13 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
     return placed.repartition("group").sortWithinPartitions("group").mapInArrow(compare, schema)
 
 
+def fingerprint_roots(prints: DataFrame, radius: int) -> DataFrame:
+    """Per distinct ``fingerprint`` the ``root`` of all those that links connect with it."""
+    distinct = stored(prints.select("fingerprint").distinct())
+    stars = star_edges(fingerprint_links(distinct, radius)).select(F.col("hi").alias("fingerprint"), F.col("lo").alias("root"))
+    return stored(distinct.join(stars, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+
+
 def simhash_groups(docs: DataFrame, shingle: int = 4, radius: int = 4, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Per document its id, its fingerprint (a long) and ``component_id``.
 
@@ -194,9 +201,25 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, radius: int = 4, text: str
     where all of a group lack one, it is null.
     """
     prints = stored(add_fingerprint(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), shingle).drop("text"))
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
-    stars = star_edges(fingerprint_links(distinct, radius)).select(F.col("hi").alias("fingerprint"), F.col("lo").alias("root"))
-    rooted = distinct.join(stars, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    classes = stored(rooted.select("fingerprint", "root").join(least, "root").select("fingerprint", "component_id"))
+    least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    rooted = stored(fingerprint_roots(prints, radius).join(least, "fingerprint"))
+    named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    classes = stored(rooted.join(named, "root").select("fingerprint", "component_id"))
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def keep_first(docs: DataFrame, shingle: int = 4, radius: int = 4, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """Keep one document of each group of near-duplicates: that of the smallest id; documents without one come last.
+
+    Where that id stands for several texts, the smallest digest decides; of equal rows one stays.
+    """
+    rows = docs.select(F.col(doc_id).alias("id"), text_key(text).alias("key"), F.col(text).alias("text"))
+    prints = stored(add_fingerprint(rows, shingle).drop("text"))
+    classes = fingerprint_roots(prints, radius)
+    distinct = prints.groupBy("fingerprint", "id", "key").agg(F.count("*").alias("copies"))
+    least = distinct.groupBy("fingerprint").agg(F.min(F.struct(F.col("id").isNull(), "id", "key", "copies")).alias("first"))
+    firsts = stored(least).join(classes, "fingerprint").groupBy("root").agg(F.min("first").alias("first"))
+    firsts = stored(firsts.select(F.col("first.id").alias("__id"), F.col("first.key").alias("__key"), F.col("first.copies").alias("__copies")))
+    kept = docs.join(firsts, (text_key(text) == F.col("__key")) & F.col(doc_id).eqNullSafe(F.col("__id")))
+    once = kept.where("__copies = 1").select(docs.columns)
+    return once.unionByName(kept.where("__copies > 1").dropDuplicates(["__id", "__key"]).select(docs.columns))
