@@ -43,7 +43,7 @@ def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with a check that they decode to its text."""
     encoded = byte_bpe.encode_texts(docs, ranks_path())
     decoded = byte_bpe.decode_tokens(encoded, ranks_path())
-    return decoded.select("doc_id", "lang", "source", "token_ids", (F.decode("decoded", F.lit("UTF-8")) == F.coalesce("text", F.lit(""))).alias("restored"))
+    return decoded.select("doc_id", "lang", "source", "token_ids", (F.decode("decoded", "UTF-8") == F.coalesce("text", F.lit(""))).alias("restored"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

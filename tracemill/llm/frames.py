@@ -68,17 +68,19 @@ def stored(df: DataFrame) -> DataFrame:
 def key_filter(keys: DataFrame) -> np.ndarray:
     """A bit map of fixed size that holds every key of a long column; it lets few others pass.
 
-    It thins out a large side before a join. However many keys there are, the driver gets each slot once
-    at most; when most slots are taken, more rows pass and the join does the work.
+    It thins out a large side before a join. Executors gather the bits in words of 64, so the driver gets
+    half a million rows at most, however many keys there are; when most bits are set, more rows pass and the
+    join does the work.
     """
-    slots = keys.select(F.expr(f"pmod({keys.columns[0]}, {FILTER_SLOTS})").cast("int").alias("slot")).distinct()
-    taken = np.zeros(FILTER_SLOTS, bool)
-    table = slots.toArrow()
-    taken[table["slot"].to_numpy()] = True
-    return np.packbits(taken)
+    slot = F.expr(f"pmod({keys.columns[0]}, {FILTER_SLOTS})")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(slot, F.lit(64)).cast("int"))
+    words = keys.groupBy(F.floor(slot / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    taken = np.zeros(FILTER_SLOTS // 64, np.int64)
+    taken[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return taken
 
 
 def in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which of the (64-bit) keys may be in the filter."""
-    slot = keys.astype(np.uint64) & np.uint64(FILTER_SLOTS - 1)
-    return (bits[(slot >> np.uint64(3)).astype(np.int64)] >> (7 - (slot & np.uint64(7))).astype(np.uint8)) & 1 > 0
+    slot = keys.view(np.int64) & (FILTER_SLOTS - 1)
+    return bits[slot >> 6] >> (slot & 63) & 1 > 0
