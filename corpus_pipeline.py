@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tracemill.llm import byte_bpe, decontaminate, language, repeats, simhash
 from tracemill.llm.queries import ranks_path
@@ -40,10 +39,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, with a check that they decode to its text."""
-    encoded = byte_bpe.encode_texts(docs, ranks_path())
-    decoded = byte_bpe.decode_tokens(encoded, ranks_path())
-    return decoded.select("doc_id", "lang", "source", "token_ids", (F.decode("decoded", "UTF-8") == F.coalesce("text", F.lit(""))).alias("restored"))
+    """Token ids of each document, and whether they decode to its text."""
+    encoded = byte_bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), ranks_path())
+    return encoded.select("doc_id", "lang", "source", "token_ids", "restored")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

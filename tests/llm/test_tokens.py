@@ -34,7 +34,7 @@ def test_ids_and_spans_match_the_rank_file(documents, reference):
     for r in rows:
         text = texts[r.doc_id] or ""
         assert r.token_ids == reference.encode_ordinary(text)
-        assert bytes(r.decoded) == text.encode()
+        assert r.restored and bytes(r.decoded) == text.encode()
         for i, a, b in zip(r.token_ids, r.token_starts, r.token_ends, strict=True):
             assert reference.decode_single_token_bytes(i) in text[a:b].encode()
 

@@ -27,7 +27,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from tracemill.llm.blocks import flat_bytes, spread, text_blocks
 from tracemill.llm.frames import map_columns
 
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 
 #: Lead bytes of the white-space characters outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -104,10 +104,11 @@ def _read(path: str) -> bytes:
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
-    """Add ``token_ids`` and the character span of every token, ``token_starts`` and ``token_ends``.
+    """Add ``token_ids``, the character span of every token, ``token_starts`` and ``token_ends``, and ``restored``.
 
-    A token may hold a part of a character only; its span then covers that whole character. Null and
-    empty texts have no tokens. Columns of ``docs`` with these names are replaced.
+    A token may hold a part of a character only; its span then covers that whole character. ``restored``
+    tells whether the ids decode to the text again. Null and empty texts have no tokens. Columns of
+    ``docs`` with these names are replaced.
     """
     ranks = _read(ranks_path)
 
@@ -115,14 +116,16 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFr
         tokenizer = _tokenizer(ranks)
         for rows, data, at in text_blocks(column, BLOCK_BYTES):
             ids, of = tokenizer.encode(data, at)
-            _, edges = tokenizer.decode(ids)
+            decoded, edges = tokenizer.decode(ids)
+            wrong = np.append(0, np.cumsum(decoded != data))[at] if len(decoded) == len(data) else np.arange(len(at))
             characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
             before = np.repeat(characters[at[:-1]], np.diff(of))
             starts, ends = characters[edges[:-1] + 1] - 1 - before, characters[edges[1:]] - before
-            yield rows, [pa.ListArray.from_arrays(of.astype(np.int32), pa.array(x.astype(np.int32))) for x in (ids, starts, ends)]
+            lists = [pa.ListArray.from_arrays(of.astype(np.int32), pa.array(x.astype(np.int32))) for x in (ids, starts, ends)]
+            yield rows, [*lists, pa.array(np.diff(wrong) == 0)]
 
     kind = T.ArrayType(T.IntegerType())
-    return map_columns(docs, [text], {"token_ids": kind, "token_starts": kind, "token_ends": kind}, encode)
+    return map_columns(docs, [text], {"token_ids": kind, "token_starts": kind, "token_ends": kind, "restored": T.BooleanType()}, encode)
 
 
 def decode_tokens(rows: DataFrame, ranks_path: str, token_ids: str = "token_ids") -> DataFrame:
