@@ -29,6 +29,9 @@ from tracemill.llm.frames import map_columns
 
 BLOCK_BYTES = 1 << 22
 
+#: Words that the library encodes in one call; it makes an object of some kilobytes for each.
+WORDS_AT_ONCE = 4096
+
 #: Lead bytes of the white-space characters outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -78,15 +81,19 @@ class ByteBPE:
         starts = np.flatnonzero(cut)
         edges = np.append(starts, n).astype(np.int64)
         words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(edges), pa.py_buffer(data)).dictionary_encode()
-        encoded = [e.ids for e in self._model.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum()))
+        parts = [self._encode_words(words.dictionary.slice(i, WORDS_AT_ONCE)) for i in range(0, len(words.dictionary), WORDS_AT_ONCE)]
+        ids, lengths = (np.concatenate(p) for p in zip(*parts, strict=True))
         word = words.indices.to_numpy(zero_copy_only=False)
         first = np.cumsum(lengths) - lengths
         sizes = lengths[word]
         tokens_before = np.append(0, np.cumsum(sizes))
         return ids[spread(first[word], sizes)], tokens_before[np.searchsorted(starts, at)]
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [e.ids for e in self._model.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        return np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum())), lengths
+
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all ids behind one another, and the byte offset of each id."""
         return flat_bytes(self._bytes.take(pa.array(ids)))

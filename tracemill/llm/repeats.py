@@ -182,13 +182,14 @@ def repeated_ranges(texts: DataFrame, length: int, scratch: Scratch, keep_first:
     return scratch.store(found.groupBy("text_key").agg(F.collect_list(F.struct("start", "starts")).alias("repeats")))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", keep_first: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", keep_first: bool = False, characters: bool = False) -> DataFrame:
     """Add ``kept``, the bytes of each text without its repeated strings, with ``n_bytes`` and ``removed``.
 
     ``removed`` lists the maximal runs taken out as ``(start, size)`` in bytes. All strings are judged on
     the input, so every occurrence goes, the first included. With ``keep_first`` each string stays in one
     text, the one of the smallest digest, and equal texts count as one. Null and empty texts keep nothing; texts
-    shorter than ``length`` stay whole. A run may begin or end inside a character.
+    shorter than ``length`` stay whole. A run may begin or end inside a character, which goes as a whole
+    with ``characters``.
     """
     scratch = Scratch(docs.sparkSession, "repeats")
     keyed = docs.drop("text_key").withColumn("text_key", text_key(text))
@@ -204,6 +205,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", ke
             first = starts + np.repeat(at[:-1], counts)
             depth = np.bincount(first, minlength=len(data) + 1) - np.bincount(first + runs - 1 + length, minlength=len(data) + 1)
             gone = np.cumsum(depth)[:-1] > 0
+            if characters and len(data):
+                lead = np.flatnonzero((data & 0xC0) != 0x80)
+                gone = np.repeat(np.logical_or.reduceat(gone, lead), np.diff(np.append(lead, len(data))))
             kept = data[~gone]
             at_kept = np.append(0, np.cumsum(~gone))[at]
             edge = gone.copy()
@@ -220,10 +224,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", ke
                 pa.ListArray.from_arrays(pa.array(of.astype(np.int32)), spans),
             ]
 
-    untouched = _in_filter(keyed, repeats, inside=False).withColumn("repeats", F.array().cast("array<struct<start:int,starts:int>>"))
-    touched = _in_filter(keyed, repeats).join(repeats, "text_key", "left")
-    rows = untouched.unionByName(touched)
-    return map_columns(rows, [text, "repeats"], outputs, cut).drop("text_key", "repeats")
+    touched = map_columns(_in_filter(keyed, repeats).join(repeats, "text_key", "left"), [text, "repeats"], outputs, cut)
+    whole = F.coalesce(F.col(text), F.lit("")).cast("binary")
+    untouched = _in_filter(keyed, repeats, inside=False).withColumns({"n_bytes": F.octet_length(whole).cast("long"), "kept": whole, "removed": F.array().cast(kind)})
+    return touched.drop("text_key", "repeats").unionByName(untouched.drop("text_key"))
 
 
 def cut_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text") -> DataFrame:
@@ -232,11 +236,6 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text") -> Da
     Characters that a cut splits go too. Texts without repeats stay as they are; a document of which
     nothing is left keeps an empty text.
     """
-    rows = remove_repeats(packed(docs, text), length, text, keep_first=True)
-
-    def decode(column: pa.Array) -> Iterator[tuple[slice, list[pa.Array]]]:
-        yield slice(0, len(column)), [pa.array([b.decode("utf-8", "ignore") for b in column.to_pylist()], pa.string())]
-
-    cut = map_columns(rows, ["kept"], {"kept": T.StringType()}, decode)
-    changed = F.when(F.size("removed") > 0, F.col("kept")).otherwise(F.col(text))
+    cut = remove_repeats(packed(docs, text), length, text, keep_first=True, characters=True)
+    changed = F.when(F.size("removed") > 0, F.col("kept").cast("string")).otherwise(F.col(text))
     return unpacked(cut.withColumn(text, changed), docs, text)
