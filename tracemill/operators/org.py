@@ -120,8 +120,8 @@ def working_together_network(log: DataFrame, resource_key: str = RESOURCE) -> Da
 def subcontracting_network(log: DataFrame, n: int = 2, resource_key: str = RESOURCE) -> DataFrame:
     """A works, B != A works, A works again within a window of n steps; weight = count / cases.
 
-    For the window n the resource at i reappears at i + n and the resources in
-    between (all different from A) count one each.
+    A's next turn after position i is at i + 2 to i + n; each resource in
+    between counts once.
     """
     if n < 2:
         raise ValueError("n must be at least 2")
@@ -129,15 +129,9 @@ def subcontracting_network(log: DataFrame, n: int = 2, resource_key: str = RESOU
     n_cases = log.agg(F.countDistinct(CASE).alias("_total"))
     r = log.where(F.col(RESOURCE).isNotNull())
     ahead = following(r, [RESOURCE], n)
-    s = ahead.select(
-        F.col(RESOURCE).alias("r0"), *[F.col(f"{RESOURCE}_{k}").alias(f"r{k}") for k in range(1, n + 1)]
-    ).where(F.col(f"r{n}") == F.col("r0"))
-    between_ok = F.lit(True)
-    for k in range(1, n):
-        between_ok = between_ok & (F.col(f"r{k}") != F.col("r0"))
-    s = s.where(between_ok).select(
-        F.col("r0").alias("source"), F.explode(F.array_distinct(F.array(*[F.col(f"r{k}") for k in range(1, n)]))).alias("target")
-    )
+    s = ahead.select(F.col(RESOURCE).alias("source"), F.array(*[F.col(f"{RESOURCE}_{k}") for k in range(1, n + 1)]).alias("later"))
+    s = s.withColumn("back", F.array_position("later", F.col("source"))).where("back > 1")
+    s = s.select("source", F.explode(F.array_distinct(F.slice("later", F.lit(1), (F.col("back") - 1).cast("int")))).alias("target"))
     counts = s.groupBy("source", "target").agg(F.count(F.lit(1)).alias("n"))
     return _normalise(counts, "n", n_cases).select("source", "target", "n", "weight")
 
@@ -164,15 +158,12 @@ def resource_similarity(log: DataFrame, activity_key: str = ACTIVITY, resource_k
         RESOURCE,
         F.size("alphabet").cast("double").alias("m"),
         F.transform("alphabet", lambda a: F.coalesce(F.try_element_at("profile", a), F.lit(0.0))).alias("v"),
-    ).select(
-        RESOURCE,
-        "m",
-        "v",
-        F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x).alias("s"),
-        F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x * x).alias("ss"),
-    )
-    a = vec.select(F.col(RESOURCE).alias("source"), "m", F.col("v").alias("va"), F.col("s").alias("sa"), F.col("ss").alias("saa"))
-    b = vec.select(F.col(RESOURCE).alias("target"), F.col("v").alias("vb"), F.col("s").alias("sb"), F.col("ss").alias("sbb"))
+    ).withColumn("mean", F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x) / F.col("m"))
+    # distances from the mean: exactly zero for a constant vector, however large its counts
+    vec = vec.select(RESOURCE, "m", F.transform("v", lambda x: x - F.col("mean")).alias("v"))
+    vec = vec.withColumn("ss", F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x * x))
+    a = vec.select(F.col(RESOURCE).alias("source"), F.col("v").alias("va"), F.col("ss").alias("saa"))
+    b = vec.select(F.col(RESOURCE).alias("target"), F.col("v").alias("vb"), F.col("ss").alias("sbb"))
     # the vectors are broadcast to every task of the other side when their
     # measured size allows; otherwise the pairs come from a partitioned product
     size = vec.agg(F.count(F.lit(1)).alias("n"), F.max("m").alias("m")).first()
@@ -182,10 +173,7 @@ def resource_similarity(log: DataFrame, activity_key: str = ACTIVITY, resource_k
         a = a.repartition(int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source")
     pairs = a.crossJoin(b).where(F.col("source") < F.col("target"))
     sxy = F.aggregate(F.zip_with("va", "vb", lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
-    va = F.col("m") * F.col("saa") - F.col("sa") * F.col("sa")
-    vb = F.col("m") * F.col("sbb") - F.col("sb") * F.col("sb")
-    cov = F.col("m") * sxy - F.col("sa") * F.col("sb")
-    sim = F.when((va <= 0) | (vb <= 0), F.lit(None).cast("double")).otherwise(cov / F.sqrt(va * vb))
+    sim = F.when(F.col("saa") * F.col("sbb") > 0, sxy / F.sqrt(F.col("saa")) / F.sqrt(F.col("sbb")))
     return pairs.select("source", "target", sim.alias("similarity"))
 
 

@@ -124,8 +124,9 @@ def organizational_report(log: DataFrame, top_k: int = 10, n_roles: int = 5, min
     per_role = org.organizational_roles(log, top_k=n_roles).groupBy("role_rank", "activities").agg(
         F.count(F.lit(1)).alias("n_resources"), F.sum("n_events").alias("n_events")
     )
+    per_role = one_row(per_role, log.agg(F.count("resource").alias("n_all")))
     roles = shape(per_role, section="role", rank=F.col("role_rank"), activities=F.col("activities"),
-                  n=F.col("n_resources"), share=F.col("n_events"))
+                  n=F.col("n_resources"), share=F.col("n_events") / F.col("n_all"))
     dom = shape(org.dominant_handover_resources(log, min_share), section="dominant", source=F.col("source"),
                 target=F.col("target"), resource=F.col("resource"), n=F.col("n_resource"), share=F.col("share"))
     return handoffs.unionByName(sources).unionByName(sinks).unionByName(roles).unionByName(dom)

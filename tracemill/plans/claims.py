@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracemill.functions.log import FILTER_OUTPUT
 from tracemill.operators import discovery, filters, org, profiles, stats
-from tracemill.session import prepare
-from tracemill.sources.claims import load_claim_log
+from tracemill.session import prepare, scratch_dir
+from tracemill.sources.claims import INGEST_REPORT, load_claim_log
+from tracemill.sources.claims import ingest_claim_log as write_claim_log
 
 # The first quarter of 2025, both ends inclusive, used by the time filters.
 WINDOW_START = datetime(2025, 1, 1, 0, 0, 0, tzinfo=timezone.utc)
@@ -56,8 +57,16 @@ def _out(df: DataFrame) -> DataFrame:
 
 
 def ingest_claim_log(spark, data_dir):
-    """The validated claim log: every event with a case, activity and time, seq = event id, NaN amounts as null."""
-    return claims(spark, data_dir)
+    """Write the validated claim log and return it as stored.
+
+    Every event with a case, activity and time, seq = event id, NaN amounts as null. The table lies in the
+    session's shared checkpoint folder, with the counts of rows read, kept and dropped beside it.
+    """
+    prepare(spark)
+    base = scratch_dir(spark, "claim-log")
+    log, report = write_claim_log(spark, f"{data_dir.rstrip('/')}/claim_events.parquet", f"{base}/log")
+    spark.createDataFrame([(report.rows_in, report.rows_out, report.dropped_null_role)], INGEST_REPORT).write.parquet(f"{base}/report")
+    return log
 
 
 def describe_log(spark, data_dir):

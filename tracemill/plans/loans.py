@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tracemill.functions.log import case_spans
 from tracemill.functions.quantiles import quantile_us
 from tracemill.operators.discovery import dfg_edges
-from tracemill.session import prepare
+from tracemill.session import prepare, scratch_dir
 from tracemill.sources.xes import FlatLog, as_event_log, flatten_trace_table, read_trace_table
 
 
@@ -19,8 +19,16 @@ def loan_flat(spark: SparkSession, data_dir: str) -> FlatLog:
 
 
 def ingest_loan_xes(spark, data_dir) -> DataFrame:
-    """The loan event log read from raw XES-style traces, with typed attributes."""
-    return loan_flat(spark, data_dir).log
+    """Write the loan event log read from raw XES-style traces, and return it as stored.
+
+    The log, and the traces and events set aside with their reasons, lie in a new folder under the
+    session's shared checkpoint folder.
+    """
+    flat, base = loan_flat(spark, data_dir), scratch_dir(spark, "loan-log")
+    flat.quarantined_traces.write.parquet(f"{base}/quarantined_traces")
+    flat.quarantined_events.write.parquet(f"{base}/quarantined_events")
+    flat.log.write.parquet(f"{base}/log")
+    return spark.read.parquet(f"{base}/log")
 
 
 def loan_directly_follows(spark, data_dir):

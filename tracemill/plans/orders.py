@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracemill.operators import ocel as ops
 from tracemill.operators import ocpn
-from tracemill.session import prepare
-from tracemill.sources.ocel import OCEL, load_order_ocel
+from tracemill.session import prepare, scratch_dir
+from tracemill.sources.ocel import OCEL, ingest_ocel, load_order_ocel
 
 WINDOW_START = datetime(2025, 1, 1, 0, 0, 0, tzinfo=timezone.utc)
 WINDOW_END = datetime(2025, 3, 31, 23, 59, 59, 999999, tzinfo=timezone.utc)
@@ -29,8 +29,17 @@ def orders(spark: SparkSession, data_dir: str) -> OCEL:
 
 
 def ingest_order_ocel(spark, data_dir) -> DataFrame:
-    """Every valid event-object link with its event and object details."""
-    return orders(spark, data_dir).links()
+    """Write the cleaned order log as tables and return every valid link with its event and object.
+
+    Events, objects, links and quarantined links lie in a new folder under the session's shared checkpoint
+    folder, with the counts before and after cleaning beside them.
+    """
+    prepare(spark)
+    base = scratch_dir(spark, "order-log")
+    stored, report = ingest_ocel(spark, data_dir, base)
+    rows = [(when, c["events"], c["objects"], c["links"]) for when, c in report.items() if when != "quarantined_links"]
+    spark.createDataFrame(rows, "stage string, events long, objects long, links long").write.parquet(f"{base}/report")
+    return stored.links()
 
 
 def describe_ocel(spark, data_dir):

@@ -100,17 +100,30 @@ def map_event_log(
 
 
 def load_event_log(spark: SparkSession, path: str, fmt: str | None = None, **roles) -> DataFrame:
-    """Read a CSV or Parquet event log and assign roles (format from the argument or extension)."""
-    kind = (fmt or path.rstrip("/").rsplit(".", 1)[-1]).lower()
+    """Read a CSV, Parquet or XES event log and assign roles (format from the argument or extension).
+
+    XES names its roles itself, so there ``roles`` are not needed.
+    """
+    kind = (fmt or path.rstrip("/").removesuffix(".gz").rsplit(".", 1)[-1]).lower()
     if kind == "csv":
         df = spark.read.option("header", True).csv(path)
     elif kind == "parquet":
         df = spark.read.parquet(path)
+    elif kind == "xes":
+        from tracemill.sources.xes import read_xes
+
+        df = read_xes(spark, path)
+        own = {"case_id_key": "case_id", "activity_key": "activity", "timestamp_key": "ts", "seq_key": "position", "resource_key": "resource"}
+        roles = own | roles
     else:
-        raise ValueError(f"unsupported event log format {kind!r}; use csv or parquet")
+        raise ValueError(f"unsupported event log format {kind!r}; use csv, parquet or xes")
     return map_event_log(df, **roles)
 
 
+#: Columns of the table in which a job keeps its report.
+INGEST_REPORT = "rows_in long, rows_out long, dropped_null_role long"
+
+
 @dataclass(frozen=True)
 class IngestReport:
     rows_in: int
@@ -153,19 +166,22 @@ CLAIM_LOG_TABLE_SCHEMA = T.StructType(
 )
 
 
-def merge_claim_batches(spark: SparkSession, source: str, table_path: str, unit: str = "quarter") -> DataFrame:
-    """Merge the raw claim events into a keyed log table, one batch per ``unit`` of ``ingested_at``.
+def merge_claim_batches(spark: SparkSession, source: str, table_path: str) -> DataFrame:
+    """Merge the raw claim events that arrived since the last run into a keyed log table.
 
-    Batches are merged in arrival order; rerunning the job on the same table
-    skips the batches already recorded. Returns the table.
+    The ledger records source files, by path, size and time of change, so a run reads only files that are
+    new or changed, and rows that it has seen before add nothing. Returns the table.
     """
     from tracemill.sources.log_table import LogTable
 
-    raw = read_claim_events(spark, source).withColumn(
-        "_batch", F.date_format(F.date_trunc(unit, "ingested_at"), "yyyyMMdd")
+    files = read_claim_events(spark, source).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.md5(F.concat_ws("|", "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")).alias("id"),
     )
-    batches = sorted(r[0] for r in raw.select("_batch").distinct().collect())
+    paths = {r.id: r.path for r in files.distinct().collect()}
     table = LogTable(spark, table_path, CLAIM_LOG_TABLE_SCHEMA, SEQ)
-    for b in batches:
-        table.merge(claim_log(raw.where(F.col("_batch") == b)), b)
+    new = table.unmerged(list(paths))
+    if new:
+        rows = read_claim_events(spark, source).where(F.col("_metadata.file_path").isin([paths[i] for i in new]))
+        table.merge(claim_log(rows), *new)
     return table.read()

@@ -3,10 +3,10 @@
 Layout under the table folder:
 
 * ``data/b_<batch>_<attempt>/`` - the rows a batch added (Parquet);
-* ``ledger/b_<batch>_<attempt>/`` - one row recording that the batch was merged.
+* ``ledger/b_<batch>_<attempt>/`` - a row for each part of the batch, with the rows read and added.
 
-Merging a batch keeps its valid rows (no null role), drops keys repeated
-inside it and keys already stored (an anti-join on the key), writes the rest
+A batch is any set of rows with an id, or with the ids of its parts. Merging
+keeps its valid rows (no null role), drops keys repeated inside it and keys already stored (an anti-join on the key), writes the rest
 into a fresh folder, then records the batch in the ledger. A batch already in
 the ledger is skipped, so rerunning a batch adds nothing. A run stopped
 between the two writes is repaired on restart: the anti-join finds the rows
@@ -67,21 +67,25 @@ class LogTable:
         self._ensure()
         return self.spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", True).parquet(self.ledger_path)
 
-    def merged_batches(self) -> set[str]:
-        return {r[0] for r in self.ledger().select("batch_id").distinct().collect()}
+    def unmerged(self, batch_ids: list[str]) -> list[str]:
+        """Those of the batch ids that the ledger does not hold."""
+        asked = self.spark.createDataFrame([(b,) for b in batch_ids], "batch_id string")
+        return sorted(r[0] for r in asked.join(self.ledger(), "batch_id", "left_anti").distinct().collect())
 
-    def merge(self, batch: DataFrame, batch_id: str) -> bool:
-        """Upsert one batch; returns False when the batch was merged before."""
-        if batch_id in self.merged_batches():
+    def merge(self, batch: DataFrame, *batch_ids: str) -> bool:
+        """Upsert one batch; returns False when all parts of the batch were merged before."""
+        new_ids = self.unmerged(list(batch_ids))
+        if not new_ids:
             return False
         rows = batch.select(*self.schema.fieldNames())
         n_in = rows.count()
         new = rows.dropDuplicates([self.key]).join(self.read().select(self.key), self.key, "left_anti")
-        target = f"{self.data_path}/b_{batch_id}_{uuid.uuid4().hex[:8]}"
+        name = f"b_{new_ids[0]}_{uuid.uuid4().hex[:8]}"
+        target = f"{self.data_path}/{name}"
         new.write.mode("errorifexists").parquet(target)
         added = self.spark.read.schema(self.schema).parquet(target).count()
         entry = self.spark.createDataFrame(
-            [(batch_id, n_in, added, datetime.now(timezone.utc))], LEDGER_SCHEMA
+            [(b, n_in, added, datetime.now(timezone.utc)) for b in new_ids], LEDGER_SCHEMA
         )
-        entry.write.mode("errorifexists").parquet(f"{self.ledger_path}/b_{batch_id}_{uuid.uuid4().hex[:8]}")
+        entry.write.mode("errorifexists").parquet(f"{self.ledger_path}/{name}")
         return True

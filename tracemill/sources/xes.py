@@ -165,11 +165,18 @@ XES_XML_SCHEMA = T.StructType(
 )
 
 
+def _first_values(attrs: str, *without: str) -> Column:
+    """Map of attribute keys to values as text; of a repeated key the first value counts."""
+    others = F.filter(attrs, lambda x: ~x["key"].isin(*without))
+    keys = F.array_distinct(F.transform(others, lambda x: x["key"]))
+    return F.map_from_arrays(keys, F.transform(keys, lambda k: F.filter(others, lambda x: x["key"] == k)[0]["value"]))
+
+
 def read_xes(spark: SparkSession, path: str) -> DataFrame:
-    """Read XES XML (plain or .gz) into a flat log: one row per event, traces attributes copied.
+    """Read XES XML (plain or .gz) into a flat log: one row per event.
 
-    Columns: case_id, position, activity, ts, resource, attributes (a map of
-    every other event attribute as text).
+    Columns: case_id, position, activity, ts, resource, and as maps of text
+    attributes (all others of the event) and trace_attributes (those of its trace).
     """
     traces = (
         spark.read.format("xml").option("rowTag", "trace").option("ignoreSurroundingSpaces", False)
@@ -193,12 +200,8 @@ def read_xes(spark: SparkSession, path: str) -> DataFrame:
         _first("a", CONCEPT_NAME).alias("activity"),
         parse_xes_time(_first("a", TIME_TIMESTAMP)).alias("ts"),
         _first("a", ORG_RESOURCE).alias("resource"),
-        F.map_from_entries(
-            F.transform(
-                F.filter("a", lambda x: ~x["key"].isin(CONCEPT_NAME, TIME_TIMESTAMP, ORG_RESOURCE)),
-                lambda x: F.struct(x["key"], x["value"]),
-            )
-        ).alias("attributes"),
+        _first_values("a", CONCEPT_NAME, TIME_TIMESTAMP, ORG_RESOURCE).alias("attributes"),
+        _first_values("t", CONCEPT_NAME).alias("trace_attributes"),
     )
 
 
