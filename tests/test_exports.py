@@ -55,8 +55,8 @@ def test_ocel_json_round_trip(spark, data_root):
     back = ocel_from_documents(read_ocel_json(spark, path))
     _same_rows(back.events.select("event_id", "activity", "ts"), o.events.select("event_id", "activity", "ts"))
     _same_rows(back.relations, o.relations.select("event_id", "object_id", "qualifier").distinct())
-    linked = o.objects.join(o.relations.select("object_id").distinct(), "object_id", "left_semi")
-    _same_rows(back.objects, linked.select("object_id", "object_type"))
+    _same_rows(back.objects.select(o.objects.columns), o.objects)
+    _same_rows(back.events.select(o.events.columns), o.events)
 
 
 def test_merge_batches_in_any_order_and_rerun(spark, data_root):
@@ -81,8 +81,8 @@ def test_ocel_xml_round_trip(spark, data_root):
     back = read_ocel_xml(spark, path)
     _same_rows(back.events.select("event_id", "activity", "ts"), o.events.select("event_id", "activity", "ts"))
     _same_rows(back.relations, o.relations.select("event_id", "object_id", "qualifier").distinct())
-    linked = o.objects.join(o.relations.select("object_id").distinct(), "object_id", "left_semi")
-    _same_rows(back.objects, linked.select("object_id", "object_type"))
+    _same_rows(back.objects.select(o.objects.columns), o.objects)
+    _same_rows(back.events.select(o.events.columns), o.events)
 
 
 def test_reads_a_hand_written_ocel_json_document(spark):

@@ -6,10 +6,9 @@ count next to its normalised weight.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracemill.functions.graph import connected_components
 from tracemill.functions.log import ACTIVITY, CASE, RESOURCE, directly_follows, following, one_row, with_position
 
 
@@ -177,6 +176,16 @@ def resource_similarity(log: DataFrame, activity_key: str = ACTIVITY, resource_k
     return pairs.select("source", "target", sim.alias("similarity"))
 
 
+def _activity_roles(spark: SparkSession, activities: DataFrame, links: DataFrame) -> DataFrame:
+    """``(act, role)``: linked activities share the smallest of them. The alphabet of a process is small, so
+    the driver joins them."""
+    role = {r["act"]: r["act"] for r in activities.select("act").collect()}
+    for link in links.collect():
+        low, high = sorted((role[link["src"]], role[link["dst"]]))
+        role = {a: low if r == high else r for a, r in role.items()}
+    return F.broadcast(spark.createDataFrame(list(role.items()), "act string, role string"))
+
+
 def organizational_roles(log: DataFrame, threshold: float = 0.65, top_k: int = 5, activity_key: str = ACTIVITY, resource_key: str = RESOURCE) -> DataFrame:
     """Roles: connected sets of activities whose resource profiles overlap.
 
@@ -196,8 +205,7 @@ def organizational_roles(log: DataFrame, threshold: float = 0.65, top_k: int = 5
     links = mins.where(F.col("smin") / (F.lit(2.0) - F.col("smin")) >= threshold - 1e-12).select(
         F.col("a").alias("src"), F.col("b").alias("dst")
     )
-    comp = connected_components(tot.select(F.col("act").alias("id")), links)
-    role_of = comp.select(F.col("id").alias("act"), F.col("component").alias("role"))
+    role_of = _activity_roles(log.sparkSession, tot, links)
     events = ar.join(role_of, "act")
     roles = events.groupBy("role").agg(
         F.sum("c").alias("n_role"), F.array_sort(F.collect_set("act")).alias("activities"), F.min("act").alias("first_act")
