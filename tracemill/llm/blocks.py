@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 _MASK = (1 << 64) - 1
 
@@ -67,7 +67,7 @@ class PrefixHash:
 
     def _grow(self, n: int) -> None:
         if len(self._up) < n:
-            n = 1 << (n - 1).bit_length()
+            n += n >> 3
             for name, factor in (("_up", self._base), ("_down", pow(self._base, -1, 1 << 64))):
                 powers = np.full(n, factor, np.uint64)
                 powers[0] = 1
