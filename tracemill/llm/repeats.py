@@ -91,10 +91,9 @@ def _anchored_ranges(texts: DataFrame, length: int) -> DataFrame:
                 start, end, of = start[whole], end[whole], of[whole]
                 if len(start):
                     own = shift[of] - at[of]
-                    yield _record([
-                        batch.column(0).take(pa.array(row[of])), start + own, end - start, anchor[start] + own,
-                        grams[anchor[start]], one.read(data).of(start, end - 1 + length), np.ones(len(start), np.int64),
-                    ])
+                    keys, whole = batch.column(0).take(pa.array(row[of])), one.read(data).of(start, end - 1 + length)
+                    once = np.ones(len(start), np.int64)
+                    yield _record([keys, start + own, end - start, anchor[start] + own, grams[anchor[start]], whole, once])
 
     return texts.mapInArrow(scan, _RANGES)
 
@@ -127,10 +126,8 @@ def _cut_ranges(texts: DataFrame, length: int, width: int) -> DataFrame:
                 b = np.minimum(left + width, start[source] + starts[source])
                 shared = two.of(left + width - 1 + moved[of], left + length + moved[of])
                 inherited = mix(core[source].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + block.view(np.uint64))
-                yield _record([
-                    batch.column(0).take(pa.array(row[source])), a, b - a, anchor[source],
-                    mix(shared ^ inherited), one.of(a + moved[of], b - 1 + length + moved[of]), copies[source],
-                ])
+                keys, whole = batch.column(0).take(pa.array(row[source])), one.of(a + moved[of], b - 1 + length + moved[of])
+                yield _record([keys, a, b - a, anchor[source], mix(shared ^ inherited), whole, copies[source]])
 
     return texts.mapInArrow(cut, _RANGES)
 
