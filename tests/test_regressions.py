@@ -72,10 +72,14 @@ def test_a_fitting_trace_of_many_optional_branches_misses_nothing():
     steps = [("a", ["start"], [f"in{i}" for i in range(n)]), ("z", [f"out{i}" for i in range(n)], ["end"])]
     steps += [(label, [f"in{i}"], [f"out{i}"]) for i in range(n) for label in (f"b{i}", None)]
     net = PetriNet(
-        "optional", tuple(places), tuple((f"t{i}", s[0]) for i, s in enumerate(steps)),
-        tuple(tuple(at[p] for p in s[1]) for s in steps), tuple(tuple(at[p] for p in s[2]) for s in steps),
-        tuple(int(p == "start") for p in places), tuple(int(p == "end") for p in places),
-    )
+        net_id="optional",
+        places=places,
+        transitions=[(f"t{i}", s[0]) for i, s in enumerate(steps)],
+        pre=[[at[p] for p in s[1]] for s in steps],
+        post=[[at[p] for p in s[2]] for s in steps],
+        initial=tuple(int(p == "start") for p in places),
+        final=tuple(int(p == "end") for p in places),
+    )
     for trace in (["a", "z"], ["a", "b3", "b12", "z"]):
         assert token_replay(net, trace)[2:] == (0, 0)
 
