@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracemill.functions.graph import connected_components
-from tracemill.functions.quantiles import quantile, quantile_us
+from tracemill.functions.log import MICROS_PER_SECOND
+from tracemill.functions.quantiles import aggregate_with_quantiles
 from tracemill.functions.sequence import consecutive_pairs, positions
 from tracemill.sources.ocel import OCEL
 
@@ -211,10 +212,14 @@ def ocdfg_performance(o: OCEL) -> DataFrame:
         "next_event_id",
         (F.unix_micros("next_ts") - F.unix_micros("ts")).alias("gap_us"),
     ).distinct()
-    return couples.groupBy("object_type", "source", "target").agg(
+    return aggregate_with_quantiles(
+        couples,
+        ["object_type", "source", "target"],
+        "gap_us",
+        {"median_s": 0.5},
         F.count(F.lit(1)).alias("event_couples"),
-        (F.avg("gap_us") / 1e6).alias("mean_s"),
-        quantile_us("gap_us", 0.5).alias("median_s"),
+        (F.avg("gap_us") / MICROS_PER_SECOND).alias("mean_s"),
+        unit=MICROS_PER_SECOND,
     )
 
 
@@ -242,13 +247,16 @@ def object_type_profile(o: OCEL, object_type: str) -> DataFrame:
             F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("v")) for f in ("n_events", "n_activities", "lifetime_s", "n_related")])
         ).alias("f")
     ).select("f.feature", "f.v")
-    return long.groupBy("feature").agg(
+    stats = aggregate_with_quantiles(
+        long,
+        ["feature"],
+        "v",
+        {"p50": 0.5, "p90": 0.9},
         F.count(F.lit(1)).alias("n_objects"),
         F.avg("v").alias("mean"),
-        quantile("v", 0.5).alias("p50"),
-        quantile("v", 0.9).alias("p90"),
         F.max("v").alias("max"),
     )
+    return stats.select("feature", "n_objects", "mean", "p50", "p90", "max")
 
 
 def flattening_summary(o: OCEL) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tracemill.functions.log import (
     ACTIVITY,
     CASE,
+    MICROS_PER_SECOND,
     SEQ,
     TS,
     case_spans,
@@ -17,7 +18,7 @@ from tracemill.functions.log import (
     following,
     seconds_between,
 )
-from tracemill.functions.quantiles import quantile, quantile_us
+from tracemill.functions.quantiles import aggregate_with_quantiles
 
 
 def case_feature_table(log: DataFrame) -> DataFrame:
@@ -60,13 +61,14 @@ def attribute_profile(log: DataFrame, text_attrs=("resource", "line_of_business"
         stacked = log.select(
             F.explode(F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("double").alias("v")) for a in numeric_attrs])).alias("p")
         ).select(F.col("p.attribute").alias("attribute"), F.when(F.isnan("p.v"), None).otherwise(F.col("p.v")).alias("v"))
-        agg = stacked.groupBy("attribute").agg(
+        agg = aggregate_with_quantiles(
+            stacked,
+            ["attribute"],
+            "v",
+            {"p25": 0.25, "p50": 0.5, "p75": 0.75},
             F.count(F.when(F.col("v").isNull(), 1)).alias("n_null"),
             F.count("v").alias("n"),
             F.min("v").alias("min"),
-            quantile("v", 0.25).alias("p25"),
-            quantile("v", 0.5).alias("p50"),
-            quantile("v", 0.75).alias("p75"),
             F.max("v").alias("max"),
         )
         parts.append(agg.select("attribute", F.lit("null").alias("item"), F.col("n_null").alias("n"), F.lit(None).cast("double").alias("x")))
@@ -85,25 +87,33 @@ def attribute_profile(log: DataFrame, text_attrs=("resource", "line_of_business"
 
 def variant_performance(log: DataFrame) -> DataFrame:
     """Every variant with its case count and mean, median and p90 case duration."""
-    return cases(log).groupBy("variant").agg(
+    return aggregate_with_quantiles(
+        cases(log),
+        ["variant"],
+        "duration_us",
+        {"median_s": 0.5, "p90_s": 0.9},
         F.count(F.lit(1)).alias("n_cases"),
-        (F.avg("duration_us") / 1e6).alias("mean_s"),
-        quantile_us("duration_us", 0.5).alias("median_s"),
-        quantile_us("duration_us", 0.9).alias("p90_s"),
+        (F.avg("duration_us") / MICROS_PER_SECOND).alias("mean_s"),
+        unit=MICROS_PER_SECOND,
     )
 
 
 def dfg_performance(log: DataFrame) -> DataFrame:
     """Every directly-follows edge with frequency and waiting-time statistics in seconds."""
     p = directly_follows(log).withColumn("gap_us", F.unix_micros("target_ts") - F.unix_micros("source_ts"))
-    return p.groupBy("source", "target").agg(
+    edges = aggregate_with_quantiles(
+        p,
+        ["source", "target"],
+        "gap_us",
+        {"median_s": 0.5},
         F.count(F.lit(1)).alias("n"),
-        (F.avg("gap_us") / 1e6).alias("mean_s"),
-        quantile_us("gap_us", 0.5).alias("median_s"),
-        (F.min("gap_us") / 1e6).alias("min_s"),
-        (F.max("gap_us") / 1e6).alias("max_s"),
-        F.coalesce(F.stddev_samp(F.col("gap_us") / 1e6), F.lit(0.0)).alias("std_s"),
+        (F.avg("gap_us") / MICROS_PER_SECOND).alias("mean_s"),
+        (F.min("gap_us") / MICROS_PER_SECOND).alias("min_s"),
+        (F.max("gap_us") / MICROS_PER_SECOND).alias("max_s"),
+        F.coalesce(F.stddev_samp(F.col("gap_us") / MICROS_PER_SECOND), F.lit(0.0)).alias("std_s"),
+        unit=MICROS_PER_SECOND,
     )
+    return edges.select("source", "target", "n", "mean_s", "median_s", "min_s", "max_s", "std_s")
 
 
 def case_detail(log: DataFrame, case_ids, attributes=("resource", "amount", "note")) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracemill.functions.log import ACTIVITY, CASE, SEQ, TS, case_spans, cases, one_row, variants
-from tracemill.functions.quantiles import quantile_us
+from tracemill.functions.log import ACTIVITY, CASE, MICROS_PER_SECOND, SEQ, TS, case_spans, cases, one_row, variants
+from tracemill.functions.quantiles import aggregate_with_quantiles
 
 
 def describe_log(log: DataFrame, n_names: int = 20) -> DataFrame:
@@ -42,19 +42,18 @@ def start_end_activities(log: DataFrame) -> DataFrame:
     return long.groupBy("kind", "activity").agg(F.count(F.lit(1)).alias("n_cases"))
 
 
-def case_duration_stats(log: DataFrame) -> DataFrame:
-    """Count, min, max, mean and p50/p75/p90/p95/p99 of case durations in seconds."""
-    c = case_spans(log)
-    return c.agg(
+def case_duration_stats(log: DataFrame, quantiles: tuple[int, ...] = (50, 75, 90, 95, 99)) -> DataFrame:
+    """Count, min, max, mean and the given percentiles (``p50_s``, ...) of case durations in seconds."""
+    return aggregate_with_quantiles(
+        case_spans(log),
+        [],
+        "duration_us",
+        {f"p{q}_s": q / 100 for q in quantiles},
         F.count(F.lit(1)).alias("n_cases"),
-        (F.min("duration_us") / 1e6).alias("min_s"),
-        (F.max("duration_us") / 1e6).alias("max_s"),
-        (F.avg("duration_us") / 1e6).alias("mean_s"),
-        quantile_us("duration_us", 0.5).alias("p50_s"),
-        quantile_us("duration_us", 0.75).alias("p75_s"),
-        quantile_us("duration_us", 0.9).alias("p90_s"),
-        quantile_us("duration_us", 0.95).alias("p95_s"),
-        quantile_us("duration_us", 0.99).alias("p99_s"),
+        (F.min("duration_us") / MICROS_PER_SECOND).alias("min_s"),
+        (F.max("duration_us") / MICROS_PER_SECOND).alias("max_s"),
+        (F.avg("duration_us") / MICROS_PER_SECOND).alias("mean_s"),
+        unit=MICROS_PER_SECOND,
     )
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracemill.functions.log import ACTIVITY, CASE, case_spans, cases, directly_follows, one_row, variants
-from tracemill.functions.quantiles import quantile_us
+from tracemill.functions.log import ACTIVITY, CASE, MICROS_PER_SECOND, case_spans, cases, directly_follows, one_row, variants
+from tracemill.functions.quantiles import aggregate_with_quantiles
 from tracemill.operators import org
 from tracemill.plans.claims import CLAIM_LOG_SQL, claims
 
@@ -17,7 +17,7 @@ def onboard(log: DataFrame, top_k: int = 10, tail_ratio: float = 5.0) -> DataFra
     v = variants(log)
     vt = v.agg(F.count(F.lit(1)).alias("n_variants"), F.sum("n_cases").alias("n_cases"))
     top = v.orderBy(F.desc("n_cases"), F.asc("variant")).limit(top_k).agg(F.sum("n_cases").alias("top_cases"))
-    d = case_spans(log).agg(quantile_us("duration_us", 0.5).alias("p50_s"), quantile_us("duration_us", 0.9).alias("p90_s"))
+    d = aggregate_with_quantiles(case_spans(log), [], "duration_us", {"p50_s": 0.5, "p90_s": 0.9}, unit=MICROS_PER_SECOND)
     j = one_row(size, vt, top, d)
     return j.select(
         F.coalesce("n_cases", F.lit(0)).cast("bigint").alias("n_cases"),
@@ -33,8 +33,8 @@ def onboard(log: DataFrame, top_k: int = 10, tail_ratio: float = 5.0) -> DataFra
 
 def bottlenecks(log: DataFrame, k: int = 3) -> DataFrame:
     """The k variants with the highest median duration and the k edges with the highest mean gap."""
-    per_variant = cases(log).groupBy("variant").agg(
-        F.count(F.lit(1)).alias("n"), quantile_us("duration_us", 0.5).alias("value_s")
+    per_variant = aggregate_with_quantiles(
+        cases(log), ["variant"], "duration_us", {"value_s": 0.5}, F.count(F.lit(1)).alias("n"), unit=MICROS_PER_SECOND
     )
     vorder = [F.desc("value_s"), F.desc("n"), F.asc("variant")]
     top_v = per_variant.orderBy(*vorder).limit(k).select(

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tracemill.functions.log import case_spans
-from tracemill.functions.quantiles import quantile_us
 from tracemill.operators.discovery import dfg_edges
+from tracemill.operators.stats import case_duration_stats
 from tracemill.session import prepare, scratch_dir
 from tracemill.sources.xes import FlatLog, as_event_log, flatten_trace_table, read_trace_table
 
@@ -38,15 +36,7 @@ def loan_directly_follows(spark, data_dir):
 
 def loan_case_durations(spark, data_dir):
     """Case-duration statistics of the loan log, times normalised to UTC."""
-    c = case_spans(as_event_log(loan_flat(spark, data_dir).log))
-    return c.agg(
-        F.count(F.lit(1)).alias("n_cases"),
-        (F.min("duration_us") / 1e6).alias("min_s"),
-        (F.max("duration_us") / 1e6).alias("max_s"),
-        (F.avg("duration_us") / 1e6).alias("mean_s"),
-        quantile_us("duration_us", 0.5).alias("p50_s"),
-        quantile_us("duration_us", 0.9).alias("p90_s"),
-    )
+    return case_duration_stats(as_event_log(loan_flat(spark, data_dir).log), (50, 90))
 
 
 # The flat loan log in SQL: named traces, first export of each case, events with one name and a time.
