@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemill.functions.log import ACTIVITY, one_row_join, variants
@@ -20,27 +20,32 @@ from tracemill.operators.stats import start_end_activities
 from tracemill.session import ship_package
 
 
+#: A share of a count may fall short of the whole number it stands for by rounding.
+_ROUNDING = 1 + 1e-12
+
+
 def _variant_positions(log: DataFrame) -> DataFrame:
-    """(vid, n_cases, pos, activity) for every position of every distinct variant."""
-    v = variants(log).withColumn("vid", F.xxhash64("variant"))
+    """(vid, n_cases, pos, activity) for every position of every distinct variant; ``vid`` is a digest of it."""
+    v = variants(log).withColumn("vid", F.unhex(F.md5(F.to_json("variant").cast("binary"))))
     return v.select("vid", "n_cases", F.posexplode("variant").alias("pos", ACTIVITY))
 
 
-def log_skeleton(log: DataFrame) -> DataFrame:
-    """Log-skeleton relations that hold in every case containing ``a`` (noise 0), plus activ_freq.
+def log_skeleton(log: DataFrame, noise: float = 0.0) -> DataFrame:
+    """Log-skeleton relations that hold in all but a share ``noise`` of the cases containing ``a``, plus activ_freq.
 
     Relations for a != b: equivalence (same counts), always_after (b occurs and
     last a before last b), always_before (b occurs and first b before first a),
     never_together (b absent), directly_follows (some b right after an a).
-    ``activ_freq`` lists every count (0 included) that an activity has in some case.
+    ``activ_freq`` lists how often (0 included) an activity occurs in a case: its most common counts, ties to
+    the smaller, until they cover all but that share of the cases.
     """
+    if not 0 <= noise <= 1:
+        raise ValueError("noise must be between 0 and 1")
     vp = _variant_positions(log)
-    per = vp.groupBy("vid", ACTIVITY).agg(
+    per = vp.groupBy("vid", "n_cases", ACTIVITY).agg(
         F.count(F.lit(1)).alias("cnt"), F.min("pos").alias("first"), F.max("pos").alias("last")
     )
-    n_var = vp.select("vid").distinct().agg(F.count(F.lit(1)).alias("n_variants"))
-    with_a = per.groupBy(ACTIVITY).agg(F.count(F.lit(1)).alias("n_with"))
-    a = per.select("vid", F.col(ACTIVITY).alias("a"), F.col("cnt").alias("ca"), F.col("first").alias("fa"), F.col("last").alias("la"))
+    a = per.select("vid", "n_cases", F.col(ACTIVITY).alias("a"), F.col("cnt").alias("ca"), F.col("first").alias("fa"), F.col("last").alias("la"))
     b = per.select("vid", F.col(ACTIVITY).alias("b"), F.col("cnt").alias("cb"), F.col("first").alias("fb"), F.col("last").alias("lb"))
     df_pairs = (
         vp.select("vid", "pos", F.col(ACTIVITY).alias("a"))
@@ -48,39 +53,41 @@ def log_skeleton(log: DataFrame) -> DataFrame:
         .where(F.col("a") != F.col("b"))
         .select("vid", "a", "b")
         .distinct()
-        .withColumn("df", F.lit(1))
+        .withColumn("df", F.lit(True))
     )
+    holds = {
+        "equivalence": F.col("ca") == F.col("cb"),
+        "always_after": F.col("la") < F.col("lb"),
+        "always_before": F.col("fb") < F.col("fa"),
+        "directly_follows": F.col("df"),
+        "together": F.lit(True),
+    }
     both = (
         a.join(b, "vid")
         .where(F.col("a") != F.col("b"))
         .join(df_pairs, ["vid", "a", "b"], "left")
         .groupBy("a", "b")
-        .agg(
-            F.count(F.lit(1)).alias("n_both"),
-            F.count(F.when(F.col("ca") == F.col("cb"), 1)).alias("n_eq"),
-            F.count(F.when(F.col("la") < F.col("lb"), 1)).alias("n_after"),
-            F.count(F.when(F.col("fb") < F.col("fa"), 1)).alias("n_before"),
-            F.count(F.col("df")).alias("n_df"),
-        )
+        .agg(*[F.sum(F.when(condition, F.col("n_cases"))).alias(relation) for relation, condition in holds.items()])
     )
-    totals = with_a.select(F.col(ACTIVITY).alias("a"), "n_with")
-    held = both.join(totals, "a")
-    rels = []
-    for rel, col in (("equivalence", "n_eq"), ("always_after", "n_after"), ("always_before", "n_before"), ("directly_follows", "n_df")):
-        rels.append(held.where(F.col(col) == F.col("n_with")).select(F.lit(rel).alias("relation"), "a", "b"))
-    acts = with_a.select(F.col(ACTIVITY).alias("a"))
+    with_a = per.groupBy(F.col(ACTIVITY).alias("a")).agg(F.sum("n_cases").alias("n_with"))
     # Every ordered pair of distinct activities; the activity vocabulary bounds this table.
-    all_pairs = acts.crossJoin(acts.select(F.col("a").alias("b"))).where(F.col("a") != F.col("b"))
-    never = all_pairs.join(both.select("a", "b"), ["a", "b"], "left_anti").select(F.lit("never_together").alias("relation"), "a", "b")
-    rels.append(never)
-    out = rels[0]
-    for r in rels[1:]:
-        out = out.unionByName(r)
-    out = out.select("relation", "a", "b", F.lit(None).cast("bigint").alias("n"))
-    freq = per.select(F.col(ACTIVITY).alias("a"), F.col("cnt").alias("n")).distinct()
-    zeros = with_a.crossJoin(n_var).where(F.col("n_with") < F.col("n_variants")).select(F.col(ACTIVITY).alias("a"), F.lit(0).cast("bigint").alias("n"))
-    freq = freq.unionByName(zeros).select(F.lit("activ_freq").alias("relation"), "a", F.lit(None).cast("string").alias("b"), "n")
-    return out.unionByName(freq)
+    pairs = with_a.crossJoin(with_a.select(F.col("a").alias("b"))).where(F.col("a") != F.col("b"))
+    pairs = pairs.join(both, ["a", "b"], "left").fillna(0, list(holds))
+    broken = {relation: F.col("n_with") - F.col(relation) for relation in holds if relation != "together"}
+    broken["never_together"] = F.col("together")
+    exceptions = F.explode(F.array(*[F.struct(F.lit(r).alias("relation"), n.alias("n")) for r, n in broken.items()]))
+    relations = pairs.select("a", "b", "n_with", exceptions.alias("x")).where(F.col("x.n") <= noise * F.col("n_with") * _ROUNDING)
+
+    n_all = vp.where(F.col("pos") == 0).agg(F.sum("n_cases").alias("n_all"))
+    counts = per.groupBy(F.col(ACTIVITY).alias("a"), F.col("cnt").alias("n")).agg(F.sum("n_cases").alias("k"))
+    absent = one_row_join(with_a, n_all).select("a", F.lit(0).cast("bigint").alias("n"), (F.col("n_all") - F.col("n_with")).alias("k"))
+    commonest = Window.partitionBy("a").orderBy(F.desc("k"), "n").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    frequencies = one_row_join(counts.unionByName(absent).where(F.col("k") > 0), n_all)
+    # a count stays unless it and all rarer ones make up the noise
+    frequencies = frequencies.withColumn("rest", F.sum("k").over(commonest)).where(F.col("rest") > noise * F.col("n_all") * _ROUNDING)
+    return relations.select("x.relation", "a", "b", F.lit(None).cast("bigint").alias("n")).unionByName(
+        frequencies.select(F.lit("activ_freq").alias("relation"), "a", F.lit(None).cast("string").alias("b"), "n")
+    )
 
 
 # ---------------------------------------------------------------- Declare
