@@ -10,6 +10,7 @@ may broadcast or split when skewed.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemill.functions.log import CASE, cases, one_row_join
-from tracemill.functions.petri import alignment_cost, replay_fitness, shortest_model_run, token_replay
+from tracemill.functions.petri import alignment_cost, allowed_activities, replay_fitness, shortest_model_run, token_replay
 from tracemill.session import ship_package
 from tracemill.sources.nets import PetriNet
 
@@ -108,6 +109,37 @@ def deviating_variants(log: DataFrame, net: PetriNet, top_k: int = 10) -> DataFr
     )
 
 
+def net_precision(log: DataFrame, net: PetriNet) -> DataFrame:
+    """How much of what the net allows the log shows: one row ``(net_id, n_allowed, n_seen, precision)``.
+
+    Every distinct beginning of a case that the net can follow counts with its number of cases: how many
+    activities the net allows next, and how many of them some case goes on with. Each variant is followed
+    once; a digest stands for each of its beginnings.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for variant, n in zip(pdf["variant"], pdf["n_cases"], strict=True):
+                trace, digest = list(variant), hashlib.sha256()
+                for i, allowed in enumerate(allowed_activities(net, trace)):
+                    after = trace[i] if i < len(trace) else None
+                    rows.append((digest.digest(), int(n), len(allowed), after if after in allowed else None))
+                    label = (after or "").encode()
+                    digest.update(len(label).to_bytes(8, "big") + label)
+            yield pd.DataFrame(rows, columns=["beginning", "n_cases", "allowed", "after"])
+
+    _, v = _variant_rows(log)
+    steps = _spread(v).mapInPandas(run, "beginning binary, n_cases long, allowed long, after string")
+    # partial sums first: the empty beginning is part of every variant
+    ways = steps.groupBy("beginning", "allowed", "after").agg(F.sum("n_cases").alias("n"))
+    beginnings = ways.groupBy("beginning", "allowed").agg(F.sum("n").alias("n"), F.count("after").alias("seen"))
+    total = beginnings.agg(
+        F.coalesce(F.sum(F.col("n") * F.col("allowed")), F.lit(0)).alias("n_allowed"), F.coalesce(F.sum(F.col("n") * F.col("seen")), F.lit(0)).alias("n_seen")
+    )
+    return total.select(F.lit(net.net_id).alias("net_id"), "n_allowed", "n_seen", F.try_divide("n_seen", "n_allowed").alias("precision"))
+
+
 def check_variants(variants: DataFrame, net: PetriNet) -> DataFrame:
     """Token replay and optimal alignment of each distinct variant in one pass over the variants.
 

@@ -14,10 +14,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracemill.functions.log import ACTIVITY, one_row_join, variants
+from tracemill.functions.log import ACTIVITY, CASE, cases, one_row_join, variants
 from tracemill.operators.discovery import dfg_edges
 from tracemill.operators.stats import start_end_activities
-from tracemill.session import ship_package
+from tracemill.session import Scratch, ship_package
 
 
 #: A share of a count may fall short of the whole number it stands for by rounding.
@@ -90,6 +90,39 @@ def log_skeleton(log: DataFrame, noise: float = 0.0) -> DataFrame:
     )
 
 
+def skeleton_violations(log: DataFrame, skeleton: DataFrame) -> DataFrame:
+    """Every case with each constraint of a log skeleton that it breaks; ``n`` is the case's count of ``a``.
+
+    A relation binds the cases that contain ``a``, ``activ_freq`` binds all. Variants are judged once each.
+    """
+    skeleton = Scratch(log.sparkSession, "skeleton").store(skeleton)
+    by_case = cases(log).select(CASE, "variant")
+    distinct = by_case.select("variant").distinct().withColumn("vid", F.unhex(F.md5(F.to_json("variant").cast("binary"))))
+    vp = distinct.select("vid", F.posexplode("variant").alias("pos", "a"))
+    per = vp.groupBy("vid", "a").agg(F.count("*").alias("n"), F.min("pos").alias("first"), F.max("pos").alias("last"))
+    other = per.select("vid", F.col("a").alias("b"), F.col("n").alias("nb"), F.col("first").alias("fb"), F.col("last").alias("lb"))
+    pairs = distinct.select("vid", F.explode(F.array_distinct(F.arrays_zip(F.col("variant").alias("a"), F.expr("slice(variant, 2, size(variant))").alias("b")))).alias("p"))
+    pairs = pairs.select("vid", "p.a", "p.b", F.lit(True).alias("follows"))
+    relation = F.col("relation")
+    holds = (
+        F.when(relation == "equivalence", F.col("n") == F.col("nb"))
+        .when(relation == "always_after", F.col("last") < F.col("lb"))
+        .when(relation == "always_before", F.col("fb") < F.col("first"))
+        .when(relation == "directly_follows", F.col("follows"))
+        .otherwise(F.col("nb").isNull())
+    )
+    bound = per.join(skeleton.where(relation != "activ_freq").select("relation", "a", "b"), "a")
+    broken = bound.join(other, ["vid", "b"], "left").join(pairs, ["vid", "a", "b"], "left").where(~F.coalesce(holds, F.lit(False)))
+
+    allowed = skeleton.where(relation == "activ_freq").groupBy("a").agg(F.collect_set("n").alias("allowed"))
+    unusual = per.join(allowed, "a").where(~F.array_contains("allowed", F.col("n")))
+    needed = allowed.where(~F.array_contains("allowed", F.lit(0).cast("long"))).agg(F.collect_set("a").alias("needed"))
+    lacking = one_row_join(distinct, needed).select("vid", F.explode(F.array_except("needed", "variant")).alias("a"), F.lit(0).cast("long").alias("n"))
+    frequency = unusual.select("vid", "a", "n").unionByName(lacking).select("vid", F.lit("activ_freq").alias("relation"), "a", F.lit(None).cast("string").alias("b"), "n")
+    found = broken.select("vid", "relation", "a", "b", "n").unionByName(frequency).join(distinct, "vid")
+    return by_case.join(found, "variant").select(CASE, "relation", "a", "b", "n")
+
+
 # ---------------------------------------------------------------- Declare
 
 UNARY = ("existence", "absence", "exactly_one", "init")

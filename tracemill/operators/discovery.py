@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracemill.functions.log import ACTIVITY, CASE, TS, directly_follows, with_position
+from tracemill.functions.log import ACTIVITY, CASE, SEQ, TS, directly_follows, following, variants, with_position
 from tracemill.operators.stats import start_end_activities
+from tracemill.session import ship_package
 
 
 def dfg_edges(log: DataFrame) -> DataFrame:
@@ -44,6 +48,54 @@ def heuristics_dependency_graph(log: DataFrame, threshold: float = 0.5) -> DataF
     )
 
 
+def two_step_loops(log: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` that cases pass as a, b, a or b, a, b, with the heuristics measure for such loops."""
+    first, second = F.col(ACTIVITY), F.col(f"{ACTIVITY}_1")
+    ahead = following(log.select(CASE, ACTIVITY, TS, SEQ), [ACTIVITY], 2)
+    loops = ahead.where((first == F.col(f"{ACTIVITY}_2")) & (first != second)).select(
+        CASE, F.least(first, second).alias("a"), F.greatest(first, second).alias("b"), (first < second).alias("from_a")
+    )
+    per_case = loops.groupBy(CASE, "a", "b").agg(F.count_if("from_a").alias("n_aba"), F.count_if(~F.col("from_a")).alias("n_bab"))
+    pairs = per_case.groupBy("a", "b").agg(F.sum("n_aba").alias("n_aba"), F.sum("n_bab").alias("n_bab"), F.count("*").alias("n_cases"))
+    n = F.col("n_aba") + F.col("n_bab")
+    return pairs.withColumn("dependency", n / (n + 1))
+
+
+def concurrent_pairs(log: DataFrame, ratio: float = 2.0) -> DataFrame:
+    """Ordered pairs ``(a, b)`` that follow each other both ways, neither way over ``ratio`` times as often."""
+    edges = dfg_edges(log).where("source != target")
+    back = edges.select(F.col("target").alias("source"), F.col("source").alias("target"), F.col("n").alias("m"))
+    both = edges.join(back, ["source", "target"]).where((F.col("n") <= ratio * F.col("m")) & (F.col("m") <= ratio * F.col("n")))
+    return both.select(F.col("source").alias("a"), F.col("target").alias("b"))
+
+
+def partial_order_variants(log: DataFrame) -> DataFrame:
+    """Variants that swaps of neighbouring concurrent events turn into each other, as one row each.
+
+    Every sequence is brought into one form: an event's level is one above that of the last earlier event it
+    is not concurrent with, and events are sorted by level, then activity. Sequences have the same form exactly
+    when such swaps lead from one to the other.
+    """
+    apart = {(r["a"], r["b"]) for r in concurrent_pairs(log).collect()}  # at most activities squared
+    ship_package(log.sparkSession)
+
+    def normal_form(variant: list[str]) -> list[str]:
+        last: dict[str, int] = {}
+        placed = []
+        for activity in variant:
+            last[activity] = 1 + max((level for other, level in last.items() if (activity, other) not in apart), default=0)
+            placed.append((last[activity], activity))
+        return [activity for _, activity in sorted(placed)]
+
+    def add_form(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(form=[normal_form(list(v)) for v in batch["variant"]])
+
+    forms = variants(log).mapInPandas(add_form, "variant array<string>, n_cases long, form array<string>")
+    groups = forms.groupBy("form").agg(F.min("variant").alias("variant"), F.count("*").alias("n_variants"), F.sum("n_cases").alias("n_cases"))
+    return groups.drop("form")
+
+
 PAIR_CASE_LIMIT = 64
 
 
@@ -106,6 +158,22 @@ def temporal_profile(log: DataFrame, pair_case_limit: int = PAIR_CASE_LIMIT) ->
     )
 
 
+def temporal_deviations(log: DataFrame, limit: float) -> DataFrame:
+    """Pairs of events of a case whose gap lies over ``limit`` standard deviations from the log's mean gap.
+
+    Compares every two events of a case. Activity pairs whose gaps are all equal have no deviations.
+    """
+    usual = temporal_profile(log).where("std_s > 0").select("source", "target", "mean_s", "std_s")
+    p = with_position(log.select(CASE, ACTIVITY, TS, SEQ), "pos").select(CASE, (F.col("pos") - 1).cast("int").alias("pos"), ACTIVITY, F.unix_micros(TS).alias("t"))
+    earlier = p.select(CASE, F.col("pos").alias("source_position"), F.col(ACTIVITY).alias("source"), F.col("t").alias("t0"))
+    later = p.select(CASE, F.col("pos").alias("target_position"), F.col(ACTIVITY).alias("target"), F.col("t").alias("t1"))
+    pairs = earlier.join(later, CASE).where("source_position < target_position").withColumn("gap_s", (F.col("t1") - F.col("t0")) / 1e6)
+    scored = pairs.join(usual, ["source", "target"]).withColumn("deviation", (F.col("gap_s") - F.col("mean_s")) / F.col("std_s"))
+    return scored.where(F.abs("deviation") > limit).select(
+        CASE, "source_position", "target_position", "source", "target", "gap_s", "mean_s", "std_s", "deviation"
+    )
+
+
 def _long_case_moments(p: DataFrame) -> DataFrame:
     """Per (source, target): n2, mean2 and m2_2 of the gaps in long cases, without pairing events.
 

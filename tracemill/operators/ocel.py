@@ -7,11 +7,13 @@ through the relations table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemill.functions.graph import connected_components
-from tracemill.functions.log import MICROS_PER_SECOND
+from tracemill.functions.log import MICROS_PER_SECOND, one_row, one_row_join
 from tracemill.functions.quantiles import aggregate_with_quantiles
 from tracemill.functions.sequence import consecutive_pairs, positions
 from tracemill.sources.ocel import OCEL
@@ -149,15 +151,16 @@ def ocel_components(o: OCEL) -> DataFrame:
     )
 
 
-def filter_ocel_cc(o: OCEL, strategy: str, value, retain: bool = True) -> OCEL:
+def filter_ocel_cc(o: OCEL, strategy: str, value, retain: bool = True, components: DataFrame | None = None) -> OCEL:
     """Keep (or drop) whole connected components.
 
     strategies: 'activity' (an object of the component is linked to an event
     of that activity), 'object' (the component of that object), 'otype' (the
     component holds an object of that type), 'length' (object count in
-    ``value = (min, max)``).
+    ``value = (min, max)``). Several filters of one log can share the ``components`` that
+    :func:`object_components` found.
     """
-    comp = ocel_components(o)
+    comp = object_components(o) if components is None else components
     if strategy == "activity":
         ev = o.events.where(F.col("activity") == value).select("event_id")
         hit = o.relations.join(ev, "event_id", "left_semi").join(comp, "object_id").select("component_id")
@@ -168,13 +171,23 @@ def filter_ocel_cc(o: OCEL, strategy: str, value, retain: bool = True) -> OCEL:
         hit = comp.join(ob, "object_id", "left_semi").select("component_id")
     elif strategy == "length":
         lo, hi = value
-        hit = comp.where(F.col("n_objects").between(lo, hi)).select("component_id")
+        hit = comp.groupBy("component_id").agg(F.count("*").alias("n")).where(F.col("n").between(lo, hi)).select("component_id")
     else:
         raise ValueError("strategy must be 'activity', 'object', 'otype' or 'length'")
     kept = comp.join(hit.distinct(), "component_id", "left_semi" if retain else "left_anti").select("object_id")
     return propagate(o, o.relations.join(kept, "object_id", "left_semi"))
 
 
+def filter_impact(o: OCEL, filtered: dict[str, OCEL]) -> DataFrame:
+    """Per named filter result: events and objects of the log before it, and those with a link after it."""
+    before = one_row(o.events.agg(F.count("*").alias("events_before")), o.objects.agg(F.count("*").alias("objects_before")))
+    after = [
+        kept.relations.agg(F.countDistinct("event_id").alias("events_after"), F.countDistinct("object_id").alias("objects_after")).withColumn("filter", F.lit(name))
+        for name, kept in filtered.items()
+    ]
+    return one_row_join(reduce(DataFrame.unionByName, after), before).select("filter", "events_before", "objects_before", "events_after", "objects_after")
+
+
 # ---------------------------------------------------------------- graphs
 
 
@@ -201,6 +214,12 @@ def ocel_directly_follows(o: OCEL) -> DataFrame:
     )
 
 
+def strongest_edges(edges: DataFrame, share: float) -> DataFrame:
+    """The edges whose event couples exceed a share of those of their object type's strongest edge."""
+    most = F.max("event_couples").over(Window.partitionBy("object_type"))
+    return edges.withColumn("share", F.col("event_couples") / most).where(F.col("share") > share)
+
+
 def ocdfg_performance(o: OCEL) -> DataFrame:
     """Per object type and activity edge: distinct event couples and mean and median waiting time."""
     p = object_pairs(o)

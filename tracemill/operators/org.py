@@ -6,10 +6,13 @@ count next to its normalised weight.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracemill.functions.log import ACTIVITY, CASE, RESOURCE, directly_follows, following, one_row, with_position
+from tracemill.session import Scratch
 
 
 def _with_resource(log: DataFrame, resource_key: str) -> DataFrame:
@@ -135,6 +138,38 @@ def subcontracting_network(log: DataFrame, n: int = 2, resource_key: str = RESOU
     return _normalise(counts, "n", n_cases).select("source", "target", "n", "weight")
 
 
+def summarize_networks(networks: dict[str, DataFrame], top_k: int = 10) -> DataFrame:
+    """Named networks ``(source, target, n, weight)`` side by side, told apart by ``kind``.
+
+    'resources' and 'connections' count them, 'top' ranks the strongest connections, 'source' lists resources
+    that are never a target and 'sink' those that are never a source. An empty network has its counts only.
+    """
+    spark = next(iter(networks.values())).sparkSession
+    named = [links.select(F.lit(name).alias("network"), "source", "target", "n", "weight") for name, links in networks.items()]
+    links = Scratch(spark, "networks").store(reduce(DataFrame.unionByName, named))
+    ends = F.array(
+        F.struct(F.col("source").alias("resource"), F.lit(True).alias("gives")), F.struct(F.col("target").alias("resource"), F.lit(False).alias("gives"))
+    )
+    roles = links.select("network", F.inline(ends)).groupBy("network", "resource").agg(F.max("gives").alias("gives"), F.max(~F.col("gives")).alias("takes"))
+
+    def counted(rows: DataFrame, kind: str) -> DataFrame:
+        names = spark.createDataFrame([(name,) for name in networks], "network string")
+        sizes = names.join(rows.groupBy("network").agg(F.count("*").alias("n")), "network", "left")
+        return sizes.select("network", F.lit(kind).alias("kind"), F.coalesce("n", F.lit(0)).alias("n"))
+
+    strongest = Window.partitionBy("network").orderBy(F.desc("n"), "source", "target")
+    top = links.withColumn("rank", F.row_number().over(strongest)).where(F.col("rank") <= top_k).withColumn("kind", F.lit("top"))
+    parts = [
+        counted(roles, "resources"),
+        counted(links, "connections"),
+        top,
+        roles.where(~F.col("takes")).select("network", F.lit("source").alias("kind"), F.col("resource").alias("source")),
+        roles.where(~F.col("gives")).select("network", F.lit("sink").alias("kind"), F.col("resource").alias("target")),
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.select("network", "kind", "rank", "source", "target", "n", "weight")
+
+
 SIMILARITY_BROADCAST_VALUES = 5_000_000
 
 

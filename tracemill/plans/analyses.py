@@ -8,7 +8,43 @@ from pyspark.sql import functions as F
 from tracemill.functions.log import ACTIVITY, CASE, MICROS_PER_SECOND, case_spans, cases, directly_follows, one_row, variants
 from tracemill.functions.quantiles import aggregate_with_quantiles
 from tracemill.operators import org
+from tracemill.operators.conformance import align_variants
 from tracemill.plans.claims import CLAIM_LOG_SQL, claims
+from tracemill.session import Scratch
+from tracemill.sources.nets import PetriNet, read_nets
+
+
+def compare_groups(log: DataFrame, attribute: str, net: PetriNet) -> DataFrame:
+    """Volume, speed, rework, main variant and mean alignment fitness of the cases of each value of an attribute.
+
+    A case counts for every value that one of its events has; events without a value name none.
+    """
+    groups = log.where(F.col(attribute).isNotNull()).select(CASE, attribute).distinct()
+    rows = cases(log).select(CASE, "n_events", "duration_us", "variant").join(groups, CASE)
+    rows = Scratch(log.sparkSession, "groups").store(rows)
+    speed = aggregate_with_quantiles(
+        rows, [attribute], "duration_us", {"median_s": 0.5, "p90_s": 0.9},
+        F.count("*").alias("n_cases"), F.sum("n_events").alias("n_events"), unit=MICROS_PER_SECOND,
+    )
+    by_variant = rows.groupBy(attribute, "variant").agg(F.count("*").alias("n"))
+    fitness = align_variants(rows.select("variant").distinct(), net).select("variant", "fitness")
+    n, total = F.col("n"), F.sum("n")
+    main = F.min(F.struct((-n).alias("less"), "variant"))
+    followed = by_variant.join(fitness, "variant").groupBy(attribute).agg(
+        F.count("*").alias("n_variants"),
+        (F.sum(F.when(F.size(F.array_distinct("variant")) < F.size("variant"), n).otherwise(0)) / total).alias("rework_share"),
+        main["variant"].alias("top_variant"),
+        (-main["less"] / total).alias("top_share"),
+        (F.sum(n * F.col("fitness")) / total).alias("mean_fitness"),
+    )
+    return speed.join(followed, attribute).select(
+        attribute, "n_cases", "n_events", "n_variants", "median_s", "p90_s", "rework_share", "top_variant", "top_share", "mean_fitness"
+    )
+
+
+def compare_business_lines(spark, data_dir) -> DataFrame:
+    """The claim process of each line of business, measured against the normative net."""
+    return compare_groups(claims(spark, data_dir), "line_of_business", read_nets(spark, data_dir)["claims_normative"])
 
 
 def onboard(log: DataFrame, top_k: int = 10, tail_ratio: float = 5.0) -> DataFrame:

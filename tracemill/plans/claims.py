@@ -234,6 +234,21 @@ def temporal_profile(spark, data_dir):
     return discovery.temporal_profile(claims(spark, data_dir))
 
 
+def temporal_deviations(spark, data_dir):
+    """Pairs of events in a case whose distance is over six standard deviations from the usual one."""
+    return discovery.temporal_deviations(claims(spark, data_dir), 6.0)
+
+
+def two_step_loops(spark, data_dir):
+    """Pairs of activities between which cases go back and forth."""
+    return discovery.two_step_loops(claims(spark, data_dir))
+
+
+def partial_order_variants(spark, data_dir):
+    """Activity sequences of the claim log, those that differ in the order of concurrent activities as one."""
+    return discovery.partial_order_variants(claims(spark, data_dir))
+
+
 # ---------------------------------------------------------------- organization
 
 
@@ -262,6 +277,18 @@ def subcontracting_network(spark, data_dir):
     return org.subcontracting_network(claims(spark, data_dir), 2)
 
 
+def network_summaries(spark, data_dir):
+    """Size, strongest connections, pure sources and pure sinks of three networks of the claim log's resources."""
+    log = claims(spark, data_dir)
+    return org.summarize_networks(
+        {
+            "handover": org.handover_network(log),
+            "working_together": org.working_together_network(log),
+            "subcontracting": org.subcontracting_network(log, 2),
+        }
+    )
+
+
 def resource_similarity(spark, data_dir):
     """Pearson correlation of resources' activity count profiles, for every pair."""
     return org.resource_similarity(claims(spark, data_dir))
@@ -527,3 +554,34 @@ per AS (SELECT source, target, source_resource AS resource, count(*) AS n_resour
 e AS (SELECT source, target, sum(n_resource) AS n_edge FROM per GROUP BY 1, 2)
 SELECT per.source, per.target, resource, n_edge, n_resource, n_resource / n_edge AS share
 FROM per JOIN e USING (source, target) WHERE resource IS NOT NULL AND n_resource / n_edge > 0.5"""
+
+TWO_STEP_LOOPS_SQL = f"""WITH {CLAIM_LOG_SQL},
+s AS (SELECT case_id, activity AS x, lead(activity) OVER w AS y, lead(activity, 2) OVER w AS z
+      FROM log WINDOW w AS (PARTITION BY case_id ORDER BY ts, seq)),
+l AS (SELECT least(x, y) AS a, greatest(x, y) AS b, x < y AS is_aba, case_id FROM s WHERE x = z AND x <> y)
+SELECT a, b, count(*) FILTER (WHERE is_aba) AS n_aba, count(*) FILTER (WHERE NOT is_aba) AS n_bab,
+       count(DISTINCT case_id) AS n_cases, count(*) / (count(*) + 1) AS dependency
+FROM l GROUP BY a, b"""
+
+TEMPORAL_DEVIATIONS_SQL = f"""WITH profile AS ({TEMPORAL_PROFILE_SQL}), {CLAIM_LOG_SQL},
+q AS (SELECT case_id, activity, epoch_us(ts) AS t, CAST(row_number() OVER (PARTITION BY case_id ORDER BY ts, seq) - 1 AS INTEGER) AS pos FROM log),
+gaps AS (SELECT a.case_id, a.pos AS source_position, b.pos AS target_position, a.activity AS source, b.activity AS target,
+                (b.t - a.t) / 1e6 AS gap_s FROM q a JOIN q b ON a.case_id = b.case_id AND a.pos < b.pos)
+SELECT case_id, source_position, target_position, source, target, gap_s, mean_s, std_s, (gap_s - mean_s) / std_s AS deviation
+FROM gaps JOIN profile USING (source, target) WHERE std_s > 0 AND abs(gap_s - mean_s) > 6 * std_s"""
+
+NETWORK_SUMMARIES_SQL = f"""WITH links AS (
+  SELECT 'handover' AS network, * FROM ({HANDOVER_NETWORK_SQL})
+  UNION ALL SELECT 'working_together', * FROM ({WORKING_TOGETHER_NETWORK_SQL})
+  UNION ALL SELECT 'subcontracting', * FROM ({SUBCONTRACTING_NETWORK_SQL})),
+names AS (SELECT unnest(['handover', 'working_together', 'subcontracting']) AS network),
+ends AS (SELECT network, source AS r FROM links UNION SELECT network, target FROM links),
+top AS (SELECT *, CAST(row_number() OVER (PARTITION BY network ORDER BY n DESC, source, target) AS INTEGER) AS rank FROM links)
+SELECT network, 'resources' AS kind, CAST(NULL AS INTEGER) AS rank, CAST(NULL AS VARCHAR) AS source, CAST(NULL AS VARCHAR) AS target,
+       count(r) AS n, CAST(NULL AS DOUBLE) AS weight FROM names LEFT JOIN ends USING (network) GROUP BY network
+UNION ALL SELECT network, 'connections', NULL, NULL, NULL, count(source), NULL FROM names LEFT JOIN links USING (network) GROUP BY network
+UNION ALL SELECT network, 'top', rank, source, target, n, weight FROM top WHERE rank <= 10
+UNION ALL SELECT DISTINCT network, 'source', NULL, source, NULL, NULL, NULL FROM links
+          WHERE (network, source) NOT IN (SELECT (network, target) FROM links)
+UNION ALL SELECT DISTINCT network, 'sink', NULL, NULL, target, NULL, NULL FROM links
+          WHERE (network, target) NOT IN (SELECT (network, source) FROM links)"""

@@ -17,6 +17,12 @@ def log_skeleton(spark, data_dir) -> DataFrame:
     return constraints.log_skeleton(claims(spark, data_dir))
 
 
+def log_skeleton_violations(spark, data_dir) -> DataFrame:
+    """Claim cases that break a constraint which four in five cases keep."""
+    log = claims(spark, data_dir)
+    return constraints.skeleton_violations(log, constraints.log_skeleton(log, 0.2))
+
+
 def declare_constraints(spark, data_dir) -> DataFrame:
     """Declare constraints with support and confidence over eighteen templates."""
     return constraints.declare(claims(spark, data_dir))

@@ -102,11 +102,35 @@ def filter_ocel_cc_length(spark, data_dir):
     return ops.filter_ocel_cc(orders(spark, data_dir), "length", (2, 50)).links()
 
 
+def ocel_filter_impact(spark, data_dir):
+    """How many events and objects each filter of this module leaves of the order log."""
+    o = orders(spark, data_dir)
+    components = ops.object_components(o)
+    return ops.filter_impact(
+        o,
+        {
+            "filter_ocel_time_range": ops.filter_ocel_time_range(o, WINDOW_START, WINDOW_END),
+            "filter_ocel_event_attribute": ops.filter_ocel_attribute(o, "activity", ["pick item"], level="event", retain=False),
+            "filter_ocel_object_attribute": ops.filter_ocel_attribute(o, "status", ["redelivered"], level="object", retain=True),
+            "filter_ocel_object_types": ops.filter_ocel_object_types(o, ["carrier"], retain=False),
+            "filter_ocel_cc_activity": ops.filter_ocel_cc(o, "activity", "failed delivery", components=components),
+            "filter_ocel_cc_object": ops.filter_ocel_cc(o, "object", CHOSEN_ORDER, components=components),
+            "filter_ocel_cc_otype": ops.filter_ocel_cc(o, "otype", "carrier", retain=False, components=components),
+            "filter_ocel_cc_length": ops.filter_ocel_cc(o, "length", (2, 50), components=components),
+        },
+    )
+
+
 def ocel_directly_follows(spark, data_dir):
     """Per object type, activity edges counted by event couple, by object and in total."""
     return ops.ocel_directly_follows(orders(spark, data_dir))
 
 
+def ocdfg_frequency_filter(spark, data_dir):
+    """Per object type, the activity edges above a fifth of the type's strongest edge."""
+    return ops.strongest_edges(ops.ocel_directly_follows(orders(spark, data_dir)), 0.2)
+
+
 def ocdfg_performance(spark, data_dir):
     """Per object type, each edge with its event couples and waiting time."""
     return ops.ocdfg_performance(orders(spark, data_dir))
@@ -223,3 +247,7 @@ def oc_petri_net(spark, data_dir):
 def oc_petri_net_from_dfg(spark, data_dir):
     """One Petri net per object type of the order log, mined from its directly-follows graph alone."""
     return ocpn.discover_oc_petri_net_from_dfg(orders(spark, data_dir))
+
+OCDFG_FREQUENCY_FILTER_SQL = f"""WITH edges AS ({OCEL_DIRECTLY_FOLLOWS_SQL}),
+shares AS (SELECT *, event_couples / max(event_couples) OVER (PARTITION BY object_type) AS share FROM edges)
+SELECT * FROM shares WHERE share > 0.2"""
