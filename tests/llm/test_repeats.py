@@ -1,5 +1,6 @@
 """Removal of repeated byte strings against a search for every string."""
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -49,6 +50,36 @@ def test_kept_bytes_match_a_search_for_every_string(documents, length):
     assert all(r.n_bytes == len((texts[r.doc_id] or "").encode()) for r in rows)
 
 
+def by_first_place(texts, length):
+    """Kept bytes of every text when each string stays where it stands first, texts in the order of their digests."""
+    data = {hashlib.md5(t.encode()).digest(): t.encode() for t in texts}
+    first = {}
+    for key, d in sorted(data.items()):
+        for i in range(len(d) - length + 1):
+            first.setdefault(d[i : i + length], (key, i))
+    for t in texts:
+        d, key = t.encode(), hashlib.md5(t.encode()).digest()
+        gone = bytearray(len(d))
+        for i in range(len(d) - length + 1):
+            if first[d[i : i + length]] != (key, i):
+                gone[i : i + length] = b"\1" * length
+        yield bytes(b for b, g in zip(d, gone, strict=True) if not g)
+
+
+@pytest.mark.parametrize("length", [40, 9])
+def test_one_occurrence_stays_of_passages_inside_larger_repeats(documents, length):
+    rng = random.Random(length)
+    letters = lambda n: "".join(rng.choices("abcdefgh é日", k=n))
+    texts = [t or "" for t in corpus(rng, length)]
+    for _ in range(12):
+        passage = letters(length + rng.randint(0, length))
+        for _ in range(3):
+            left, right = letters(2 * length), letters(2 * length)
+            texts += [letters(length) + left + passage + right + letters(length) for _ in range(rng.randint(2, 3))]
+    rows = repeats.remove_repeats(documents(texts), length, keep_first=True).collect()
+    assert {r.doc_id: bytes(r.kept) for r in rows} == dict(enumerate(by_first_place(texts, length)))
+
+
 def test_a_text_longer_than_a_block_is_read_in_pieces(documents):
     rng = random.Random(2)
     long = "".join(rng.choices("abcdefghijklmnop", k=BLOCK_BYTES + 5000))

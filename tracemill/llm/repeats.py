@@ -170,7 +170,8 @@ def repeated_ranges(texts: DataFrame, length: int, scratch: Scratch, keep_first:
         found = repeated if found is None else found.unionByName(repeated)
         if width is None:
             break
-        cores = classes.groupBy("core").agg(F.count("*").alias("n"), F.min("copies").alias("least")).where("n > 1 and least = 1")
+        # where every range has a copy, all strings are known to repeat, but not yet which of them is the first
+        cores = classes.groupBy("core").agg(F.count("*").alias("n"), F.min("copies").alias("least")).where("n > 1" if keep_first else "n > 1 and least = 1")
         open_ranges = classes.join(scratch.store(cores.select("core")), "core", "left_semi").select("place.*", "core", "copies")
         listed = open_ranges.groupBy("text_key").agg(F.collect_list(F.struct("start", "starts", "anchor", "core", "copies")).alias("ranges"))
         listed = scratch.store(listed)
