@@ -23,7 +23,7 @@ from tracemill.session import Scratch, ship_package
 #: Mean bytes of a chunk: a shared passage of 50 words then holds several whole chunks.
 CHUNK_BYTES = 32
 
-#: Least bytes of a run of repeated chunks. Shorter ones are common words, not copies.
+#: Least bytes of a run of repeated chunks inside a longer text. Shorter ones are common words, not copies.
 RUN_BYTES = 48
 
 #: Bytes that the gear hash remembers: it shifts by one bit for each.
@@ -51,14 +51,17 @@ def chunk_edges(data: np.ndarray, at: np.ndarray, mean: int) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def joined_runs(lists: pa.Array, least: int) -> pa.Array:
-    """Join the ``(start, size)`` of each list that touch, and drop runs of fewer than ``least`` bytes."""
+def joined_runs(lists: pa.Array, sizes: pa.Array, least: int) -> pa.Array:
+    """Join the ``(start, size)`` of each list that touch, and drop runs of fewer than ``least`` bytes.
+
+    A run that covers its whole text, whose bytes ``sizes`` gives, stays whatever its length.
+    """
     start, size = (lists.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(2))
     row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
     begins = np.append(True, (row[1:] != row[:-1]) | (start[1:] != (start + size)[:-1]))[: len(row)]
     first = np.flatnonzero(begins)
     length = np.add.reduceat(size, first) if len(first) else size
-    kept = length >= least
+    kept = (length >= least) | (length == sizes.to_numpy(zero_copy_only=False)[row[first]])
     first, length = first[kept], length[kept]
     of = np.append(0, np.cumsum(np.bincount(row[first], minlength=len(lists)))).astype(np.int32)
     spans = [pa.array(start[first]), pa.array(length.astype(np.int32))]
@@ -70,7 +73,7 @@ def repeated_chunks(docs: DataFrame, mean: int = CHUNK_BYTES, least: int = RUN_B
 
     Adds ``n_bytes``, ``n_chunks`` and ``removed``, the ``(start, size)`` in bytes of the runs of chunks
     that occur earlier in the same text or in a document of smaller id. The first occurrence stays, and so
-    do runs of fewer than ``least`` bytes. A missing id comes before all others; null and empty texts have
+    do runs of fewer than ``least`` bytes that are not the whole text. A missing id comes before all others; null and empty texts have
     no chunks.
     """
     scratch = Scratch(docs.sparkSession, "chunks")
@@ -113,4 +116,4 @@ def repeated_chunks(docs: DataFrame, mean: int = CHUNK_BYTES, least: int = RUN_B
     kind = "array<struct<start:int,size:int>>"
     rows = rows.drop("found").join(spans, "__row", "left").withColumn("removed", F.coalesce("removed", F.array().cast(kind))).drop("__row")
     pairs = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("size", T.IntegerType())]))
-    return map_columns(rows, ["removed"], {"removed": pairs}, lambda lists: iter([(slice(0, len(lists)), [joined_runs(lists, least)])]))
+    return map_columns(rows, ["removed", "n_bytes"], {"removed": pairs}, lambda lists, sizes: iter([(slice(0, len(lists)), [joined_runs(lists, sizes, least)])]))
