@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.llm import byte_bpe, chunks, decontaminate, language, pseudo_likelihood, repeats, shards, simhash, token_counts, topk
+from tracemill.llm import byte_bpe, chunks, decontaminate, divergence, language, pseudo_likelihood, repeats, set_join, shards, simhash, token_counts, topk
 
 SHARDS = 40
 
@@ -104,3 +104,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest id of its near-duplicates."""
     groups = simhash.simhash_groups(_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word shingles; the smallest id of each group is kept."""
+    groups = set_join.set_groups(_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words that mark each source."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))
