@@ -172,17 +172,16 @@ def _first_values(attrs: str, *without: str) -> Column:
     return F.map_from_arrays(keys, F.transform(keys, lambda k: F.filter(others, lambda x: x["key"] == k)[0]["value"]))
 
 
-def read_xes(spark: SparkSession, path: str) -> DataFrame:
-    """Read XES XML (plain or .gz) into a flat log: one row per event.
+#: The elements that hold typed attributes.
+ATTRIBUTE_KINDS = ("string", "date", "int", "float", "boolean")
 
-    Columns: case_id, position, activity, ts, resource, and as maps of text
-    attributes (all others of the event) and trace_attributes (those of its trace).
-    """
+
+def read_xes_traces(spark: SparkSession, path: str) -> DataFrame:
+    """Read XES XML (plain or .gz), one row per trace: its typed attributes ``trace`` and those of its ``events``."""
     traces = (
-        spark.read.format("xml").option("rowTag", "trace").option("ignoreSurroundingSpaces", False)
+        spark.read.format("xml").option("rowTag", "trace").option("ignoreSurroundingSpaces", False).option("recursiveFileLookup", True)
         .schema(XES_XML_SCHEMA).load(path)
     )
-    kinds = ("string", "date", "int", "float", "boolean")
 
     def typed(c, kind):
         empty = F.array().cast("array<struct<_key:string,_value:string>>")
@@ -191,9 +190,18 @@ def read_xes(spark: SparkSession, path: str) -> DataFrame:
             lambda a: F.named_struct(F.lit("key"), a["_key"], F.lit("kind"), F.lit(kind), F.lit("value"), a["_value"]),
         )
 
-    trace_attrs = F.flatten(F.array(*[typed(F.struct(*[F.col(k) for k in kinds]), k) for k in kinds]))
-    rows = traces.select(trace_attrs.alias("t"), F.posexplode("event").alias("position", "e"))
-    rows = rows.select("t", "position", F.flatten(F.array(*[typed(F.col("e"), k) for k in kinds])).alias("a"))
+    own = F.flatten(F.array(*[typed(F.struct(*[F.col(k) for k in ATTRIBUTE_KINDS]), k) for k in ATTRIBUTE_KINDS]))
+    events = F.transform("event", lambda e: F.flatten(F.array(*[typed(e, k) for k in ATTRIBUTE_KINDS])))
+    return traces.select(own.alias("trace"), events.alias("events"))
+
+
+def read_xes(spark: SparkSession, path: str) -> DataFrame:
+    """Read XES XML (plain or .gz) into a flat log: one row per event.
+
+    Columns: case_id, position, activity, ts, resource, and as maps of text
+    attributes (all others of the event) and trace_attributes (those of its trace).
+    """
+    rows = read_xes_traces(spark, path).select(F.col("trace").alias("t"), F.posexplode("events").alias("position", "a"))
     return rows.select(
         _first("t", CONCEPT_NAME).alias("case_id"),
         F.col("position").cast("int").alias("position"),
