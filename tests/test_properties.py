@@ -3,10 +3,12 @@
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tracemill.functions.gaps import GapMoments
 from tracemill.functions.log import directly_follows, variants
 from tracemill.functions.petri import alignment_cost
 from tracemill.functions.tree import tree_to_net
@@ -59,11 +61,42 @@ def test_edge_counts_sum_to_events_minus_cases(spark, cases):
 
 
 @SETTINGS
-@given(cases=cases_strategy, limit=st.sampled_from([64, 3, 0]))
-def test_temporal_profile_matches_brute_force(spark, cases, limit):
-    # the limit sends cases to the pairing path, the linear path, or both
-    profile = discovery.temporal_profile(_log(spark, cases), pair_case_limit=limit)
-    got = {(r.source, r.target): (r.n, r.mean_s, r.std_s) for r in profile.collect()}
+@given(cases=cases_strategy)
+def test_temporal_profile_matches_brute_force(spark, cases):
+    _check_profile(_log(spark, cases), cases)
+
+
+def test_gap_sums_go_on_in_the_next_portion():
+    rng = np.random.default_rng(1)
+    case, times = np.repeat(np.arange(4), [50, 1, 70, 30]).astype(str), np.sort(rng.integers(10**15, 11 * 10**14, 151))
+    columns = [pa.array(case), pa.array(rng.choice(list("abc"), 151)), times]
+    whole, parts = GapMoments(), GapMoments()
+    whole.add(*columns)
+    for i in range(0, 151, 7):
+        parts.add(*(c[i : i + 7] for c in columns))
+    rows = [{r["source"] + r["target"]: r for b in m.rows() for r in b.to_pylist()} for m in (whole, parts)]
+    assert rows[0].keys() == rows[1].keys() and len(rows[0]) == 9
+    for pair, row in rows[0].items():
+        assert all(np.isclose(row[k], rows[1][pair][k], rtol=1e-12) for k in ("n", "mean", "squares"))
+
+
+def test_temporal_profile_of_long_cases(spark):
+    """From a table in memory and a stored one, with gaps far apart and all alike."""
+    from tracemill.session import scratch_dir
+
+    rng = np.random.default_rng(0)
+    cases = [[("abcde"[rng.integers(5)], int(rng.integers(0, 2_000_000))) for _ in range(90)] for _ in range(3)]
+    cases += [[("a", 5), ("b", 5)], [("c", 0)], *[[("x", i), ("y", i + 1_440_000)] for i in range(40)]]
+    log = _log(spark, cases)
+    path = scratch_dir(spark, "long-cases")
+    log.write.parquet(path)
+    for table in (log, spark.read.parquet(path)):
+        profile = _check_profile(table.select("case_id", "activity", "ts", "seq"), cases)
+        assert profile["x", "y"] == (40, 86_400_000.0, 0.0)
+
+
+def _check_profile(log, cases):
+    got = {(r.source, r.target): (r.n, r.mean_s, r.std_s) for r in discovery.temporal_profile(log).collect()}
     gaps: dict = {}
     for evs in _ordered(cases):
         for i in range(len(evs)):
@@ -75,6 +108,7 @@ def test_temporal_profile_matches_brute_force(spark, cases, limit):
         assert n == len(g)
         assert np.isclose(mean, np.mean(g), rtol=1e-9, atol=1e-6)
         assert np.isclose(std, np.std(g, ddof=1) if len(g) > 1 else 0.0, rtol=1e-7, atol=1e-6)
+    return got
 
 
 @SETTINGS
@@ -122,22 +156,6 @@ def test_alignment_on_a_sequence_net_is_an_edit_distance(trace):
     assert alignment_cost(net, trace) == len(trace) + len(path) - 2 * _lcs(trace, path)
 
 
-def test_temporal_profile_paths_agree(spark):
-    cases = [[("a", 0), ("b", 5), ("a", 5), ("c", 9), ("b", 30), ("a", 31), ("c", 31)], [("a", 1), ("b", 2)],
-             [("c", 0), ("c", 0), ("c", 7), ("a", 8)], [("b", 3)]]
-    log = _log(spark, cases)
-    runs = [
-        {(r.source, r.target): (r.n, r.mean_s, r.std_s) for r in discovery.temporal_profile(log, pair_case_limit=k).collect()}
-        for k in (64, 3, 0)
-    ]
-    assert runs[0].keys() == runs[1].keys() == runs[2].keys()
-    for key, (n, mean, std) in runs[0].items():
-        for other in runs[1:]:
-            assert other[key][0] == n
-            assert np.isclose(other[key][1], mean, rtol=1e-9, atol=1e-9)
-            assert np.isclose(other[key][2], std, rtol=1e-9, atol=1e-9)
-
-
 @SETTINGS
 @given(cases=cases_strategy)
 def test_hot_cases_pair_the_same_way(spark, cases):

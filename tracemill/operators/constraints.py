@@ -82,7 +82,7 @@ def log_skeleton(log: DataFrame, noise: float = 0.0) -> DataFrame:
     counts = per.groupBy(F.col(ACTIVITY).alias("a"), F.col("cnt").alias("n")).agg(F.sum("n_cases").alias("k"))
     absent = one_row_join(with_a, n_all).select("a", F.lit(0).cast("bigint").alias("n"), (F.col("n_all") - F.col("n_with")).alias("k"))
     commonest = Window.partitionBy("a").orderBy(F.desc("k"), "n").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    frequencies = one_row_join(counts.unionByName(absent).where(F.col("k") > 0), n_all)
+    frequencies = one_row_join(counts.unionByName(absent).where(F.col("k") > 0).repartition("a"), n_all)
     # a count stays unless it and all rarer ones make up the noise
     frequencies = frequencies.withColumn("rest", F.sum("k").over(commonest)).where(F.col("rest") > noise * F.col("n_all") * _ROUNDING)
     return relations.select("x.relation", "a", "b", F.lit(None).cast("bigint").alias("n")).unionByName(

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracemill.functions.gaps import gap_moments
 from tracemill.functions.log import ACTIVITY, CASE, SEQ, TS, directly_follows, following, variants, with_position
 from tracemill.operators.stats import start_end_activities
 from tracemill.session import ship_package
@@ -96,66 +97,26 @@ def partial_order_variants(log: DataFrame) -> DataFrame:
     return groups.drop("form")
 
 
-PAIR_CASE_LIMIT = 64
+#: A spread below this part of the mean is rounding: gaps in microseconds that differ have a larger one.
+_ROUNDING = 1e-14
 
 
-def temporal_profile(log: DataFrame, pair_case_limit: int = PAIR_CASE_LIMIT) -> DataFrame:
+def temporal_profile(log: DataFrame) -> DataFrame:
     """Mean and sample std of the gap between every ordered pair of positions i < j in a case.
 
-    Short cases (at most ``pair_case_limit`` events, so at most
-    limit * (limit - 1) / 2 pairs each) pair their events directly: one
-    equi-join on the case, which is already partitioned by it. Longer cases
-    never pair events: :func:`_long_case_moments` works in events times
-    activities. Both give per-(source, target) count, mean and central second
-    moment, merged exactly with the parallel-variance rule.
+    Each task goes through its cases in order and keeps sums per pair of activities, so no pairs of events are made
+    (see :mod:`tracemill.functions.gaps`); the sums of all tasks are merged about their common mean.
     """
-    w_case = Window.partitionBy(CASE)
-    p = with_position(log, "pos").select(
-        CASE, "pos", F.col(ACTIVITY).alias("act"), F.unix_micros(TS).alias("t"), F.count(F.lit(1)).over(w_case).alias("n_case")
-    )
-    short = p.where(F.col("n_case") <= pair_case_limit)
-    a = short.select(CASE, F.col("pos").alias("pa"), F.col("act").alias("source"), F.col("t").alias("ta"))
-    b = short.select(CASE, F.col("pos").alias("pb"), F.col("act").alias("target"), F.col("t").alias("tb"))
-    pairs = a.join(b, CASE).where(F.col("pa") < F.col("pb")).select(
-        "source", "target", ((F.col("tb") - F.col("ta")) / 1e6).alias("gap")
-    )
-    s1 = pairs.groupBy("source", "target").agg(
-        F.count(F.lit(1)).alias("n1"),
-        F.avg("gap").alias("mean1"),
-        (F.var_pop("gap") * F.count(F.lit(1))).alias("m2_1"),
-    )
-    # long cases are found with a partial aggregation, so when there are none the
-    # adaptive plan drops their branch instead of recomputing the ordered events
-    long_ids = log.groupBy(CASE).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > pair_case_limit).select(CASE)
-    long_log = log.join(long_ids, CASE, "left_semi")
-    w_long = Window.partitionBy(CASE)
-    lp = with_position(long_log, "pos").select(
-        CASE,
-        "pos",
-        F.col(ACTIVITY).alias("act"),
-        ((F.unix_micros(TS) - F.min(F.unix_micros(TS)).over(w_long)) / 1e6).alias("t"),
-    )
-    s2 = _long_case_moments(lp)
-    j = s1.join(s2, ["source", "target"], "full_outer").select(
-        "source",
-        "target",
-        F.coalesce("n1", F.lit(0)).alias("n1"),
-        F.coalesce("n2", F.lit(0)).alias("n2"),
-        F.coalesce("mean1", F.lit(0.0)).alias("mean1"),
-        F.coalesce("mean2", F.lit(0.0)).alias("mean2"),
-        F.coalesce("m2_1", F.lit(0.0)).alias("m2_1"),
-        F.coalesce("m2_2", F.lit(0.0)).alias("m2_2"),
-    )
-    n = F.col("n1") + F.col("n2")
-    mean = (F.col("n1") * F.col("mean1") + F.col("n2") * F.col("mean2")) / n
-    m2 = F.col("m2_1") + F.col("m2_2") + F.col("n1") * F.col("n2") / n * F.pow(F.col("mean1") - F.col("mean2"), 2)
-    return j.select(
-        "source",
-        "target",
-        n.alias("n"),
-        mean.alias("mean_s"),
-        F.when(n > 1, F.sqrt(F.greatest(m2, F.lit(0.0)) / (n - 1))).otherwise(F.lit(0.0)).alias("std_s"),
-    )
+    ship_package(log.sparkSession)
+    events = log.select(CASE, ACTIVITY, TS, SEQ).repartition(CASE).sortWithinPartitions(CASE, TS, SEQ).select(CASE, ACTIVITY, F.unix_micros(TS))
+    parts = events.mapInArrow(gap_moments, "source string, target string, n long, mean double, squares double")
+    per_pair = parts.groupBy("source", "target").agg(F.sum("n").alias("n"), F.collect_list(F.struct("n", "mean", "squares")).alias("parts"))  # one for each task
+    least = F.array_min(F.transform("parts", lambda p: p["mean"]))
+    mean = least + F.aggregate("parts", F.lit(0.0), lambda total, p: total + p["n"] * (p["mean"] - least)) / F.col("n")
+    squares = F.aggregate("parts", F.lit(0.0), lambda total, p: total + p["squares"] + p["n"] * (p["mean"] - F.col("mean_s")) * (p["mean"] - F.col("mean_s")))
+    spread = F.when(F.col("n") > 1, F.sqrt(F.col("squares") / (F.col("n") - 1))).otherwise(0.0)
+    merged = per_pair.withColumn("mean_s", mean).withColumn("squares", squares).withColumn("std_s", spread)
+    return merged.select("source", "target", "n", "mean_s", F.when(F.col("std_s") > _ROUNDING * F.abs("mean_s"), F.col("std_s")).otherwise(0.0).alias("std_s"))
 
 
 def temporal_deviations(log: DataFrame, limit: float) -> DataFrame:
@@ -174,62 +135,6 @@ def temporal_deviations(log: DataFrame, limit: float) -> DataFrame:
     )
 
 
-def _long_case_moments(p: DataFrame) -> DataFrame:
-    """Per (source, target): n2, mean2 and m2_2 of the gaps in long cases, without pairing events.
-
-    1. at every event k of activity a, the running count, mean and central
-       second moment of the times of a's events up to k (window per case and
-       activity, Spark's stable moment aggregates, case-relative seconds);
-    2. every event j meets each activity a of its case and takes the running
-       statistics of the last a-event before it (a ``last`` over the merged
-       rows of the same window), which describe all gaps (a at i, b at j);
-    3. the groups of gaps are merged per (a, b): a first pass gives each
-       pair's mean, a second sums the groups' moments about it, so no large
-       sums of squares cancel.
-    """
-    upto = Window.partitionBy(CASE, "act").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = p.select(
-        CASE,
-        F.col("act").alias("a"),
-        "pos",
-        F.lit(1).alias("kind"),
-        F.lit(None).cast("string").alias("b"),
-        F.lit(None).cast("double").alias("t"),
-        F.struct(
-            F.count(F.lit(1)).over(upto).alias("n"),
-            F.avg("t").over(upto).alias("mean_t"),
-            (F.var_pop("t").over(upto) * F.count(F.lit(1)).over(upto)).alias("m2"),
-        ).alias("st"),
-    )
-    case_acts = p.select(CASE, F.col("act").alias("a")).distinct()
-    probes = p.join(case_acts, CASE).select(
-        CASE, "a", "pos", F.lit(0).alias("kind"), F.col("act").alias("b"), "t", F.lit(None).alias("st")
-    )
-    # at equal positions the probe (kind 0) sorts first, so an event never sees itself
-    before = Window.partitionBy(CASE, "a").orderBy("pos", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = running.unionByName(probes.select(*running.columns))
-    groups = (
-        merged.select("kind", "a", "b", "t", F.last("st", ignorenulls=True).over(before).alias("st"))
-        .where((F.col("kind") == 0) & F.col("st").isNotNull())
-        .select(
-            F.col("a").alias("source"),
-            F.col("b").alias("target"),
-            F.col("st.n").alias("n"),
-            (F.col("t") - F.col("st.mean_t")).alias("mean_gap"),
-            F.col("st.m2").alias("m2"),
-        )
-    )
-    means = groups.groupBy("source", "target").agg(
-        F.sum("n").alias("n2"), (F.sum(F.col("n") * F.col("mean_gap")) / F.sum("n")).alias("mean2")
-    )
-    spread = (
-        groups.join(means.select("source", "target", F.col("mean2").alias("m")), ["source", "target"])
-        .groupBy("source", "target")
-        .agg(F.sum(F.col("m2") + F.col("n") * F.pow(F.col("mean_gap") - F.col("m"), 2)).alias("m2_2"))
-    )
-    return means.join(spread, ["source", "target"])
-
-
 def start_activities(log: DataFrame) -> DataFrame:
     return start_end_activities(log).where(F.col("kind") == "start").select(ACTIVITY, "n_cases")
 
