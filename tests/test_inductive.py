@@ -51,6 +51,32 @@ def test_loop_and_optional(spark):
     assert _shape(tree) == "seq(a, loop(b, c), xor(tau, d))"
 
 
+def test_concurrent_activity_of_a_log_without_a_cut(spark):
+    traces = [list("abxc"), list("ab"), list("abcabc")]
+    log = _log(spark, traces)
+    assert _shape(inductive.discover_log_tree(log)) == "and(xor(tau, loop(c, tau)), seq(loop(seq(a, b), tau), xor(tau, x)))"
+    _fits(log, traces)
+
+
+def test_repetition_of_the_whole_log(spark):
+    traces = [list("abc"), list("abcabc"), list("ac"), list("acabcac")]
+    log = _log(spark, traces)
+    assert _shape(inductive.discover_log_tree(log)) == "loop(seq(a, xor(tau, b), c), tau)"
+    _fits(log, traces)
+
+
+def test_repetition_that_starts_before_its_end(spark):
+    traces = [list("abcd"), list("abcabcd"), list("abab"), list("abcdabcabd"), list("abcbd")]
+    log = _log(spark, traces)
+    assert "tau, xor(" not in _shape(inductive.discover_log_tree(log))  # no part that takes anything
+    _fits(log, traces)
+
+
+def _fits(log, traces):
+    net = tree_to_net(inductive.collect_trees(inductive.discover_log_tree(log))["log"], "own")
+    assert [alignment_cost(net, t) for t in traces] == [0] * len(traces)
+
+
 def test_row_order_and_partitioning_do_not_change_the_tree(spark):
     log = _log(spark, SEQ_AND_XOR + [["a", "x"], ["a", "b", "b", "c", "d"]])
     one = _shape(inductive.discover_log_tree(log))

@@ -15,9 +15,14 @@ once; this module decides, per node, how its sublog splits:
 
 When no cut exists and ``noise`` > 0, edges weaker than ``noise`` times the
 strongest edge leaving their source are ignored and the cuts are tried again
-(infrequent-behaviour variant). Then the fall-throughs apply: an activity that
-occurs once in every trace runs in parallel with the rest, else the flower
-model accepts any sequence.
+(infrequent-behaviour variant). Then the fall-throughs apply, the first that fits:
+
+* an activity that occurs once in every trace runs in parallel with the rest;
+* an activity runs in parallel with the rest if the others have a cut without it
+  (:func:`decide_stuck`, which needs the graphs without each activity);
+* the whole sublog is a loop without a redo part, cut where an end activity is
+  followed by a start activity, or else before each start activity;
+* the flower model accepts any sequence.
 """
 
 from __future__ import annotations
@@ -51,7 +56,9 @@ class Decision:
     the sublog is split among the children: ``project`` (each child keeps the
     events of its part), ``xor`` (each trace goes whole to the part holding most
     of its events), ``loop`` (runs of body and redo events), ``skip`` (child 0 is
-    silent, child 1 gets the non-empty traces) or ``none`` (no open children).
+    silent, child 1 gets the non-empty traces), ``restart`` (child 0 gets the runs
+    between restarts, and ``parts`` are the activities that only start a run, only
+    end one, and do both), ``stuck`` (see :func:`decide_stuck`) or ``none`` (no open children).
     ``parts`` lists, per child, its activities; ``terminal`` holds fixed subtree
     rows ``(relative_path, operator, label)`` decided without a sublog.
     """
@@ -251,6 +258,25 @@ def decide(st: NodeStats, noise: float = 0.0) -> Decision:
     for a in acts:
         if st.once.get(a, 0) == st.n_traces:
             return Decision("and", mode="project", parts=[[a], [b for b in acts if b != a]])
+    return Decision("stuck", mode="stuck")
+
+
+def decide_stuck(st: NodeStats, without: dict[str, NodeStats], noise: float = 0.0) -> Decision:
+    """Resolve a node that has no cut, given its graph without each of its activities."""
+    acts = sorted(set(st.starts) | set(st.ends) | {a for edge in st.edges for a in edge})
+    for a in acts:
+        rest = [b for b in acts if b != a]
+        graph = without[a]
+        found = _find_cut(rest, graph.edges, graph.starts, graph.ends)
+        if found is None and noise > 0:
+            found = _find_cut(rest, *_filtered(graph, noise))
+        if found is not None:
+            return Decision("and", mode="project", parts=[[a], rest])
+    _, starts, ends = _filtered(st, noise)
+    for last in (set(ends), set(acts)):
+        if any(a in last and b in starts for a, b in st.edges):
+            parts = [sorted(set(starts) - last), sorted(last - set(starts)), sorted(last & set(starts))]
+            return Decision("loop", mode="restart", parts=parts, terminal=[("1", "tau", None)])
     return flower(acts)
 
 

@@ -8,7 +8,8 @@ to weighted variants. Each round
    counts, activity counts and empty traces (partial aggregations; their size
    is bounded by nodes x activities squared, never by the log);
 2. decides a cut per node with ``applyInPandas`` on that small graph
-   (:mod:`tracemill.functions.cuts`);
+   (:mod:`tracemill.functions.cuts`); nodes without a cut get a second look at
+   their graphs without each activity;
 3. joins the per-node activity-to-child map back to the variants and splits
    every variant with array functions into its children's sub-traces;
 4. regroups the sub-traces into weighted variants of the children and
@@ -27,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracemill.functions.cuts import NodeStats, decide, tree_from_dfg
+from tracemill.functions.cuts import Decision, NodeStats, decide, decide_stuck, tree_from_dfg
 from tracemill.functions.log import variants as log_variants
 from tracemill.functions.tree import MAX_TREE_NODES, TreeNode, build_tree, net_rows, tree_to_bpmn, tree_to_net, tree_to_powl
 from tracemill.session import checkpoint_dir, ship_package
@@ -103,20 +104,65 @@ def stats_from_rows(pdf: pd.DataFrame) -> NodeStats:
     return st
 
 
+def _decision_rows(model: str, node: str, d: Decision) -> pd.DataFrame:
+    if d.mode == "stuck":
+        rows = [("stuck", model, node, None, None, d.mode, 0, None, None)]
+    else:
+        rows = [("node", model, node, d.operator, d.label, d.mode, len(d.parts), None, None)]
+    for rel, op, label in d.terminal:
+        rows.append(("node", model, f"{node}.{rel}", op, label, "none", 0, None, None))
+    if d.mode not in ("none", "stuck"):
+        for i, part in enumerate(d.parts):
+            for a in part:
+                rows.append(("assign", model, node, d.operator, None, d.mode, len(d.parts), a, i))
+        # a node splits even when a part is empty (the skip mode's silent child)
+        rows.append(("assign", model, node, d.operator, None, d.mode, len(d.parts), None, -1))
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in DECISION_SCHEMA.split(", ")])
+
+
 def _decider(noise: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        model, node = pdf[MODEL].iloc[0], pdf[NODE].iloc[0]
-        d = decide(stats_from_rows(pdf), noise)
-        rows = [("node", model, node, d.operator, d.label, d.mode, len(d.parts), None, None)]
-        for rel, op, label in d.terminal:
-            rows.append(("node", model, f"{node}.{rel}", op, label, "none", 0, None, None))
-        if d.mode != "none":
-            for i, part in enumerate(d.parts):
-                for a in part:
-                    rows.append(("assign", model, node, d.operator, None, d.mode, len(d.parts), a, i))
-            # a node splits even when a part is empty (the skip mode's silent child)
-            rows.append(("assign", model, node, d.operator, None, d.mode, len(d.parts), None, -1))
-        return pd.DataFrame(rows, columns=[c.split()[0] for c in DECISION_SCHEMA.split(", ")])
+        return _decision_rows(pdf[MODEL].iloc[0], pdf[NODE].iloc[0], decide(stats_from_rows(pdf), noise))
+
+    return run
+
+
+def graphs_without(open_nodes: DataFrame) -> DataFrame:
+    """The graph of each node, and what taking out one activity ``gone`` changes in it.
+
+    Rows ``(model_id, node_id, gone, kind, a, b, n)`` of edges, starts and ends; ``gone`` is null for the whole
+    graph. A variant without an activity changes nothing, so it counts only for those that it has.
+    """
+    v, w = F.col("variant"), F.col("n_cases").cast("bigint")
+    none = F.lit(None).cast("string")
+
+    def items(gone, x, n):
+        item = lambda kind, a, b: F.struct(gone.alias("gone"), F.lit(kind).alias("kind"), a.alias("a"), b.alias("b"), n.alias("n"))
+        edges = F.transform(F.sequence(F.lit(1), F.size(x) - 1), lambda i: item("edge", F.get(x, i - 1), F.get(x, i)))
+        ends = F.array(item("start", F.get(x, F.lit(0)), none), item("end", F.element_at(x, -1), none))
+        return F.when(F.size(x) > 1, F.concat(edges, ends)).when(F.size(x) == 1, ends).otherwise(F.array().cast("array<struct<gone:string,kind:string,a:string,b:string,n:bigint>>"))
+
+    changes = F.flatten(F.transform(F.array_distinct(v), lambda a: F.concat(items(a, F.filter(v, lambda x: x != a), w), items(a, v, -w))))
+    rows = open_nodes.where(F.size(v) > 0).select(MODEL, NODE, F.explode(F.concat(items(none, v, w), changes)).alias("i"))
+    return rows.groupBy(MODEL, NODE, "i.gone", "i.kind", "i.a", "i.b").agg(F.sum("i.n").alias("n")).where(F.col("n") != 0)
+
+
+def _unsticker(noise: float):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        whole, changes = NodeStats(), {}
+        for gone, kind, a, b, n in pdf[["gone", "kind", "a", "b", "n"]].itertuples(index=False, name=None):
+            if gone is None:
+                {"edge": whole.edges, "start": whole.starts, "end": whole.ends}[kind][(a, b) if kind == "edge" else a] = int(n)
+            else:
+                changes.setdefault(gone, []).append((kind, (a, b) if kind == "edge" else a, int(n)))
+        without = {}
+        for gone, items in changes.items():
+            graph = {"edge": dict(whole.edges), "start": dict(whole.starts), "end": dict(whole.ends)}
+            for kind, key, n in items:
+                graph[kind][key] = graph[kind].get(key, 0) + n
+            edges, starts, ends = ({key: n for key, n in graph[kind].items() if n} for kind in ("edge", "start", "end"))
+            without[gone] = NodeStats(edges=edges, starts=starts, ends=ends)
+        return _decision_rows(pdf[MODEL].iloc[0], pdf[NODE].iloc[0], decide_stuck(whole, without, noise))
 
     return run
 
@@ -154,12 +200,23 @@ def _pieces() -> F.Column:
         runs,
         F.when(F.element_at(runs, -1)["ci"] == 1, empty_body).otherwise(no_piece),
     )
+    # a new run begins at an activity that starts runs (0 or 2) behind one that ends them (1 or 2)
+    restart = F.expr(
+        f"""aggregate(variant, cast(array() as {run_type}), (acc, x) ->
+            CASE WHEN size(acc) > 0 AND NOT coalesce(try_element_at(assign, x) IN (0, 2)
+                      AND try_element_at(assign, element_at(element_at(acc, -1).sub, -1)) IN (1, 2), false)
+                 THEN concat(slice(acc, 1, size(acc) - 1),
+                             array(named_struct('ci', 0, 'sub', concat(element_at(acc, -1).sub, array(x)))))
+                 ELSE concat(acc, array(named_struct('ci', 0, 'sub', array(x))))
+            END)"""
+    )
     mode = F.col("mode")
     return (
         F.when(mode == "project", project)
         .when(mode == "xor", xor)
         .when(mode == "skip", skip)
         .when(mode == "loop", loop)
+        .when(mode == "restart", restart)
     )
 
 
@@ -203,6 +260,13 @@ def discover_tree(weighted: DataFrame, noise: float = 0.0, max_rounds: int | Non
         decisions = (
             node_stats(open_nodes).groupBy(MODEL, NODE).applyInPandas(_decider(noise), DECISION_SCHEMA).persist()
         )
+        held.append(decisions)
+        stuck = decisions.where(F.col("row_kind") == "stuck").select(MODEL, NODE)
+        if not stuck.isEmpty():
+            graphs = graphs_without(open_nodes.join(stuck, [MODEL, NODE], "left_semi"))
+            found = graphs.groupBy(MODEL, NODE).applyInPandas(_unsticker(noise), DECISION_SCHEMA)
+            decisions = decisions.where(F.col("row_kind") != "stuck").unionByName(found).repartition(NODE).persist()
+            held.append(decisions)
         decided.append(decisions.where(F.col("row_kind") == "node").select(MODEL, NODE, "operator", "label"))
         assign = (
             decisions.where(F.col("row_kind") == "assign")
@@ -213,7 +277,7 @@ def discover_tree(weighted: DataFrame, noise: float = 0.0, max_rounds: int | Non
                 ).alias("assign")
             )
         ).persist()
-        held += [decisions, assign]
+        held.append(assign)
         size = assign.agg(F.count(F.lit(1)).alias("nodes"), F.sum(F.size("assign")).alias("entries")).first()
         if size["nodes"] == 0:
             break
