@@ -172,3 +172,23 @@ def test_discovered_nets_round_trip_through_the_stored_layout(spark, algorithm):
     nets = collect_nets(*net_layout(discover_petri_net(log, algorithm)))
     replay = conf.token_replay_cases(log, nets[algorithm])
     assert replay.where(~F.col("is_fit")).count() == 0
+
+
+def test_alignment_on_twenty_optional_parallel_branches():
+    rows = [("0", "and", None)]
+    for i in range(20):
+        rows += [(f"0.{i}", "xor", None), (f"0.{i}.0", "tau", None), (f"0.{i}.1", "activity", f"a{i}")]
+    net = tree_to_net(build_tree(rows), "wide")
+    assert alignment_cost(net, [f"a{i}" for i in range(0, 20, 2)]) == 0
+    assert alignment_cost(net, ["a3", "a3", "unknown", "a1"]) == 2
+    assert alignment_cost(net, []) == 0
+
+
+def test_a_net_that_cannot_end_has_no_alignment():
+    from tracemill.sources.nets import build_net
+
+    nodes = [{"node_id": "p", "node_kind": "place", "label": None, "initial_tokens": 1, "final_tokens": 0},
+             {"node_id": "q", "node_kind": "place", "label": None, "initial_tokens": 0, "final_tokens": 2},
+             {"node_id": "t", "node_kind": "transition", "label": "a"}]
+    with pytest.raises(ValueError, match="no alignment"):
+        alignment_cost(build_net("stuck", nodes, [("p", "t"), ("t", "q")]), ["a"])
