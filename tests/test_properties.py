@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tracemill.functions.gaps import GapMoments
-from tracemill.functions.log import directly_follows, variants
+from tracemill.functions.log import directly_follows, following, variants, with_position
 from tracemill.functions.petri import alignment_cost
 from tracemill.functions.tree import tree_to_net
 from tracemill.operators import discovery, filters, inductive
@@ -156,38 +156,33 @@ def test_alignment_on_a_sequence_net_is_an_edit_distance(trace):
     assert alignment_cost(net, trace) == len(trace) + len(path) - 2 * _lcs(trace, path)
 
 
-@SETTINGS
-@given(cases=cases_strategy)
-def test_hot_cases_pair_the_same_way(spark, cases):
-    # every case above one event counts as hot here, so both routes are used
-    log = _log(spark, cases)
-    cols = ["case_id", "source", "target", "source_ts", "target_ts", "gap_s", "source_resource", "target_resource"]
-    plain = directly_follows(log, extra=("resource",)).select(*cols)
-    split = directly_follows(log, extra=("resource",), hot_case_events=1).select(*cols)
-    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
-
-
-@SETTINGS
-@given(cases=cases_strategy)
-def test_hot_cases_number_the_same_way(spark, cases):
-    from tracemill.functions.log import with_position
-
-    log = _log(spark, cases)
-    plain = with_position(log, "pos").select("case_id", "seq", "pos")
-    split = with_position(log, "pos", hot_case_events=2).select("case_id", "seq", "pos")
-    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
+def _by_case(log):
+    events = {}
+    for r in sorted(log.collect(), key=lambda r: (r.case_id, r.ts, r.seq)):
+        events.setdefault(r.case_id, []).append(r)
+    return events
 
 
 @SETTINGS
-@given(cases=cases_strategy)
-def test_hot_cases_look_ahead_the_same_way(spark, cases):
-    from tracemill.functions.log import following
-
-    log = _log(spark, cases)
-    cols = ["case_id", "seq", "activity_1", "activity_2", "ts_2"]
-    plain = following(log, ["activity", "ts"], 2).select(*cols)
-    split = following(log, ["activity", "ts"], 2, hot_case_events=2).select(*cols)
-    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
+@given(cases=cases_strategy, days=st.sampled_from([0, 1, 20, 45]))
+def test_events_see_what_follows_in_later_months(spark, cases, days):
+    """Events ``days`` times their minute apart lie in one part of their case or in many."""
+    log = _log(spark, cases).withColumn("ts", F.expr(f"ts + make_interval(0, 0, 0, minute(ts) * {days})")).repartition("case_id")
+    events = _by_case(log)
+    ahead = {(r.case_id, r.seq): r for r in following(log, ["activity", "ts"], 2).collect()}
+    assert len(ahead) == log.count()
+    places = {(r.case_id, r.seq): r.pos for r in with_position(log, "pos").collect()}
+    pairs = directly_follows(log, extra=("resource",)).collect()
+    want = []
+    for case, rows in events.items():
+        for i, row in enumerate(rows):
+            found = ahead[case, row.seq]
+            for k in (1, 2):
+                later = rows[i + k] if i + k < len(rows) else None
+                assert (found[f"activity_{k}"], found[f"ts_{k}"]) == ((later.activity, later.ts) if later else (None, None))
+            assert places[case, row.seq] == i + 1
+        want += [(case, a.activity, b.activity, a.ts, b.ts, a.resource, b.resource, (b.ts - a.ts).total_seconds()) for a, b in zip(rows, rows[1:])]
+    assert sorted(map(tuple, pairs), key=repr) == sorted(want, key=repr)
 
 
 @SETTINGS

@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tracemill.functions.sequence import consecutive_pairs, positions
-
 CASE = "case_id"
 ACTIVITY = "activity"
 TS = "ts"
@@ -93,105 +91,63 @@ def top_variants(log: DataFrame, k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n_cases"), F.asc("variant"))))
 
 
-HOT_CASE_EVENTS = 1_000_000
+#: Events of a case this long apart may be ordered by different tasks: 30 days in microseconds.
+SPAN = 30 * 24 * 3600 * 1_000_000
 
 
-def directly_follows(log: DataFrame, extra: tuple[str, ...] = (), hot_case_events: int = HOT_CASE_EVENTS) -> DataFrame:
-    """Each pair of consecutive events of a case.
+def _slot() -> Column:
+    """A part of a case: its events within one span of time. One struct, so that rows are always dealt by both."""
+    return F.struct(F.col(CASE), F.floor(F.unix_micros(F.col(TS)) / SPAN).alias("span"))
 
-    Columns: case_id, source, target, source_ts, target_ts, gap_s, and for every
-    name in ``extra`` the earlier event's value as ``source_<name>`` and the later
-    one's as ``target_<name>``.
 
-    Cases are ordered by a window per case. A case with more than
-    ``hot_case_events`` events would put all of them into one task, so such
-    cases (found by a partial count per case) are paired by the range-partitioned
-    primitive instead, which spreads one case over many tasks.
-    """
-    hot = _hot_cases(log, hot_case_events)
-    if hot is None:
-        return _window_pairs(log, extra)
-    normal = _window_pairs(log.join(hot, CASE, "left_anti"), extra)
-    return normal.unionByName(_range_pairs(log.join(hot, CASE, "left_semi"), extra))
-
-
-def following(log: DataFrame, columns: list[str], steps: int, hot_case_events: int = HOT_CASE_EVENTS) -> DataFrame:
+def following(log: DataFrame, columns: list[str], steps: int) -> DataFrame:
     """The log with, for k = 1..steps, the k-th next event's ``columns`` as ``<column>_<k>`` (null past the end).
 
-    A window per case gives the leads. Cases above ``hot_case_events`` events
-    are numbered by the range-partitioned primitive and joined to themselves
-    on (case, position + k), which spreads one case over many tasks.
+    Events are ordered within parts of a case, one for each span of time, so a case that holds a large share of
+    the log spreads over many tasks. Only the first and last events of the parts meet in a second window, which
+    finds what follows a part's last events.
     """
-    hot = _hot_cases(log, hot_case_events)
-    if hot is None:
-        return _window_following(log, columns, steps)
-    normal = _window_following(log.join(hot, CASE, "left_anti"), columns, steps)
-    p = positions(log.join(hot, CASE, "left_semi"), CASE, [TS, SEQ], "_pos")
-    out = p
-    for k in range(1, steps + 1):
-        nxt = p.select(CASE, (F.col("_pos") - k).alias("_pos"), *[F.col(c).alias(f"{c}_{k}") for c in columns])
-        out = out.join(nxt, [CASE, "_pos"], "left")
-    return normal.unionByName(out.drop("_pos").select(*normal.columns))
-
 
-def _window_following(log: DataFrame, columns: list[str], steps: int) -> DataFrame:
-    w = event_order()
-    return log.select("*", *[F.lead(c, k).over(w).alias(f"{c}_{k}") for k in range(1, steps + 1) for c in columns])
+    def ahead(order: WindowSpec) -> list[Column]:
+        return [F.lead(c, k).over(order).alias(f"{c}_{k}") for k in range(1, steps + 1) for c in columns]
 
+    part = Window.partitionBy("_slot").orderBy(TS, SEQ)
+    rows = log.withColumn("_slot", _slot()).select(
+        *log.columns, *ahead(part), F.row_number().over(part).alias("_from"), F.lead(F.lit(True), steps).over(part).isNotNull().alias("_inside")
+    )
+    inside = rows.where("_inside").drop("_from", "_inside")
+    seams = rows.where(~F.col("_inside") | (F.col("_from") <= steps)).select(*log.columns, "_inside", *ahead(event_order()))
+    return inside.unionByName(seams.where(~F.col("_inside")).drop("_inside"))
 
-def _hot_cases(log: DataFrame, hot_case_events: int) -> DataFrame | None:
-    """The ids of cases above ``hot_case_events`` events, or None when there are none."""
-    hot = log.groupBy(CASE).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_case_events).select(CASE)
-    return None if hot.limit(1).count() == 0 else hot
 
+def directly_follows(log: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Each pair of consecutive events of a case.
 
-def _window_pairs(log: DataFrame, extra: tuple[str, ...]) -> DataFrame:
-    w = event_order()
-    cols = [
-        F.col(CASE),
+    Columns: case_id, source, target, source_ts, target_ts, gap_s, and for every
+    name in ``extra`` the earlier event's value as ``source_<name>`` and the later
+    one's as ``target_<name>``.
+    """
+    columns = list(dict.fromkeys([ACTIVITY, TS, *extra]))
+    pairs = following(log.select(*dict.fromkeys([CASE, SEQ, *columns])), columns, 1).where(F.col(f"{ACTIVITY}_1").isNotNull())
+    return pairs.select(
+        CASE,
         F.col(ACTIVITY).alias("source"),
-        F.lead(ACTIVITY).over(w).alias("target"),
+        F.col(f"{ACTIVITY}_1").alias("target"),
         F.col(TS).alias("source_ts"),
-        F.lead(TS).over(w).alias("target_ts"),
-    ]
-    for name in extra:
-        cols.append(F.col(name).alias(f"source_{name}"))
-        cols.append(F.lead(name).over(w).alias(f"target_{name}"))
-    return (
-        log.select(*cols)
-        .where(F.col("target").isNotNull())
-        .withColumn("gap_s", seconds_between("target_ts", "source_ts"))
+        F.col(f"{TS}_1").alias("target_ts"),
+        *[F.col(c).alias(n) for name in extra for c, n in ((name, f"source_{name}"), (f"{name}_1", f"target_{name}"))],
+        seconds_between(f"{TS}_1", TS).alias("gap_s"),
     )
 
 
-def _range_pairs(log: DataFrame, extra: tuple[str, ...]) -> DataFrame:
-    carry = [ACTIVITY, TS, *extra]
-    p = consecutive_pairs(log, CASE, [TS, SEQ], carry)
-    cols = [
-        F.col(CASE),
-        F.col(ACTIVITY).alias("source"),
-        F.col(f"next_{ACTIVITY}").alias("target"),
-        F.col(TS).alias("source_ts"),
-        F.col(f"next_{TS}").alias("target_ts"),
-    ]
-    for name in extra:
-        cols.append(F.col(name).alias(f"source_{name}"))
-        cols.append(F.col(f"next_{name}").alias(f"target_{name}"))
-    return p.select(*cols).withColumn("gap_s", seconds_between("target_ts", "source_ts"))
-
-
-def with_position(log: DataFrame, name: str = "position", hot_case_events: int = HOT_CASE_EVENTS) -> DataFrame:
-    """Number each case's events 1, 2, ... in (ts, seq) order.
-
-    As in :func:`directly_follows`, cases above ``hot_case_events`` events are
-    numbered by the range-partitioned primitive instead of a per-case window.
-    """
-    hot = _hot_cases(log, hot_case_events)
-    if hot is None:
-        return log.withColumn(name, F.row_number().over(event_order()))
-    normal = log.join(hot, CASE, "left_anti").withColumn(name, F.row_number().over(event_order()))
-    big = positions(log.join(hot, CASE, "left_semi"), CASE, [TS, SEQ], name)
-    return normal.unionByName(big.select(*normal.columns))
+def with_position(log: DataFrame, name: str = "position") -> DataFrame:
+    """Number each case's events 1, 2, ... in (ts, seq) order: within a part of the case, then behind earlier parts."""
+    rows = log.withColumn("_slot", _slot())
+    sizes = rows.groupBy("_slot").agg(F.count("*").alias("_size"))
+    earlier = Window.partitionBy(f"_slot.{CASE}").orderBy("_slot.span").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("_slot", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_slot").orderBy(TS, SEQ))
+    return rows.withColumn("_place", place).join(before, "_slot").select(*log.columns, (F.col("_before") + F.col("_place")).alias(name))
 
 
 def one_row(*frames: DataFrame) -> DataFrame:

@@ -6,13 +6,16 @@ count next to its normalised weight.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracemill.functions.log import ACTIVITY, CASE, RESOURCE, directly_follows, following, one_row, with_position
-from tracemill.session import Scratch
+from tracemill.functions.log import ACTIVITY, CASE, RESOURCE, SEQ, TS, directly_follows, following, one_row
+from tracemill.session import Scratch, ship_package
 
 
 def _with_resource(log: DataFrame, resource_key: str) -> DataFrame:
@@ -41,46 +44,40 @@ def handover_network(log: DataFrame, resource_key: str = RESOURCE) -> DataFrame:
     return _normalise(counts, "n", total).select("source", "target", "n", "weight")
 
 
-# Beyond this distance 0.5 ** (d - 1) is exactly 0.0 in double precision, so the
-# band join below loses nothing for beta = 0.5; other betas get their own band.
-def _decay_band(beta: float) -> int:
-    import math
+def _decayed_handovers(beta: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Scores of one partition: each resource of a case keeps a sum that falls by ``beta`` with every event."""
 
-    if beta <= 0.0:
-        return 1
-    if beta >= 1.0:
-        raise ValueError("beta must be < 1 for a bounded band; use working_together for beta = 1")
-    # smallest d with beta ** (d - 1) == 0.0 in float64
-    d = int(math.ceil(1 + 1100 / -math.log2(beta)))
-    while d > 1 and beta ** (d - 2) == 0.0:
-        d -= 1
-    return d
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores: dict[tuple[str, str], float] = defaultdict(float)
+        now, sums = None, {}
+        for batch in batches:
+            for case, resource in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if case != now:
+                    now, sums = case, {}
+                for earlier, weight in sums.items():
+                    scores[earlier, resource] += weight
+                sums = {r: w * beta for r, w in sums.items() if w * beta > 0}
+                sums[resource] = sums.get(resource, 0.0) + 1.0
+        if scores:
+            source, target = zip(*scores, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(source), pa.array(target), pa.array(list(scores.values()), pa.float64())], names=["source", "target", "score"])
+
+    return run
 
 
 def handover_network_decay(log: DataFrame, beta: float = 0.5, resource_key: str = RESOURCE) -> DataFrame:
     """Handovers at every distance d = j - i >= 1 within a case, weighted beta ** (d - 1).
 
-    A band join: events are cut into blocks of ``band`` positions and each block
-    joins only itself and the next one, so the work is linear in events times
-    the band, also for a very long case.
+    Each event meets the resources that came before it in its case, not their events, so the work is events
+    times resources of a case.
     """
     if not 0.0 <= beta < 1.0:
         raise ValueError("beta must be in [0, 1)")
-    log = _with_resource(log, resource_key)
-    band = _decay_band(beta)
-    r = with_position(log.where(F.col(RESOURCE).isNotNull()), "pos").select(CASE, "pos", RESOURCE)
-    r = r.withColumn("blk", F.floor((F.col("pos") - 1) / band))
-    a = r.select(CASE, F.col("blk").alias("blk"), F.col("pos").alias("i"), F.col(RESOURCE).alias("source"))
-    b = r.select(
-        CASE,
-        F.explode(F.array(F.col("blk"), F.col("blk") - 1)).alias("blk"),
-        F.col("pos").alias("j"),
-        F.col(RESOURCE).alias("target"),
-    )
-    pairs = a.join(b, [CASE, "blk"]).where((F.col("j") > F.col("i")) & (F.col("j") - F.col("i") < band))
-    scores = pairs.groupBy("source", "target").agg(
-        F.sum(F.pow(F.lit(float(beta)), F.col("j") - F.col("i") - 1)).alias("score")
-    ).where(F.col("score") > 0)
+    ship_package(log.sparkSession)
+    log = _with_resource(log, resource_key).where(F.col(RESOURCE).isNotNull()).select(CASE, RESOURCE, TS, SEQ)
+    events = log.repartition(CASE).sortWithinPartitions(CASE, TS, SEQ).select(CASE, RESOURCE)
+    parts = events.mapInArrow(_decayed_handovers(float(beta)), "source string, target string, score double")
+    scores = parts.groupBy("source", "target").agg(F.sum("score").alias("score")).where(F.col("score") > 0)
     total = scores.agg(F.sum("score").alias("_total"))
     return _normalise(scores, "score", total).select("source", "target", "score", "weight")
 
