@@ -36,3 +36,9 @@ def test_profiles_rank_ngrams_by_count(documents):
     rows = language.learn_profiles(documents(["ab ab b", "Ab"]), length=3).orderBy("rank").collect()
     b, a = ord("b"), ord("a")
     assert [r.gram for r in rows] == [b, b << 16 | 1, a]  # b and a b that ends a word four times, a three times
+
+
+def test_texts_with_letters_stay_where_no_language_is_named(documents):
+    texts = ["a text", "текст", "12 34", "", None, "é"]
+    kept = language.drop_unrecognised(documents([(i, t, None, "web") for i, t in enumerate(texts)]))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 5]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracemill.llm.blocks import text_blocks
-from tracemill.llm.frames import map_columns, packed, unpacked
+from tracemill.llm.frames import map_columns, packed, stored, unpacked
 from tracemill.session import ship_package
 
 #: The prediction for a text without letters.
@@ -152,6 +152,12 @@ def identify(docs: DataFrame, profiles: DataFrame, length: int = PROFILE_LENGTH,
 
 
 def drop_unrecognised(docs: DataFrame, least: float = LEAST_SCORE, text: str = "text", lang: str = "lang") -> DataFrame:
-    """Keep the documents in which one of the languages that the table names is recognised."""
-    found = identify(packed(docs, text), learn_profiles(docs, text=text, lang=lang), text=text)
+    """Keep the documents in which one of the languages that the table names is recognised.
+
+    Where the table names none, there is nothing to compare with: all documents with letters stay.
+    """
+    profiles = stored(learn_profiles(docs, text=text, lang=lang))
+    if profiles.isEmpty():
+        return docs.where(F.col(text).rlike(r"\p{L}"))
+    found = identify(packed(docs, text), profiles, text=text)
     return unpacked(found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)), docs, text)
