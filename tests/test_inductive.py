@@ -162,6 +162,17 @@ def test_heuristics_net_finds_parallel_and_choice(spark):
     assert alignment_cost(net, list("abcde")) == 1
 
 
+def test_heuristics_net_repeats_activities(spark):
+    from tracemill.operators.constraints import heuristics_net
+
+    traces = [list("saae"), list("sae"), list("sbcbe"), list("sbe"), list("sbcbcbe")]
+    net = heuristics_net(_log(spark, traces * 3))
+    for trace in traces:
+        assert alignment_cost(net, trace) == 0
+        assert token_replay(net, trace)[2:] == (0, 0)
+    assert alignment_cost(net, list("sabe")) == 1
+
+
 @pytest.mark.parametrize("algorithm", ["inductive", "heuristics", "alpha"])
 def test_discovered_nets_round_trip_through_the_stored_layout(spark, algorithm):
     from tracemill.operators import conformance as conf

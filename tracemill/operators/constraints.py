@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemill.functions.log import ACTIVITY, CASE, cases, one_row_join, variants
-from tracemill.operators.discovery import dfg_edges
+from tracemill.operators.discovery import dfg_edges, two_step_loops
 from tracemill.operators.stats import start_end_activities
 from tracemill.session import Scratch, ship_package
 
@@ -381,19 +381,60 @@ def _place_net(net_id: str, acts, sets):
     return build_net(net_id, nodes, arcs)
 
 
+def _bindings(names: list[str], together: set[tuple[str, str]]) -> list[list[str]]:
+    """For each name a largest group around it in which every two go together, each group once."""
+    groups = set()
+    for name in names:
+        group = [name]
+        for other in names:
+            if other != name and all((other, x) in together for x in group):
+                group.append(other)
+        groups.add(tuple(sorted(group)))
+    return [list(g) for g in sorted(groups)]
+
+
+def _binding_net(net_id: str, outputs: dict[str, list[list[str]]], inputs: dict[str, list[list[str]]], starts: list[str], ends: list[str]):
+    """A net in which a silent transition chooses what follows an activity, and another what it waits for.
+
+    Between an activity and each one that follows it lies a place of its own.
+    """
+    from tracemill.sources.nets import build_net
+
+    places, silent, arcs = {"source": (1, 0), "sink": (0, 1)}, [], []
+
+    def choose(before: list[str], after: list[str]) -> None:
+        name = f"s_{len(silent)}"
+        silent.append(name)
+        places.update({p: (0, 0) for p in (*before, *after) if p not in places})
+        arcs.extend([*((p, name) for p in before), *((name, p) for p in after)])
+
+    acts = sorted(outputs)
+    for i, act in enumerate(acts):
+        arcs += [(f"in_{i}", f"t_{i}"), (f"t_{i}", f"out_{i}")]
+        places |= {f"in_{i}": (0, 0), f"out_{i}": (0, 0)}
+        for group in outputs[act]:
+            choose([f"out_{i}"], [f"p_{i}_{acts.index(b)}" for b in group])
+        for group in inputs[act]:
+            choose([f"p_{acts.index(b)}_{i}" for b in group], [f"in_{i}"])
+        if act in starts:
+            choose(["source"], [f"in_{i}"])
+        if act in ends:
+            choose([f"out_{i}"], ["sink"])
+    nodes = [{"node_id": p, "node_kind": "place", "label": None, "initial_tokens": first, "final_tokens": last} for p, (first, last) in places.items()]
+    nodes += [{"node_id": f"t_{i}", "node_kind": "transition", "label": act} for i, act in enumerate(acts)]
+    nodes += [{"node_id": name, "node_kind": "transition", "label": None} for name in silent]
+    return build_net(net_id, nodes, arcs)
+
+
 def heuristics_net(log: DataFrame, dependency_threshold: float = 0.5, and_threshold: float = 0.65, max_activities: int = 2_000):
     """The heuristics-miner Petri net.
 
-    Causality is a dependency of at least ``dependency_threshold`` between
-    different activities. Two outputs b, c of an activity a run in parallel
-    when (bc + cb) / (ab + ac + 1) reaches ``and_threshold``, two inputs of b
-    likewise with (ac + ca) / (ab + cb + 1); otherwise they are alternatives
-    and may share a place. Places are the maximal (inputs, outputs) sets of
-    mutually alternative activities, plus a source place before the start
-    activities and a sink place after the end activities. Self-loops stay in
-    the dependency graph; the net does not model them. The directly-follows
-    counts are aggregated on Spark and collected (bounded by activities
-    squared); the rest works on that small graph.
+    An activity causes another when their dependency reaches ``dependency_threshold``. So do repetitions: an
+    activity causes itself when it directly repeats, and two activities cause each other when cases go back and
+    forth between them, each by the measure for such loops. Two outputs b, c of an activity a are bound together
+    when (bc + cb) / (ab + ac + 1) reaches ``and_threshold``, two inputs of b likewise with
+    (ac + ca) / (ab + cb + 1); otherwise they are alternatives. The counts are aggregated on Spark and collected
+    (bounded by activities squared); the rest works on that small graph.
     """
     acts, count, starts, ends = footprint_counts(log, max_activities)
 
@@ -401,29 +442,19 @@ def heuristics_net(log: DataFrame, dependency_threshold: float = 0.5, and_thresh
         return count.get((x, y), 0)
 
     def dependency(x, y):
-        return (n(x, y) - n(y, x)) / (n(x, y) + n(y, x) + 1)
-
-    causes = {(x, y) for (x, y) in count if x != y and dependency(x, y) >= dependency_threshold}
-    par_out, par_in = set(), set()
-    for a, b in causes:
-        for c in acts:
-            if c != b and (a, c) in causes and (n(b, c) + n(c, b)) / (n(a, b) + n(a, c) + 1) >= and_threshold:
-                par_out.add((b, c))
-            if c != a and (c, b) in causes and (n(a, c) + n(c, a)) / (n(a, b) + n(c, b) + 1) >= and_threshold:
-                par_in.add((a, c))
-
-    def causal(x, y):
-        return (x, y) in causes
-
-    def free_out(x, y):
-        return (x, y) not in par_out
-
-    def free_in(x, y):
-        return (x, y) not in par_in
-
-    sets = [(sorted(A), sorted(B)) for A, B in grow_place_sets(acts, causal, free_in, free_out)]
-    sets += [([], sorted(starts)), (sorted(ends), [])]
-    return _place_net("heuristics", acts, sorted(sets))
+        return n(x, x) / (n(x, x) + 1) if x == y else (n(x, y) - n(y, x)) / (n(x, y) + n(y, x) + 1)
+
+    causes = {(x, y) for (x, y) in count if dependency(x, y) >= dependency_threshold}
+    for row in two_step_loops(log).where(F.col("dependency") >= dependency_threshold).select("a", "b").collect():
+        if (row["a"], row["a"]) not in causes and (row["b"], row["b"]) not in causes:
+            causes |= {(row["a"], row["b"]), (row["b"], row["a"])}
+    outputs, inputs = {}, {}
+    for a in acts:
+        after, before = [b for b in acts if (a, b) in causes], [b for b in acts if (b, a) in causes]
+        both_after = {(b, c) for b in after for c in after if a not in (b, c) and (n(b, c) + n(c, b)) / (n(a, b) + n(a, c) + 1) >= and_threshold}
+        both_before = {(b, c) for b in before for c in before if a not in (b, c) and (n(b, c) + n(c, b)) / (n(b, a) + n(c, a) + 1) >= and_threshold}
+        outputs[a], inputs[a] = _bindings(after, both_after), _bindings(before, both_before)
+    return _binding_net("heuristics", outputs, inputs, starts, ends)
 
 
 def heuristics_petri_net(log: DataFrame) -> DataFrame:
