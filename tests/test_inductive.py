@@ -1,6 +1,7 @@
 """The inductive miner on small logs whose model is known, and the models built from its trees."""
 
 from datetime import datetime, timedelta
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tracemill.functions.cuts import tree_from_dfg
 from tracemill.functions.petri import alignment_cost, token_replay
 from tracemill.functions.tree import build_tree, tree_to_bpmn, tree_to_net, tree_to_powl
-from tracemill.operators import inductive
+from tracemill.operators import discovery, inductive
 
 T0 = datetime(2024, 1, 1)
 
@@ -135,6 +136,18 @@ def test_bpmn_and_powl_from_a_tree():
     assert set(orders) == {("0", "0.0", "0.1.0"), ("0", "0.0", "0.1.1"), ("0", "0.1.0", "0.2"), ("0", "0.1.1", "0.2")}
 
 
+def test_partly_ordered_steps_get_their_order(spark):
+    """c needs a, d needs both a and b: no nesting of sequences and concurrent parts says so."""
+    needs = {("a", "c"), ("a", "d"), ("b", "d")}
+    traces = [t for t in permutations("abcd") if all(t.index(x) < t.index(y) for x, y in needs)]
+    log = _log(spark, [["s", *t] for t in traces])
+    follows = {(r.source, r.target): r.n_cases for r in discovery.eventually_follows(log).collect()}
+    assert follows == {(x, y): n for x in "sabcd" for y in "sabcd" if (n := sum(("s", *t).index(x) < ("s", *t).index(y) for t in traces))}
+    nodes, orders = tree_to_powl(inductive.collect_trees(inductive.discover_log_tree(log))["log"], set(follows))
+    label = {node: label for node, _, _, label in nodes}
+    assert {(label[x], label[y]) for _, x, y in orders} == needs | {("s", "a"), ("s", "b")}
+
+
 def test_bad_noise_raises(spark):
     with pytest.raises(ValueError):
         inductive.discover_log_tree(_log(spark, [["a"]]), noise=1.5)

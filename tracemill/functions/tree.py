@@ -179,10 +179,37 @@ def tree_to_bpmn(root: TreeNode) -> list[tuple[str, str, str | None, str | None,
     return rows
 
 
-def tree_to_powl(root: TreeNode) -> tuple[list[tuple], list[tuple]]:
+def _labels(n: TreeNode) -> set[str]:
+    return {n.label} - {None} if not n.children else set().union(*map(_labels, n.children))
+
+
+def refined_order(members: list[TreeNode], edges: set[tuple[str, str]], follows: set[tuple[str, str]]) -> set[tuple[str, str]]:
+    """The order of a block's members with what the log adds to it, without edges that others imply.
+
+    ``follows`` holds the pairs of activities of which the second ever comes after the first. One member comes
+    before another if their activities were seen in this order and never in the other.
+    """
+    after = {m.node_id: {b for a, b in edges if a == m.node_id} for m in members}
+    for _ in members:  # what comes after what comes after, and so on
+        after = {a: later.union(*(after[b] for b in later)) for a, later in after.items()}
+    labels = {m.node_id: _labels(m) for m in members}
+    for a in after:
+        for b in after:
+            seen = any((x, y) in follows for x in labels[a] for y in labels[b])
+            back = any((y, x) in follows for x in labels[a] for y in labels[b])
+            if a != b and seen and not back and b not in after[a] and a not in after[b]:
+                for c in after:
+                    if c == a or a in after[c]:
+                        after[c] |= {b} | after[b]
+    return {(a, b) for a, later in after.items() for b in later if not any(b in after[c] for c in later)}
+
+
+def tree_to_powl(root: TreeNode, follows: set[tuple[str, str]] | None = None) -> tuple[list[tuple], list[tuple]]:
     """POWL nodes ``(node_id, parent_id, operator, label)`` and orders ``(parent_id, before_id, after_id)``.
 
-    Operators: partial_order, xor, loop, activity, tau.
+    Operators: partial_order, xor, loop, activity, tau. A tree knows only sequences and full concurrency; with
+    ``follows``, the pairs of activities of which the second ever comes after the first in the log, steps that are
+    only partly ordered get that order (see :func:`refined_order`). Inside loops the tree's order stays.
     """
     nodes: list[tuple] = []
     orders: list[tuple] = []
@@ -200,17 +227,20 @@ def tree_to_powl(root: TreeNode) -> tuple[list[tuple], list[tuple]]:
             edges |= {(x.node_id, y.node_id) for x in a[3] for y in b[2]}
         return members, edges, parts[0][2], parts[-1][3]
 
-    def emit(n: TreeNode, parent: str | None) -> None:
+    def emit(n: TreeNode, parent: str | None, once: bool = True) -> None:
+        once = once and n.operator != "loop"
         if n.operator in ("seq", "and"):
             members, edges, _, _ = order_members(n)
+            if follows is not None and once:
+                edges = refined_order(members, edges, follows)
             nodes.append((n.node_id, parent, "partial_order", None))
             for m in members:
-                emit(m, n.node_id)
+                emit(m, n.node_id, once)
             orders.extend((n.node_id, a, b) for a, b in sorted(edges))
         else:
             nodes.append((n.node_id, parent, n.operator, n.label))
             for c in n.children:
-                emit(c, n.node_id)
+                emit(c, n.node_id, once)
 
     emit(root, None)
     return nodes, orders

@@ -70,6 +70,19 @@ def concurrent_pairs(log: DataFrame, ratio: float = 2.0) -> DataFrame:
     return both.select(F.col("source").alias("a"), F.col("target").alias("b"))
 
 
+def eventually_follows(log: DataFrame) -> DataFrame:
+    """``(source, target, n_cases)``: cases in which some event of the target comes after one of the source.
+
+    Each variant compares the first place of every activity with the last of every other.
+    """
+    v = F.col("variant")
+    last = lambda a: F.size(v) + 1 - F.array_position(F.reverse(v), a)
+    places = F.transform(F.array_distinct(v), lambda a: F.struct(a.alias("act"), F.array_position(v, a).alias("first"), last(a).alias("last")))
+    each = variants(log).select("n_cases", places.alias("places")).select("n_cases", "places", F.explode("places").alias("x"))
+    later = each.select("n_cases", "x", F.explode(F.filter("places", lambda y: y["last"] > F.col("x.first"))).alias("y"))
+    return later.groupBy(F.col("x.act").alias("source"), F.col("y.act").alias("target")).agg(F.sum("n_cases").alias("n_cases"))
+
+
 def partial_order_variants(log: DataFrame) -> DataFrame:
     """Variants that swaps of neighbouring concurrent events turn into each other, as one row each.
 

@@ -349,10 +349,11 @@ def bpmn_frame(spark, trees: dict[str, TreeNode]) -> DataFrame:
     )
 
 
-def powl_frame(spark, trees: dict[str, TreeNode]) -> DataFrame:
+def powl_frame(spark, trees: dict[str, TreeNode], follows: set[tuple[str, str]] | None = None) -> DataFrame:
+    """Partially ordered models of the trees; ``follows`` refines their order (see :func:`tree_to_powl`)."""
     rows = []
     for m, t in sorted(trees.items()):
-        nodes, orders = tree_to_powl(t)
+        nodes, orders = tree_to_powl(t, follows)
         rows += [(m, "node", nid, parent, op, label, None, None) for nid, parent, op, label in nodes]
         rows += [(m, "order", None, parent, None, None, a, b) for parent, a, b in orders]
     return spark.createDataFrame(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tracemill.functions.log import one_row_join
 from tracemill.operators import constraints, inductive
+from tracemill.operators.discovery import eventually_follows
 from tracemill.plans.claims import CLAIM_LOG_SQL, claims
 
 CLAIM_MODEL = "claims"
@@ -120,10 +121,12 @@ def powl_model(spark, data_dir) -> DataFrame:
 
     Node rows (partial_order, xor, loop, activity, tau) and order rows
     (before_id precedes after_id inside a partial order), with the root's
-    operator and number of children.
+    operator and number of children. Steps that the log only partly orders get
+    the order in which it shows them.
     """
     trees = inductive.collect_trees(_claim_tree(spark, data_dir))
-    powl = inductive.powl_frame(spark, trees)
+    follows = {(r["source"], r["target"]) for r in eventually_follows(claims(spark, data_dir)).collect()}  # activities squared at most
+    powl = inductive.powl_frame(spark, trees, follows)
     nodes = powl.where(F.col("row_kind") == "node")
     root = nodes.agg(
         F.max(F.when(F.col("parent_id").isNull(), F.col("operator"))).alias("root_operator"),
