@@ -312,11 +312,11 @@ def discover_log_tree(log: DataFrame, noise: float = 0.0, model_id: str = "log")
 
 def collect_trees(tree: DataFrame) -> dict[str, TreeNode]:
     """Collect discovered trees (checked against the size limit) keyed by model id."""
-    n = tree.count()
-    if n > MAX_TREE_NODES:
-        raise ValueError(f"{n} tree nodes exceed the limit of {MAX_TREE_NODES}")
+    found = tree.select(MODEL, NODE, "operator", "label").limit(MAX_TREE_NODES + 1).collect()
+    if len(found) > MAX_TREE_NODES:
+        raise ValueError(f"more than {MAX_TREE_NODES} tree nodes")
     rows: dict[str, list] = {}
-    for r in tree.select(MODEL, NODE, "operator", "label").collect():
+    for r in found:
         rows.setdefault(r[MODEL], []).append((r[NODE], r["operator"], r["label"]))
     return {m: build_tree(v) for m, v in rows.items()}
 
