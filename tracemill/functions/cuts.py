@@ -56,7 +56,7 @@ class Decision:
     the sublog is split among the children: ``project`` (each child keeps the
     events of its part), ``xor`` (each trace goes whole to the part holding most
     of its events), ``loop`` (runs of body and redo events), ``skip`` (child 0 is
-    silent, child 1 gets the non-empty traces), ``restart`` (child 0 gets the runs
+    silent, child 1 holds the non-empty traces and is decided next), ``restart`` (child 0 gets the runs
     between restarts, and ``parts`` are the activities that only start a run, only
     end one, and do both), ``stuck`` (see :func:`decide_stuck`) or ``none`` (no open children).
     ``parts`` lists, per child, its activities; ``terminal`` holds fixed subtree

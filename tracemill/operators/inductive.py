@@ -23,6 +23,7 @@ position of a node follow from its id.
 
 from __future__ import annotations
 
+from dataclasses import replace
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -38,7 +39,7 @@ NODE = "node_id"
 TREE_SCHEMA = "model_id string, node_id string, operator string, label string"
 DECISION_SCHEMA = (
     "row_kind string, model_id string, node_id string, operator string, label string, "
-    "mode string, n_children int, activity string, child_index int"
+    "mode string, n_children int, activity string, child_index int, prefix string"
 )
 BROADCAST_LIMIT = 200_000
 
@@ -104,25 +105,32 @@ def stats_from_rows(pdf: pd.DataFrame) -> NodeStats:
     return st
 
 
-def _decision_rows(model: str, node: str, d: Decision) -> pd.DataFrame:
+def _decision_rows(model: str, node: str, d: Decision, prefix: str = "") -> pd.DataFrame:
+    """Rows of a decision on the sublog of an open node; ``prefix`` leads from it to the tree node that is decided."""
+    path = f"{node}.{prefix}" if prefix else node
     if d.mode == "stuck":
-        rows = [("stuck", model, node, None, None, d.mode, 0, None, None)]
+        rows = [("stuck", model, node, None, None, d.mode, 0, None, None, prefix)]
     else:
-        rows = [("node", model, node, d.operator, d.label, d.mode, len(d.parts), None, None)]
+        rows = [("node", model, path, d.operator, d.label, d.mode, len(d.parts), None, None, prefix)]
     for rel, op, label in d.terminal:
-        rows.append(("node", model, f"{node}.{rel}", op, label, "none", 0, None, None))
+        rows.append(("node", model, f"{path}.{rel}", op, label, "none", 0, None, None, prefix))
     if d.mode not in ("none", "stuck"):
         for i, part in enumerate(d.parts):
             for a in part:
-                rows.append(("assign", model, node, d.operator, None, d.mode, len(d.parts), a, i))
-        # a node splits even when a part is empty (the skip mode's silent child)
-        rows.append(("assign", model, node, d.operator, None, d.mode, len(d.parts), None, -1))
+                rows.append(("assign", model, node, d.operator, None, d.mode, len(d.parts), a, i, prefix))
+        rows.append(("assign", model, node, d.operator, None, d.mode, len(d.parts), None, -1, prefix))
     return pd.DataFrame(rows, columns=[c.split()[0] for c in DECISION_SCHEMA.split(", ")])
 
 
 def _decider(noise: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _decision_rows(pdf[MODEL].iloc[0], pdf[NODE].iloc[0], decide(stats_from_rows(pdf), noise))
+        model, node, stats = pdf[MODEL].iloc[0], pdf[NODE].iloc[0], stats_from_rows(pdf)
+        d = decide(stats, noise)
+        if d.mode != "skip":
+            return _decision_rows(model, node, d)
+        # the traces that are not empty have the same graph, so their part is decided at once
+        inner = _decision_rows(model, node, decide(replace(stats, n_empty=0), noise), "1")
+        return pd.concat([_decision_rows(model, node, replace(d, mode="none")), inner])
 
     return run
 
@@ -130,7 +138,7 @@ def _decider(noise: float):
 def graphs_without(open_nodes: DataFrame) -> DataFrame:
     """The graph of each node, and what taking out one activity ``gone`` changes in it.
 
-    Rows ``(model_id, node_id, gone, kind, a, b, n)`` of edges, starts and ends; ``gone`` is null for the whole
+    Rows ``(model_id, node_id, prefix, gone, kind, a, b, n)`` of edges, starts and ends; ``gone`` is null for the whole
     graph. A variant without an activity changes nothing, so it counts only for those that it has.
     """
     v, w = F.col("variant"), F.col("n_cases").cast("bigint")
@@ -143,8 +151,8 @@ def graphs_without(open_nodes: DataFrame) -> DataFrame:
         return F.when(F.size(x) > 1, F.concat(edges, ends)).when(F.size(x) == 1, ends).otherwise(F.array().cast("array<struct<gone:string,kind:string,a:string,b:string,n:bigint>>"))
 
     changes = F.flatten(F.transform(F.array_distinct(v), lambda a: F.concat(items(a, F.filter(v, lambda x: x != a), w), items(a, v, -w))))
-    rows = open_nodes.where(F.size(v) > 0).select(MODEL, NODE, F.explode(F.concat(items(none, v, w), changes)).alias("i"))
-    return rows.groupBy(MODEL, NODE, "i.gone", "i.kind", "i.a", "i.b").agg(F.sum("i.n").alias("n")).where(F.col("n") != 0)
+    rows = open_nodes.where(F.size(v) > 0).select(MODEL, NODE, "prefix", F.explode(F.concat(items(none, v, w), changes)).alias("i"))
+    return rows.groupBy(MODEL, NODE, "prefix", "i.gone", "i.kind", "i.a", "i.b").agg(F.sum("i.n").alias("n")).where(F.col("n") != 0)
 
 
 def _unsticker(noise: float):
@@ -162,7 +170,7 @@ def _unsticker(noise: float):
                 graph[kind][key] = graph[kind].get(key, 0) + n
             edges, starts, ends = ({key: n for key, n in graph[kind].items() if n} for kind in ("edge", "start", "end"))
             without[gone] = NodeStats(edges=edges, starts=starts, ends=ends)
-        return _decision_rows(pdf[MODEL].iloc[0], pdf[NODE].iloc[0], decide_stuck(whole, without, noise))
+        return _decision_rows(pdf[MODEL].iloc[0], pdf[NODE].iloc[0], decide_stuck(whole, without, noise), pdf["prefix"].iloc[0])
 
     return run
 
@@ -181,7 +189,6 @@ def _pieces() -> F.Column:
     counts = F.transform(F.sequence(F.lit(0), k - 1), lambda i: F.size(only(i)))
     best = F.array_position(counts, F.array_max(counts)).cast("int") - 1
     xor = F.array(F.struct(best.alias("ci"), only(best).alias("sub")))
-    skip = F.array(F.struct(F.lit(1).alias("ci"), v.alias("sub")))
     # runs of body (tag 0) and redo (tag 1) events, in order
     run_type = "array<struct<ci:int,sub:array<string>>>"
     runs = F.expr(
@@ -214,7 +221,6 @@ def _pieces() -> F.Column:
     return (
         F.when(mode == "project", project)
         .when(mode == "xor", xor)
-        .when(mode == "skip", skip)
         .when(mode == "loop", loop)
         .when(mode == "restart", restart)
     )
@@ -228,9 +234,9 @@ def split_open(open_nodes: DataFrame, assign: DataFrame, n_entries: int) -> Data
     """
     side = F.broadcast(assign) if n_entries <= BROADCAST_LIMIT else assign
     j = open_nodes.where(F.size("variant") > 0).join(side, [MODEL, NODE])
-    exploded = j.select(MODEL, NODE, "n_cases", F.explode(_pieces()).alias("p"))
+    exploded = j.select(MODEL, NODE, "prefix", "n_cases", F.explode(_pieces()).alias("p"))
     return exploded.groupBy(
-        MODEL, F.concat_ws(".", F.col(NODE), F.col("p.ci").cast("string")).alias(NODE), F.col("p.sub").alias("variant")
+        MODEL, F.concat_ws(".", NODE, F.nullif("prefix", F.lit("")), F.col("p.ci").cast("string")).alias(NODE), F.col("p.sub").alias("variant")
     ).agg(F.sum("n_cases").alias("n_cases"))
 
 
@@ -261,16 +267,16 @@ def discover_tree(weighted: DataFrame, noise: float = 0.0, max_rounds: int | Non
             node_stats(open_nodes).groupBy(MODEL, NODE).applyInPandas(_decider(noise), DECISION_SCHEMA).persist()
         )
         held.append(decisions)
-        stuck = decisions.where(F.col("row_kind") == "stuck").select(MODEL, NODE)
+        stuck = decisions.where(F.col("row_kind") == "stuck").select(MODEL, NODE, "prefix")
         if not stuck.isEmpty():
-            graphs = graphs_without(open_nodes.join(stuck, [MODEL, NODE], "left_semi"))
+            graphs = graphs_without(open_nodes.join(stuck, [MODEL, NODE]))
             found = graphs.groupBy(MODEL, NODE).applyInPandas(_unsticker(noise), DECISION_SCHEMA)
             decisions = decisions.where(F.col("row_kind") != "stuck").unionByName(found).repartition(NODE).persist()
             held.append(decisions)
         decided.append(decisions.where(F.col("row_kind") == "node").select(MODEL, NODE, "operator", "label"))
         assign = (
             decisions.where(F.col("row_kind") == "assign")
-            .groupBy(MODEL, NODE, "mode", "n_children")
+            .groupBy(MODEL, NODE, "mode", "n_children", "prefix")
             .agg(
                 F.map_from_entries(
                     F.collect_list(F.when(F.col("activity").isNotNull(), F.struct("activity", "child_index")))
