@@ -22,14 +22,16 @@ PAIRS = [
         "dfg_performance case_detail latest_events dotted_chart_counts performance_spectrum "
         "directly_follows_graph heuristics_dependency_graph temporal_profile handover_network "
         "handover_network_decay handover_summary working_together_network subcontracting_network "
-        "resource_similarity dominant_handover_resources two_step_loops temporal_deviations network_summaries"
+        "resource_similarity dominant_handover_resources two_step_loops temporal_deviations network_summaries "
+        "clean_claim_log daily_backlog slow_claims_analysis"
     ).split()
 ] + [
     (orders, n)
     for n in (
         "ingest_order_ocel describe_ocel flatten_ocel flatten_ocel_all_types filter_ocel_time_range "
         "filter_ocel_event_attribute filter_ocel_object_attribute filter_ocel_object_types ocel_directly_follows "
-        "ocdfg_frequency_filter ocdfg_performance object_type_profile ocel_flattening_summary ocel_shared_activities"
+        "ocdfg_frequency_filter ocdfg_performance object_type_profile ocel_flattening_summary ocel_shared_activities "
+        "synchronization_delays"
     ).split()
 ] + [
     (loans, n) for n in ("ingest_loan_xes", "loan_directly_follows", "loan_case_durations")

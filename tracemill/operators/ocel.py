@@ -242,6 +242,29 @@ def ocdfg_performance(o: OCEL) -> DataFrame:
     )
 
 
+def synchronization_delays(o: OCEL) -> DataFrame:
+    """Where events wait for several objects to come together, and which object types come last.
+
+    An object arrives at an event when its previous event happens. For each activity and object type, over the
+    events with two or more arrivals: how far the type's arrivals lie apart, how long after the first object of all
+    its last one comes, and how often no other type comes later. Arrivals are summed up per event and type first,
+    so an event with very many objects is a few rows.
+    """
+    arrivals = object_pairs(o).groupBy(F.col("next_event_id").alias("event_id"), F.col("next_activity").alias("activity"), "object_type").agg(
+        F.count("*").alias("n"), F.min(F.unix_micros("ts")).alias("earliest"), F.max(F.unix_micros("ts")).alias("latest")
+    )
+    event = Window.partitionBy("event_id")
+    met = arrivals.select(
+        "*", F.sum("n").over(event).alias("arrived"), F.min("earliest").over(event).alias("start"), F.max("latest").over(event).alias("end")
+    ).where(F.col("arrived") >= 2)
+    return met.groupBy("activity", "object_type").agg(
+        F.count("*").alias("n_events"),
+        (F.avg(F.col("latest") - F.col("earliest")) / MICROS_PER_SECOND).alias("mean_spread_s"),
+        (F.avg(F.col("latest") - F.col("start")) / MICROS_PER_SECOND).alias("mean_delay_s"),
+        F.count_if(F.col("latest") == F.col("end")).alias("n_last"),
+    )
+
+
 def object_type_profile(o: OCEL, object_type: str) -> DataFrame:
     """Distribution over the type's objects of events, activities, lifetime and related objects."""
     oe = _object_events(o, object_type)

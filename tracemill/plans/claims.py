@@ -13,10 +13,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tracemill.functions.log import FILTER_OUTPUT
-from tracemill.operators import discovery, filters, org, profiles, stats
+from tracemill.operators import discovery, filters, org, profiles, stats, waiting
 from tracemill.session import prepare, scratch_dir
 from tracemill.sources.claims import INGEST_REPORT, load_claim_log
 from tracemill.sources.claims import ingest_claim_log as write_claim_log
+from tracemill.sources.cleaning import clean_claim_log as write_clean_log
 
 # The first quarter of 2025, both ends inclusive, used by the time filters.
 WINDOW_START = datetime(2025, 1, 1, 0, 0, 0, tzinfo=timezone.utc)
@@ -42,6 +43,9 @@ DETAIL_CASES = ["CLM-0000000007", "CLM-0000000042", "CLM-9999999999"]
 
 SERVICE_ACCOUNT = "svc-claimbot"
 
+# A claim is slow when it takes thirty days or longer.
+SLOW_SECONDS = 30 * 24 * 3600
+
 
 def claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claim log of a data folder: claim_events mapped to the log contract, rows with a null role dropped."""
@@ -69,6 +73,15 @@ def ingest_claim_log(spark, data_dir):
     return log
 
 
+def clean_claim_log(spark, data_dir):
+    """The claim log with one row per event and one spelling per activity, written with reports of the changes.
+
+    The tables lie in a new folder under the session's shared checkpoint folder.
+    """
+    prepare(spark)
+    return write_clean_log(spark, f"{data_dir.rstrip('/')}/claim_events.parquet", scratch_dir(spark, "clean-claim-log"))
+
+
 def describe_log(spark, data_dir):
     """One-row overview: cases, events, activities, the first activity names and the time range."""
     return stats.describe_log(claims(spark, data_dir))
@@ -109,6 +122,16 @@ def rework_activities(spark, data_dir):
     return stats.rework_activities(claims(spark, data_dir))
 
 
+def daily_backlog(spark, data_dir):
+    """For the end of each day, the claims waiting after each activity and how long they have waited."""
+    return waiting.daily_backlog(claims(spark, data_dir))
+
+
+def slow_claims_analysis(spark, data_dir):
+    """What claims of thirty days or longer have more or less often than others, and where their time goes."""
+    return waiting.slow_case_profile(claims(spark, data_dir), SLOW_SECONDS, ["resource", "line_of_business"])
+
+
 # ---------------------------------------------------------------- filters
 
 
@@ -585,3 +608,34 @@ UNION ALL SELECT DISTINCT network, 'source', NULL, source, NULL, NULL, NULL FROM
           WHERE (network, source) NOT IN (SELECT (network, target) FROM links)
 UNION ALL SELECT DISTINCT network, 'sink', NULL, NULL, target, NULL, NULL FROM links
           WHERE (network, target) NOT IN (SELECT (network, source) FROM links)"""
+
+CLEAN_CLAIM_LOG_SQL = f"""WITH {CLAIM_LOG_SQL},
+once AS (SELECT DISTINCT ON (seq) * FROM log ORDER BY ALL),
+labels AS (SELECT activity, lower(trim(regexp_replace(activity, '[\\t-\\r\\x{{85}}\\p{{Z}}]+', ' ', 'g'))) AS key, count(*) AS n
+           FROM once GROUP BY 1),
+spelled AS (SELECT activity AS recorded_activity, first(activity) OVER (PARTITION BY key ORDER BY n DESC, activity) AS activity FROM labels)
+SELECT seq, case_id, s.activity, recorded_activity, ts, resource, line_of_business, amount, crp, note
+FROM once JOIN spelled s ON once.activity = recorded_activity"""
+
+DAILY_BACKLOG_SQL = f"""WITH {CLAIM_LOG_SQL},
+p AS (SELECT activity, ts, lead(ts) OVER (PARTITION BY case_id ORDER BY ts, seq) AS next_ts FROM log),
+m AS (SELECT activity, ts, unnest(generate_series(date_trunc('day', ts) + INTERVAL 1 DAY, next_ts, INTERVAL 1 DAY)) AS midnight
+      FROM p WHERE next_ts IS NOT NULL)
+SELECT CAST(midnight - INTERVAL 1 DAY AS DATE) AS day, activity, count(*) AS n_waiting,
+       avg(epoch_us(midnight) - epoch_us(ts)) / 1e6 AS mean_wait_s, max(epoch_us(midnight) - epoch_us(ts)) / 1e6 AS max_wait_s
+FROM m GROUP BY 1, 2"""
+
+SLOW_CLAIMS_ANALYSIS_SQL = f"""WITH {CLAIM_LOG_SQL},
+c AS (SELECT case_id, epoch_us(max(ts)) - epoch_us(min(ts)) AS d, d >= 2592000000000 AS slow FROM log GROUP BY 1),
+p AS (SELECT case_id, activity, lead(activity) OVER w AS target, epoch_us(lead(ts) OVER w) - epoch_us(ts) AS gap
+      FROM log WINDOW w AS (PARTITION BY case_id ORDER BY ts, seq)),
+v AS (SELECT DISTINCT 'activity' AS kind, activity AS item, NULL AS target, case_id, NULL::BIGINT AS gap FROM log
+      UNION ALL SELECT DISTINCT 'resource', resource, NULL, case_id, NULL FROM log WHERE resource IS NOT NULL
+      UNION ALL SELECT DISTINCT 'line_of_business', line_of_business, NULL, case_id, NULL FROM log WHERE line_of_business IS NOT NULL
+      UNION ALL SELECT 'edge', activity, target, case_id, sum(gap) FROM p WHERE target IS NOT NULL GROUP BY ALL),
+t AS (SELECT count(*) FILTER (slow) AS ns, count(*) FILTER (NOT slow) AS nr, sum(d) FILTER (slow) AS ds, sum(d) FILTER (NOT slow) AS dr FROM c)
+SELECT kind, item, target, count(*) FILTER (slow) AS n_slow, count(*) FILTER (NOT slow) AS n_rest,
+       count(*) FILTER (slow) / nullif(any_value(ns), 0) AS slow_share, count(*) FILTER (NOT slow) / nullif(any_value(nr), 0) AS rest_share,
+       CASE WHEN kind = 'edge' THEN coalesce(sum(gap) FILTER (slow), 0) / nullif(any_value(ds), 0) END AS slow_time_share,
+       CASE WHEN kind = 'edge' THEN coalesce(sum(gap) FILTER (NOT slow), 0) / nullif(any_value(dr), 0) END AS rest_time_share
+FROM v JOIN c USING (case_id), t GROUP BY 1, 2, 3"""

@@ -136,6 +136,11 @@ def ocdfg_performance(spark, data_dir):
     return ops.ocdfg_performance(orders(spark, data_dir))
 
 
+def synchronization_delays(spark, data_dir):
+    """Which object type each step of the order log waits for when several objects must come together."""
+    return ops.synchronization_delays(orders(spark, data_dir))
+
+
 def object_type_profile(spark, data_dir):
     """Profile of order objects: events, activities, lifetimes and related objects."""
     return ops.object_type_profile(orders(spark, data_dir), "order")
@@ -251,3 +256,11 @@ def oc_petri_net_from_dfg(spark, data_dir):
 OCDFG_FREQUENCY_FILTER_SQL = f"""WITH edges AS ({OCEL_DIRECTLY_FOLLOWS_SQL}),
 shares AS (SELECT *, event_couples / max(event_couples) OVER (PARTITION BY object_type) AS share FROM edges)
 SELECT * FROM shares WHERE share > 0.2"""
+
+SYNCHRONIZATION_DELAYS_SQL = f"""WITH {ORDER_LOG_SQL},
+a AS (SELECT next_event_id AS e, next_activity AS activity, object_type, epoch_us(ts) AS t FROM op),
+m AS (SELECT e, min(t) AS lo, max(t) AS hi FROM a GROUP BY e HAVING count(*) >= 2),
+p AS (SELECT e, activity, object_type, min(t) AS first, max(t) AS last FROM a GROUP BY ALL)
+SELECT activity, object_type, count(*) AS n_events, avg(last - first) / 1e6 AS mean_spread_s,
+       avg(last - lo) / 1e6 AS mean_delay_s, count(*) FILTER (last = hi) AS n_last
+FROM p JOIN m USING (e) GROUP BY 1, 2"""
