@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemill.functions.log import CASE, cases, one_row_join
-from tracemill.functions.petri import alignment_cost, allowed_activities, replay_fitness, shortest_model_run, token_replay
+from tracemill.functions.petri import alignment_cost, allowed_activities, optimal_alignment, replay_fitness, shortest_model_run, token_replay
 from tracemill.session import ship_package
 from tracemill.sources.nets import PetriNet
 
@@ -85,6 +85,26 @@ def alignment_cases(log: DataFrame, net: PetriNet) -> DataFrame:
     return c.join(a, "variant").select(F.lit(net.net_id).alias("net_id"), CASE, "n_events", "cost", "fitness", "is_fit")
 
 
+def case_alignments(log: DataFrame, net: PetriNet) -> DataFrame:
+    """Which steps each case skipped and which it added: one cheapest alignment with the net.
+
+    Columns: case_id, cost, activities and, for each of them, who does it in ``moves``: 'sync' (case and net), 'log'
+    (only the case, an added step) or 'model' (only the net, a skipped step).
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for variant in pdf["variant"]:
+                cost, steps = optimal_alignment(net, list(variant))
+                rows.append((variant, cost, [a for a, _ in steps], [m for _, m in steps]))
+            yield pd.DataFrame(rows, columns=["variant", "cost", "activities", "moves"])
+
+    c, v = _variant_rows(log)
+    aligned = _spread(v.select("variant")).mapInPandas(run, "variant array<string>, cost bigint, activities array<string>, moves array<string>")
+    return c.join(aligned, "variant").select(CASE, "cost", "activities", "moves")
+
+
 def fitness_summary(per_case: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """num_cases, num_fit_cases and mean_trace_fitness (0.0 without cases)."""
     aggs = [

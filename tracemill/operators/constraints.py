@@ -7,14 +7,15 @@ occur together are derived from per-activity totals instead of being joined.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemill.functions.log import ACTIVITY, CASE, cases, one_row_join, variants
+from tracemill.functions.ordering import PAIR_RULES, pair_rules
 from tracemill.operators.discovery import dfg_edges, two_step_loops
 from tracemill.operators.stats import start_end_activities
 from tracemill.session import Scratch, ship_package
@@ -125,6 +126,9 @@ def skeleton_violations(log: DataFrame, skeleton: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- Declare
 
+#: Sums of pairs that a task holds before it passes them on.
+MAX_PAIR_SUMS = 500_000
+
 UNARY = ("existence", "absence", "exactly_one", "init")
 # template -> (activated by, satisfied when only the activating side is present)
 BINARY = {
@@ -145,71 +149,45 @@ BINARY = {
 }
 
 
-def _pair_flags(seq: list[str], a: str, b: str) -> dict[str, bool]:
-    """Which binary templates hold for (a, b) in one trace where both occur."""
-    ia = [i for i, x in enumerate(seq) if x == a]
-    ib = [i for i, x in enumerate(seq) if x == b]
-    response = ia[-1] < ib[-1]
-    precedence = ia[0] < ib[0]
-    alt_resp = True
-    for k, i in enumerate(ia):
-        nxt = ia[k + 1] if k + 1 < len(ia) else len(seq)
-        if not any(i < j < nxt for j in ib):
-            alt_resp = False
-            break
-    alt_prec = True
-    for k, j in enumerate(ib):
-        prv = ib[k - 1] if k > 0 else -1
-        if not any(prv < i < j for i in ia):
-            alt_prec = False
-            break
-    chain_resp = all(i + 1 < len(seq) and seq[i + 1] == b for i in ia)
-    chain_prec = all(j > 0 and seq[j - 1] == a for j in ib)
-    return {
-        "responded_existence": True,
-        "coexistence": True,
-        "noncoexistence": False,
-        "response": response,
-        "precedence": precedence,
-        "altresponse": alt_resp,
-        "altprecedence": alt_prec,
-        "chainresponse": chain_resp,
-        "chainprecedence": chain_prec,
-        "succession": response and precedence,
-        "altsuccession": alt_resp and alt_prec,
-        "chainsuccession": chain_resp and chain_prec,
-        "nonsuccession": not (ia[0] < ib[-1]),
-        "nonchainsuccession": not any(i + 1 < len(seq) and seq[i + 1] == b for i in ia),
-    }
-
-
 def declare(log: DataFrame, min_support_ratio: float | None = None, min_confidence_ratio: float | None = None) -> DataFrame:
     """Declare constraints with support (cases activating) and confidence (cases satisfying).
 
-    Pairs present together in a variant are checked by a per-variant helper
-    inside ``mapInPandas`` (the variant's own activities only); pairs where one
-    side is missing follow from per-activity case counts.
+    Pairs present together in a variant are judged in one scan of it, and each task sums them up by the set of
+    rules that hold; pairs where one side is missing follow from per-activity case counts.
     """
-    v = variants(log)
+    v = Scratch(log.sparkSession, "declare").store(variants(log))
     n_cases = v.agg(F.sum("n_cases").alias("N"))
     ship_package(log.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: Counter = Counter()
+
+        def rows() -> pd.DataFrame:
+            return pd.DataFrame([(*key, n) for key, n in sums.items()], columns=["a", "b", "rules", "n"])
+
         for pdf in batches:
-            rows = []
-            for var, n in zip(pdf["variant"], pdf["n_cases"]):
-                seq = list(var)
-                acts = sorted(set(seq))
-                for x, y in combinations(acts, 2):
-                    for a, b in ((x, y), (y, x)):
-                        for t, ok in _pair_flags(seq, a, b).items():
-                            if ok:
-                                rows.append((t, a, b, int(n)))
-            yield pd.DataFrame(rows, columns=["template", "a", "b", "n"])
+            for variant, n in zip(pdf["variant"], pdf["n_cases"], strict=True):
+                place, bits = pair_rules(list(variant))
+                for a, row in zip(place, bits.tolist(), strict=True):
+                    for b, held in zip(place, row, strict=True):
+                        if a != b:
+                            sums[a, b, held] += int(n)
+            if len(sums) > MAX_PAIR_SUMS:
+                yield rows()
+                sums.clear()
+        yield rows()
 
-    sat_both = (
+    both = (
         v.repartition(int(v.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("variant"))
-        .mapInPandas(run, "template string, a string, b string, n bigint")
+        .mapInPandas(run, "a string, b string, rules bigint, n bigint")
+        .groupBy("a", "b", "rules")
+        .agg(F.sum("n").alias("n"))
+    )
+    held = [F.when(F.col("rules").bitwiseAND(1 << i) != 0, F.lit(t)) for i, t in enumerate(PAIR_RULES)]
+    together = [F.lit("responded_existence"), F.lit("coexistence")]
+    sat_both = (
+        both.select(F.explode(F.array(*together, *held)).alias("template"), "a", "b", "n")
+        .where(F.col("template").isNotNull())
         .groupBy("template", "a", "b")
         .agg(F.sum("n").alias("sat_both"))
     )
@@ -271,6 +249,37 @@ def declare(log: DataFrame, min_support_ratio: float | None = None, min_confiden
     return out.select("template", "a", "b", F.col("support").cast("bigint"), F.col("confidence").cast("bigint"))
 
 
+#: Rules on the order of two activities that a case can be said to break.
+ORDER_RULES = tuple(t for t in PAIR_RULES if not t.startswith("non"))
+
+
+def declare_violations(log: DataFrame, min_support_ratio: float = 0.1, min_confidence_ratio: float = 0.9) -> DataFrame:
+    """Learn the rules on the order of activities that nearly all cases keep, and list every case that breaks one.
+
+    Columns: case_id, template, a, b and the rule's confidence, the share of the cases it applies to that keep it.
+    Both activities of a rule occur in at least ``min_support_ratio * min_confidence_ratio`` of all cases, so there
+    are few rules however large the log is, and they travel to the tasks that judge each variant once.
+    """
+    learned = declare(log, min_support_ratio, min_confidence_ratio).where(F.col("template").isin(*ORDER_RULES))
+    rules = [(r.template, PAIR_RULES.index(r.template), BINARY[r.template][0], r.a, r.b, r.confidence / r.support) for r in learned.collect()]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            broken = []
+            for variant in pdf["variant"]:
+                place, bits = pair_rules(list(variant))
+                for template, bit, applies_with, a, b, confidence in rules:
+                    has = {"a": a in place, "b": b in place}
+                    if any(has[x] for x in applies_with) and not (all(has.values()) and bits[place[a], place[b]] >> bit & 1):
+                        broken.append((variant, template, a, b, confidence))
+            yield pd.DataFrame(broken, columns=["variant", "template", "a", "b", "confidence"])
+
+    by_case = cases(log).select(CASE, "variant")
+    distinct = by_case.select("variant").distinct()
+    found = distinct.mapInPandas(run, "variant array<string>, template string, a string, b string, confidence double")
+    return by_case.join(found, "variant").select(CASE, "template", "a", "b", "confidence")
+
+
 # ---------------------------------------------------------------- alpha
 
 MAX_ALPHA_CANDIDATES = 200_000

@@ -50,6 +50,11 @@ def alignment_fitness(spark, data_dir) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def diagnose_deviations(spark, data_dir) -> DataFrame:
+    """For every claim case, the steps it skipped and those it added, against the normative net."""
+    return conf.case_alignments(claims(spark, data_dir), read_nets(spark, data_dir)[NORMATIVE_NET])
+
+
 def alignment_summary(spark, data_dir) -> DataFrame:
     """Per reference net: cases, fitting cases and mean alignment fitness."""
     return conf.fitness_summary(alignment_fitness(spark, data_dir), ("net_id",))

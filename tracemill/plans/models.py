@@ -29,6 +29,11 @@ def declare_constraints(spark, data_dir) -> DataFrame:
     return constraints.declare(claims(spark, data_dir))
 
 
+def declare_violations(spark, data_dir) -> DataFrame:
+    """Claim cases that break a rule on the order of activities which nine in ten cases keep."""
+    return constraints.declare_violations(claims(spark, data_dir))
+
+
 def alpha_places(spark, data_dir) -> DataFrame:
     """Places of the alpha-algorithm net: maximal pairs of activity sets, plus source and sink."""
     return constraints.alpha_places(claims(spark, data_dir))

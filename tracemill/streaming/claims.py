@@ -17,6 +17,8 @@ its id and not applied twice.
   change of the case's consecutive pairs (+1 for new pairs, -1 for pairs an
   inserted event broke apart); each micro-batch adds the changes to the edge
   table. The state holds one case's events, bounded by the case length.
+* First deviations: the same state, judged against a Petri net. A case's flag
+  is written only when it changes, and late events may withdraw it.
 """
 
 from __future__ import annotations
@@ -29,13 +31,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tracemill.functions.petri import first_deviation
 from tracemill.session import ship_package
 from tracemill.sources.claims import CLAIM_EVENTS_SCHEMA
-from tracemill.streaming.tables import UpsertTable
+from tracemill.sources.nets import PetriNet
+from tracemill.streaming.tables import LatestRows, UpsertTable
 
 HOURLY_SCHEMA = "window_start timestamp, activity string, n_events bigint"
 EDGE_SCHEMA = "source string, target string, n bigint"
 CASE_STATE_SCHEMA = "ts array<bigint>, seq array<bigint>, activity array<string>"
+FLAG_SCHEMA = "case_id string, position int, activity string, ts timestamp, seq bigint"
+FLAG_STATE_SCHEMA = CASE_STATE_SCHEMA + ", position int"
 PAIR_DELTA_SCHEMA = "source string, target string, delta bigint"
 
 
@@ -122,3 +128,52 @@ def run_directly_follows(
     )
     query.awaitTermination()
     return table.read()
+
+
+#: The position of a flag that later events withdrew.
+WITHDRAWN = -1
+
+
+def deviation_changes(events: DataFrame, net: PetriNet) -> DataFrame:
+    """Per micro-batch, each case whose first deviation from the net is new, has moved or is gone.
+
+    Columns as in the result table; a case that deviates no longer has the position ``WITHDRAWN``.
+    """
+
+    def judge(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        *columns, position = state.get if state.exists else ([], [], [], WITHDRAWN)
+        before = list(zip(*columns, strict=True))
+        arrived = [(int(t), int(s), a) for pdf in batches for t, s, a in pdf[["ts_us", "seq", "activity"]].itertuples(index=False, name=None)]
+        after = sorted(before + arrived)
+        found = first_deviation(net, [a for _, _, a in after])
+        now = WITHDRAWN if found is None else found
+        state.update((*map(list, zip(*after, strict=True)), now))
+        old_event = before[position] if position != WITHDRAWN else (0, 0, None)
+        event = after[now] if now != WITHDRAWN else (0, 0, None)
+        rows = [(*key, now, event[2], *event[:2])] if (now, event) != (position, old_event) else []
+        yield pd.DataFrame(rows, columns=["case_id", "position", "activity", "ts_us", "seq"])
+
+    valid = events.where(F.col("case_id").isNotNull() & F.col("activity").isNotNull() & F.col("ts").isNotNull())
+    ship_package(events.sparkSession)
+    rows = valid.select("case_id", F.unix_micros("ts").alias("ts_us"), F.col("event_id").alias("seq"), "activity")
+    changes = rows.groupBy("case_id").applyInPandasWithState(
+        judge, "case_id string, position int, activity string, ts_us bigint, seq bigint", FLAG_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
+    return changes.select("case_id", "position", "activity", F.timestamp_micros("ts_us").alias("ts"), "seq")
+
+
+def run_first_deviations(
+    spark: SparkSession, folder: str, net: PetriNet, table_path: str, checkpoint: str, files_per_trigger: int = 1
+) -> DataFrame:
+    """Judge every file now in ``folder`` and return the first event of each case that the net does not allow."""
+    table = LatestRows(spark, table_path, FLAG_SCHEMA, "case_id")
+    query = (
+        deviation_changes(claim_event_stream(spark, folder, files_per_trigger), net)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, batch_id: table.add(df, batch_id))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return table.read().where(F.col("position") != WITHDRAWN)

@@ -1,4 +1,8 @@
-"""Result tables that a stream updates by upsert, one version per micro-batch.
+"""Result tables that a stream keeps up to date.
+
+:class:`UpsertTable` is for small results: a new version per micro-batch.
+:class:`LatestRows` is for results that grow with the data: each micro-batch
+only adds the rows that changed.
 
 Each micro-batch writes a complete new version of the (small, key-bounded)
 result table into ``v_<batch id>_<attempt>`` and the newest committed version
@@ -74,3 +78,27 @@ class UpsertTable:
             *self.keys, (F.coalesce(F.col(value), F.lit(0)) + F.coalesce(F.col("delta"), F.lit(0))).alias(value)
         )
         self._write(merged.where(F.col(value) != 0), batch_id)
+
+
+class LatestRows:
+    """A result table of which each micro-batch writes only the changed rows; the latest row of a key counts.
+
+    A batch that was written before a restart is recognised by its number and not written again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
+        self.spark, self.path, self.schema, self.key = spark, path.rstrip("/"), schema, key
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Write the changed rows of a micro-batch, one for each key."""
+        if all(number < batch_id for number, _ in _versions(self.spark, self.path)):
+            rows.withColumn("batch", F.lit(batch_id).cast("long")).write.parquet(f"{self.path}/v_{batch_id:012d}_{uuid.uuid4().hex[:8]}")
+
+    def read(self) -> DataFrame:
+        """The latest row of each key."""
+        folders = dict(reversed(_versions(self.spark, self.path)))
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        changes = self.spark.read.schema(f"{self.schema}, batch long").parquet(*folders.values())
+        values = F.struct(*[c for c in changes.columns if c != "batch"])
+        return changes.groupBy(self.key).agg(F.max_by(values, "batch").alias("row")).select("row.*")
