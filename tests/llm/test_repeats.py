@@ -96,3 +96,13 @@ def test_an_empty_table_gives_no_rows(documents):
 def test_other_columns_stay(documents):
     rows = repeats.remove_repeats(documents(["x" * 500]).selectExpr("doc_id", "text", "1 as core", "2 as start", "3 as kept")).collect()
     assert [(r.core, r.start, bytes(r.kept)) for r in rows] == [(1, 2, b"")]
+
+
+def test_clashing_columns(documents):
+    from pyspark.sql import functions as F
+
+    rows = documents(["shared passage " * 2 + "one", "two " + "shared passage " * 2, None, "three"])
+    named = rows.select("doc_id", F.col("text").alias("repeats"), F.col("doc_id").alias("text_key"), F.lit(1).alias("removed"))
+    got = {r.doc_id: (r.repeats, r.text_key, bytes(r.kept), r.removed) for r in repeats.remove_repeats(named, 12, text="repeats").collect()}
+    want = {r.doc_id: (r.text, r.doc_id, bytes(r.kept), r.removed) for r in repeats.remove_repeats(rows, 12).collect()}
+    assert got == want and any(removed for *_, removed in want.values())

@@ -24,3 +24,13 @@ def test_shards_are_even_and_do_not_depend_on_partitions(documents):
 
 def test_an_empty_table_gives_no_rows(documents):
     assert assign_shards(documents([]), 4).count() == 0
+
+
+def test_clashing_columns(documents):
+    rows = documents([f"text {i}" for i in range(50)])
+    plain = {r.doc_id: (r.shard, r.slot) for r in assign_shards(rows.select("doc_id", "text"), 4).collect()}
+    taken = rows.select("doc_id", "text", F.lit("x").alias("shard"), F.rand().alias("slot"))
+    assert {r.doc_id: (r.shard, r.slot) for r in assign_shards(taken, 4).collect()} == plain
+    counted = assign_shards(rows.select("doc_id", F.lit(7).alias("row_number"), F.lit(8).alias("row_count")), 4)
+    assert counted.columns == ["doc_id", "row_number", "row_count", "shard", "slot"]
+    assert {(r.row_number, r.row_count) for r in counted.collect()} == {(7, 8)}

@@ -49,7 +49,7 @@ def test_counts_match_the_library(documents):
     vocabulary = token_counts.zipf_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     library = Tokenizer(models.Unigram(vocabulary, unk_id=0))
     library.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always", split=True)
-    texts = [t if t is None or len(t) < 1000 else t[:1000] for t in odd_texts(2000, 5)] + ["The committee's (unanimous) decision ▁ was▁final"]
+    texts = [*odd_texts(2000, 5), "漢字かな交じり文" * 20_000, "🙂x" * 30_000, "The committee's (unanimous) decision ▁ was▁final"]
     rows = token_counts.count_tokens(documents(texts), vocabulary).collect()
     assert {r.doc_id: r.n_tokens for r in rows} == {i: len(library.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
 

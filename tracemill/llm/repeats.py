@@ -180,6 +180,10 @@ def repeated_ranges(texts: DataFrame, length: int, scratch: Scratch, keep_first:
     return scratch.store(found.groupBy("text_key").agg(F.collect_list(F.struct("start", "starts")).alias("repeats")))
 
 
+#: Columns that the search adds, and what those of the documents with such names are called meanwhile.
+ASIDE = {"text_key": "__text_key", "repeats": "__repeats"}
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", keep_first: bool = False, characters: bool = False) -> DataFrame:
     """Add ``kept``, the bytes of each text without its repeated strings, with ``n_bytes`` and ``removed``.
 
@@ -187,10 +191,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", ke
     the input, so every occurrence goes, the first included. With ``keep_first`` each string stays in one
     text, the one of the smallest digest, and equal texts count as one. Null and empty texts keep nothing; texts
     shorter than ``length`` stay whole. A run may begin or end inside a character, which goes as a whole
-    with ``characters``.
+    with ``characters``. Other columns pass unchanged; those named like an added one are replaced.
     """
+    docs, text = docs.withColumnsRenamed(ASIDE), ASIDE.get(text, text)
     scratch = Scratch(docs.sparkSession, "repeats")
-    keyed = docs.drop("text_key").withColumn("text_key", text_key(text))
+    keyed = docs.withColumn("text_key", text_key(text))
     repeats = repeated_ranges(keyed.select("text_key", F.coalesce(F.col(text), F.lit("")).alias("text")), length, scratch, keep_first)
     kind = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("size", T.LongType())]))
     outputs = {"n_bytes": T.LongType(), "kept": T.BinaryType(), "removed": kind}
@@ -225,7 +230,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", ke
     touched = map_columns(_in_filter(keyed, repeats).join(repeats, "text_key", "left"), [text, "repeats"], outputs, cut)
     whole = F.coalesce(F.col(text), F.lit("")).cast("binary")
     untouched = _in_filter(keyed, repeats, inside=False).withColumns({"n_bytes": F.octet_length(whole).cast("long"), "kept": whole, "removed": F.array().cast(kind)})
-    return touched.drop("text_key", "repeats").unionByName(untouched.drop("text_key"))
+    whole_table = touched.drop("text_key", "repeats").unionByName(untouched.drop("text_key"))
+    return whole_table.withColumnsRenamed({aside: name for name, aside in ASIDE.items()})
 
 
 def cut_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text") -> DataFrame:

@@ -65,15 +65,21 @@ def numbered(rows: DataFrame) -> DataFrame:
     )
 
 
+#: Columns that numbering adds, and what those of the rows with such names are called meanwhile.
+ASIDE = {"row_number": "__row_number", "row_count": "__row_count"}
+
+
 def assign_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (from 0 without gaps) to each row; shard sizes differ by one at most.
 
     The same rows get the same places whatever their order, files or partitions. Equal rows are
     interchangeable, nulls are values like others, and no rows give no rows. The columns must be orderable.
+    Columns of the rows that are named ``shard`` or ``slot`` are replaced and have no say in the places.
     """
-    place = numbered(rows).withColumn("__place", permuted(F.col("row_number"), F.col("row_count"), seed))
+    kept = [c for c in rows.columns if c not in ("shard", "slot")]
+    place = numbered(rows.select(*[F.col(f"`{c}`").alias(ASIDE.get(c, c)) for c in kept])).withColumn("__place", permuted(F.col("row_number"), F.col("row_count"), seed))
     return place.select(
-        *[F.col(f"`{c}`") for c in rows.columns],
+        *[F.col(f"`{ASIDE.get(c, c)}`").alias(c) for c in kept],
         F.pmod("__place", F.lit(shards)).cast("int").alias("shard"),
         F.floor(F.col("__place") / shards).cast("long").alias("slot"),
     )

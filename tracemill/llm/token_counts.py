@@ -26,8 +26,8 @@ MARK = "▁"
 #: How much worse than the worst piece a character outside the vocabulary scores.
 UNKNOWN_PENALTY = 10.0
 
-#: Words whose counts a task remembers.
-REMEMBERED = 400_000
+#: Characters of the words whose counts a task remembers. Longer words than ``REPEATING`` rarely come again.
+REMEMBERED, REPEATING = 4_000_000, 100
 
 
 def zipf_vocabulary(model_path: str) -> list[tuple[str, float]]:
@@ -53,41 +53,54 @@ class UnigramCounter:
         self._pieces.make_automaton()
         self._single = {piece for piece, _ in vocabulary if len(piece) == 1}
         self._unknown = min(score for _, score in vocabulary) - UNKNOWN_PENALTY
+        self._longest = max((len(piece) for piece, _ in vocabulary), default=1)
         self._known: dict[str, int] = {}
+        self._held = 0
 
     def tokens(self, word: str) -> int:
         """Pieces of one word; unknown characters in a row are one token.
 
         Of equally good splits the one whose last piece is longest wins: a later, shorter piece must
-        score more, not as much.
+        score more, not as much. Only the places that a piece can reach back to are kept, so a text without
+        spaces, which is one word, takes no more memory than a short one.
         """
-        size = len(word)
-        ending: list[list[tuple[int, float]]] = [[] for _ in range(size + 1)]
-        for last, piece in self._pieces.iter(word):
-            ending[last + 1].append(piece)
-        best, count, unknown = [0.0] * (size + 1), [0] * (size + 1), [False] * (size + 1)
-        for end in range(1, size + 1):
-            top = None
-            for length, score in sorted(ending[end], reverse=True):
-                total = score + best[end - length]
+        width = min(len(word), self._longest) + 1
+        best, count = [0.0] * width, [0] * width
+        unknown = False
+        matches = self._pieces.iter(word)
+        last, piece = next(matches, (-1, None))
+        for i, character in enumerate(word):
+            ending = []
+            while last == i:
+                ending.append(piece)
+                last, piece = next(matches, (-1, None))
+            top, n, outside = None, 0, False
+            for length, score in sorted(ending, reverse=True):
+                start = (i + 1 - length) % width
+                total = score + best[start]
                 if top is None or total > top:
-                    top, count[end] = total, count[end - length] + 1
-            if word[end - 1] not in self._single:
-                total = self._unknown + best[end - 1]
+                    top, n = total, count[start] + 1
+            if character not in self._single:
+                total = self._unknown + best[i % width]
                 if top is None or total > top:
-                    top, unknown[end] = total, True
-                    count[end] = count[end - 1] + (not unknown[end - 1])
-            best[end] = top
-        return count[size]
+                    top, n, outside = total, count[i % width] + (not unknown), True
+            best[(i + 1) % width], count[(i + 1) % width], unknown = top, n, outside
+        return count[len(word) % width]
 
     def counts(self, words: list[str]) -> list[int]:
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        known = self._known
+        known, found = self._known, []
         for word in words:
-            if word not in known:
-                known[word] = self.tokens(word)
-        return [known[word] for word in words]
+            n = known.get(word)
+            if n is None:
+                n = self.tokens(word)
+                if len(word) <= REPEATING:
+                    if self._held > REMEMBERED:
+                        known.clear()
+                        self._held = 0
+                    known[word] = n
+                    self._held += len(word)
+            found.append(n)
+        return found
 
 
 def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]], text: str = "text") -> DataFrame:

@@ -80,7 +80,8 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 10, scale: float =
     Components become whole numbers, ``floor(scale * x)``, and scores are exact. Ties go to the smaller id.
     Rows without an id, and vectors that are null or hold null or non-finite components, take no part; nor
     do vectors meet others of another size. Components so large that a score might not fit a long are cut
-    to the largest that does. Queries meet all candidates block by block.
+    to the largest that does. A repeated row counts once, as a query and as a result. Queries meet all candidates
+    block by block.
     """
     ship_package(vectors.sparkSession)
     finite = F.forall(embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -100,9 +101,11 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 10, scale: float =
         values = table["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
         largest = math.isqrt((2**63 - 1) // max(values.shape[1], 1)) - 1
         values = np.clip(np.floor(values * scale), -largest, largest).astype(np.int64)
-        row, found, score = best_products(ids[asks], values[asks], ids[~asks], values[~asks], k)
-        return pa.table({"query_id": ids[asks][row], "vec_id": found, "score": score})
+        queries, candidates = (np.flatnonzero(side)[np.unique(ids[side], return_index=True)[1]] for side in (asks, ~asks))
+        row, found, score = best_products(ids[queries], values[queries], ids[candidates], values[candidates], k)
+        return pa.table({"query_id": ids[queries][row], "vec_id": found, "score": score})
 
     found = met.groupBy("stripe", "chunk", "size").applyInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    ranked = found.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", "score").distinct()  # copies of a row in several blocks share a rank
