@@ -282,8 +282,6 @@ def declare_violations(log: DataFrame, min_support_ratio: float = 0.1, min_confi
 
 # ---------------------------------------------------------------- alpha
 
-MAX_ALPHA_CANDIDATES = 200_000
-
 
 def footprint_counts(log: DataFrame, max_activities: int = 2_000) -> tuple[list[str], dict, list[str], list[str]]:
     """Activities, directly-follows counts, first and last activities, collected (bounded by activities^2)."""
@@ -304,42 +302,36 @@ def alpha_footprint(log: DataFrame, max_activities: int = 2_000) -> tuple[list[s
     return acts, set(counts), starts, ends
 
 
-def grow_place_sets(acts, causal, free_in, free_out) -> list[tuple[frozenset, frozenset]]:
-    """Maximal (A, B) with ``causal(a, b)`` for all a in A, b in B, A pairwise ``free_in``, B pairwise ``free_out``.
+def maximal_places(acts, causal, unrelated) -> list[tuple[list[str], list[str]]]:
+    """Maximal (A, B), both with members: ``causal(a, b)`` for all a in A, b in B, and ``unrelated`` within A and B.
 
-    ``free_in(x, x)`` / ``free_out(x, x)`` say whether x may stand in A / B at
-    all. Candidates grow from single causal pairs by adding one activity at a
-    time; the conditions are pairwise, so a candidate is maximal exactly when no
-    single activity can be added to either side. The number of candidates can
-    be exponential, so it is checked against ``MAX_ALPHA_CANDIDATES``.
+    All conditions are on pairs, so the places are the maximal cliques of a graph in which each activity stands twice,
+    as a member of A and of B. A pivot (Bron and Kerbosch) keeps the search to maximal ones: its work follows the
+    number of places, not of their parts.
     """
-    seeds = {(frozenset([a]), frozenset([b])) for a in acts for b in acts if causal(a, b) and free_in(a, a) and free_out(b, b)}
-    seen = set(seeds)
-    frontier = list(seeds)
-    maximal = []
-    while frontier:
-        nxt = []
-        for A, B in frontier:
-            grown = False
-            for x in acts:
-                if x not in A and free_in(x, x) and all(free_in(x, y) for y in A) and all(causal(x, b) for b in B):
-                    grown = True
-                    c = (A | {x}, B)
-                    if c not in seen:
-                        seen.add(c)
-                        nxt.append(c)
-                if x not in B and free_out(x, x) and all(free_out(x, y) for y in B) and all(causal(a, x) for a in A):
-                    grown = True
-                    c = (A, B | {x})
-                    if c not in seen:
-                        seen.add(c)
-                        nxt.append(c)
-            if not grown:
-                maximal.append((A, B))
-            if len(seen) > MAX_ALPHA_CANDIDATES:
-                raise ValueError("too many place candidates; the relations are too unstructured for this miner")
-        frontier = nxt
-    return maximal
+    nodes = [(side, a) for side in (0, 1) for a in acts if unrelated(a, a)]
+
+    def fits(x, y):
+        if x[0] == y[0]:
+            return x != y and unrelated(x[1], y[1])
+        return causal(x[1], y[1]) if x < y else causal(y[1], x[1])
+
+    near = {x: {y for y in nodes if fits(x, y)} for x in nodes}
+    places = []
+    todo = [(frozenset(), set(nodes), set())]
+    while todo:
+        chosen, left, tried = todo.pop()
+        if len({side for side, _ in chosen | left}) < 2:
+            continue
+        if not left and not tried:
+            places.append(tuple(sorted(a for side, a in chosen if side == s) for s in (0, 1)))
+        if not left:
+            continue
+        pivot = max(left | tried, key=lambda x: len(left & near[x]))
+        for x in left - near[pivot]:
+            todo.append((chosen | {x}, left & near[x], tried & near[x]))
+            left, tried = left - {x}, tried | {x}
+    return places
 
 
 def alpha_place_sets(acts, follows, starts, ends) -> list[tuple[list[str], list[str]]]:
@@ -351,7 +343,7 @@ def alpha_place_sets(acts, follows, starts, ends) -> list[tuple[list[str], list[
     def unrelated(x, y):
         return (x, y) not in follows and (y, x) not in follows
 
-    out = [(sorted(A), sorted(B)) for A, B in grow_place_sets(acts, causal, unrelated, unrelated)]
+    out = maximal_places(acts, causal, unrelated)
     out.append(([], sorted(starts)))
     out.append((sorted(ends), []))
     return sorted(out)
