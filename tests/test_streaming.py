@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from tracemill.session import scratch_dir
 from tracemill.sources.claims import CLAIM_EVENTS_SCHEMA
-from tracemill.streaming.claims import run_directly_follows, run_hourly_activity_counts
+from tracemill.streaming.claims import claim_event_stream, directly_follows_changes, run_directly_follows, run_hourly_activity_counts
 
 T0 = datetime(2024, 3, 1, 9, 0, 0)
 
@@ -44,3 +44,11 @@ def test_hourly_counts_take_late_rows_and_repeats(spark):
     _arrive(spark, folder, [(2, "c1", "A", T0 + timedelta(minutes=50), 7), (3, "c2", "B", T0 + timedelta(minutes=59), 7)])
     got = {(r.window_start, r.activity): r.n_events for r in run_hourly_activity_counts(spark, folder, table, ckpt).collect()}
     assert got == {(T0, "A"): 3, (T0, "B"): 1}
+
+
+def test_pairs_need_no_python_call_for_each_case(spark):
+    folder = scratch_dir(spark, "in")
+    _arrive(spark, folder, [(1, "c1", "A", T0, 0)])
+    changes = directly_follows_changes(claim_event_stream(spark, folder))
+    assert changes.columns == ["source", "target", "delta"]
+    assert "Pandas" not in changes._jdf.queryExecution().analyzed().toString()

@@ -11,23 +11,21 @@ its id and not applied twice.
   window of event time. There is no watermark, because a row arriving days
   late must still update its window; the state holds one row per (hour,
   activity), which grows with the time span, not with the events.
-* Directly-follows counts: a stateful operator per case
-  (``applyInPandasWithState``) keeps the case's events ordered by
-  ``(ts, event_id)``. When events arrive, late ones included, it emits the
-  change of the case's consecutive pairs (+1 for new pairs, -1 for pairs an
-  inserted event broke apart); each micro-batch adds the changes to the edge
-  table. The state holds one case's events, bounded by the case length.
-* First deviations: the same state, judged against a Petri net. A case's flag
+* Directly-follows counts: a streaming aggregation keeps each case's events.
+  When events arrive, late ones included, the case's consecutive pairs in the
+  order of ``(ts, event_id)`` count again and those it had before are taken
+  back; each micro-batch adds the changes to the edge table. The state holds
+  one case's events, bounded by the case length.
+* First deviations: a stateful operator per case keeps its events, judged against a Petri net. A case's flag
   is written only when it changes, and late events may withdraw it.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -39,10 +37,8 @@ from tracemill.streaming.tables import LatestRows, UpsertTable
 
 HOURLY_SCHEMA = "window_start timestamp, activity string, n_events bigint"
 EDGE_SCHEMA = "source string, target string, n bigint"
-CASE_STATE_SCHEMA = "ts array<bigint>, seq array<bigint>, activity array<string>"
 FLAG_SCHEMA = "case_id string, position int, activity string, ts timestamp, seq bigint"
-FLAG_STATE_SCHEMA = CASE_STATE_SCHEMA + ", position int"
-PAIR_DELTA_SCHEMA = "source string, target string, delta bigint"
+FLAG_STATE_SCHEMA = "ts array<bigint>, seq array<bigint>, activity array<string>, position int"
 
 
 def _once(batch: DataFrame, apply) -> None:
@@ -84,33 +80,29 @@ def run_hourly_activity_counts(
     return table.read()
 
 
-def _pairs(acts: list[str]) -> Counter:
-    return Counter(zip(acts, acts[1:]))
+def case_histories(events: DataFrame) -> DataFrame:
+    """Per micro-batch, each case that got events: its ordered ``events`` so far, and those ``earlier`` than this batch.
 
-
-def _case_pair_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    old = list(zip(*state.get)) if state.exists else []
-    new_rows = [
-        (int(t), int(s), a) for pdf in batches for t, s, a in pdf[["ts_us", "seq", "activity"]].itertuples(index=False, name=None)
-    ]
-    before = [a for _, _, a in old]
-    merged = sorted(old + new_rows, key=lambda r: (r[0], r[1]))
-    after = [a for _, _, a in merged]
-    change = _pairs(after)
-    change.subtract(_pairs(before))
-    state.update(([r[0] for r in merged], [r[1] for r in merged], after))
-    rows = [(s, t, n) for (s, t), n in change.items() if n != 0]
-    yield pd.DataFrame(rows, columns=["source", "target", "delta"])
+    A streaming aggregation keeps the events of a case, each with the time of the micro-batch that brought it. Spark
+    logs that time before it runs the batch, so a repeated batch finds the same earlier events.
+    """
+    valid = events.where(F.col("case_id").isNotNull() & F.col("activity").isNotNull() & F.col("ts").isNotNull())
+    rows = valid.select("case_id", F.unix_micros("ts").alias("ts_us"), F.col("event_id").alias("seq"), "activity", F.current_timestamp().alias("batch"))
+    kept = rows.groupBy("case_id").agg(F.collect_list(F.struct("ts_us", "seq", "activity", "batch")).alias("events"))
+    ordered = kept.select("case_id", F.array_sort("events").alias("events"), F.current_timestamp().alias("batch"))
+    return ordered.select("case_id", "events", F.filter("events", lambda e: e["batch"] != F.col("batch")).alias("earlier"))
 
 
 def directly_follows_changes(events: DataFrame) -> DataFrame:
-    """Per micro-batch, the change of every case's directly-follows pairs caused by its new events."""
-    valid = events.where(F.col("case_id").isNotNull() & F.col("activity").isNotNull() & F.col("ts").isNotNull())
-    ship_package(events.sparkSession)
-    rows = valid.select("case_id", F.unix_micros("ts").alias("ts_us"), F.col("event_id").alias("seq"), "activity")
-    return rows.groupBy("case_id").applyInPandasWithState(
-        _case_pair_changes, PAIR_DELTA_SCHEMA, CASE_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    """Per micro-batch, the directly-follows pairs of every case with new events: those it has now count 1, those it had before -1."""
+
+    def pairs(of: str, delta: int) -> Column:
+        steps = F.transform(of, lambda e: e["activity"])
+        both = F.arrays_zip(F.slice(steps, 1, F.greatest(F.size(of) - 1, F.lit(0))).alias("source"), F.slice(steps, 2, F.size(of)).alias("target"))
+        return F.transform(both, lambda p: F.struct(p["source"].alias("source"), p["target"].alias("target"), F.lit(delta).cast("long").alias("delta")))
+
+    changes = case_histories(events).select(F.explode(F.concat(pairs("events", 1), pairs("earlier", -1))).alias("pair"))
+    return changes.select("pair.*")
 
 
 def run_directly_follows(
