@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemill.functions.log import CASE, cases, one_row_join
-from tracemill.functions.petri import alignment_cost, allowed_activities, optimal_alignment, replay_fitness, shortest_model_run, token_replay
+from tracemill.functions.petri import NetFollower, TokenReplay, alignment_cost, optimal_alignment, replay_fitness, shortest_model_run
 from tracemill.session import ship_package
 from tracemill.sources.nets import PetriNet
 
@@ -42,10 +42,11 @@ def replay_variants(variants: DataFrame, net: PetriNet) -> DataFrame:
     """Token counts and fitness for each distinct variant."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        replay = TokenReplay(net)
         for pdf in batches:
             rows = []
             for var in pdf["variant"]:
-                p, c, m, r = token_replay(net, list(var))
+                p, c, m, r = replay(list(var))
                 rows.append((var, p, c, m, r, replay_fitness(p, c, m, r), m == 0 and r == 0))
             yield pd.DataFrame(rows, columns=["variant", "produced", "consumed", "missing", "remaining", "fitness", "is_fit"])
 
@@ -138,11 +139,12 @@ def net_precision(log: DataFrame, net: PetriNet) -> DataFrame:
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        follower = NetFollower(net)
         for pdf in batches:
             rows = []
             for variant, n in zip(pdf["variant"], pdf["n_cases"], strict=True):
                 trace, digest = list(variant), hashlib.sha256()
-                for i, allowed in enumerate(allowed_activities(net, trace)):
+                for i, allowed in enumerate(follower.allowed(trace)):
                     after = trace[i] if i < len(trace) else None
                     rows.append((digest.digest(), int(n), len(allowed), after if after in allowed else None))
                     label = (after or "").encode()
@@ -168,11 +170,12 @@ def check_variants(variants: DataFrame, net: PetriNet) -> DataFrame:
     model_len = shortest_model_run(net)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        replay = TokenReplay(net)
         for pdf in batches:
             rows = []
             for var, n in zip(pdf["variant"], pdf["n_cases"]):
                 trace = list(var)
-                p, c, m, r = token_replay(net, trace)
+                p, c, m, r = replay(trace)
                 cost = alignment_cost(net, trace)
                 denom = len(trace) + model_len
                 fit = 1.0 - cost / denom if denom else 1.0

@@ -16,7 +16,7 @@ its id and not applied twice.
   order of ``(ts, event_id)`` count again and those it had before are taken
   back; each micro-batch adds the changes to the edge table. The state holds
   one case's events, bounded by the case length.
-* First deviations: a stateful operator per case keeps its events, judged against a Petri net. A case's flag
+* First deviations: the same state, judged against a Petri net. A case's flag
   is written only when it changes, and late events may withdraw it.
 """
 
@@ -27,9 +27,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tracemill.functions.petri import first_deviation
+from tracemill.functions.petri import NetFollower
 from tracemill.session import ship_package
 from tracemill.sources.claims import CLAIM_EVENTS_SCHEMA
 from tracemill.sources.nets import PetriNet
@@ -38,7 +37,6 @@ from tracemill.streaming.tables import LatestRows, UpsertTable
 HOURLY_SCHEMA = "window_start timestamp, activity string, n_events bigint"
 EDGE_SCHEMA = "source string, target string, n bigint"
 FLAG_SCHEMA = "case_id string, position int, activity string, ts timestamp, seq bigint"
-FLAG_STATE_SCHEMA = "ts array<bigint>, seq array<bigint>, activity array<string>, position int"
 
 
 def _once(batch: DataFrame, apply) -> None:
@@ -132,26 +130,20 @@ def deviation_changes(events: DataFrame, net: PetriNet) -> DataFrame:
     Columns as in the result table; a case that deviates no longer has the position ``WITHDRAWN``.
     """
 
-    def judge(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        *columns, position = state.get if state.exists else ([], [], [], WITHDRAWN)
-        before = list(zip(*columns, strict=True))
-        arrived = [(int(t), int(s), a) for pdf in batches for t, s, a in pdf[["ts_us", "seq", "activity"]].itertuples(index=False, name=None)]
-        after = sorted(before + arrived)
-        found = first_deviation(net, [a for _, _, a in after])
-        now = WITHDRAWN if found is None else found
-        state.update((*map(list, zip(*after, strict=True)), now))
-        old_event = before[position] if position != WITHDRAWN else (0, 0, None)
-        event = after[now] if now != WITHDRAWN else (0, 0, None)
-        rows = [(*key, now, event[2], *event[:2])] if (now, event) != (position, old_event) else []
-        yield pd.DataFrame(rows, columns=["case_id", "position", "activity", "ts_us", "seq"])
+    @F.pandas_udf("int")
+    def deviation(traces: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        follower = NetFollower(net)
+        for part in traces:
+            yield pd.Series([follower.first_deviation(list(trace)) for trace in part], dtype="Int32")
+
+    def event(of: str, place: str) -> Column:
+        return F.when(F.col(place).isNotNull(), F.get(of, F.col(place)).dropFields("batch"))
 
-    valid = events.where(F.col("case_id").isNotNull() & F.col("activity").isNotNull() & F.col("ts").isNotNull())
     ship_package(events.sparkSession)
-    rows = valid.select("case_id", F.unix_micros("ts").alias("ts_us"), F.col("event_id").alias("seq"), "activity")
-    changes = rows.groupBy("case_id").applyInPandasWithState(
-        judge, "case_id string, position int, activity string, ts_us bigint, seq bigint", FLAG_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    return changes.select("case_id", "position", "activity", F.timestamp_micros("ts_us").alias("ts"), "seq")
+    judged = case_histories(events).select("*", *[deviation(F.transform(c, lambda e: e["activity"])).alias(name) for c, name in (("events", "now"), ("earlier", "before"))])
+    flags = judged.select("case_id", "now", "before", event("events", "now").alias("event"), event("earlier", "before").alias("old"))
+    moved = flags.where(~(F.col("now").eqNullSafe(F.col("before")) & F.col("event").eqNullSafe(F.col("old"))))
+    return moved.select("case_id", F.coalesce("now", F.lit(WITHDRAWN)).alias("position"), "event.activity", F.timestamp_micros("event.ts_us").alias("ts"), "event.seq")
 
 
 def run_first_deviations(
