@@ -216,3 +216,11 @@ def test_a_net_that_cannot_end_has_no_alignment():
              {"node_id": "t", "node_kind": "transition", "label": "a"}]
     with pytest.raises(ValueError, match="no alignment"):
         alignment_cost(build_net("stuck", nodes, [("p", "t"), ("t", "q")]), ["a"])
+
+
+def test_few_variants_are_dealt_over_the_cores(spark, monkeypatch):
+    tasks, split = [], inductive.split_open
+    monkeypatch.setattr(inductive, "split_open", lambda nodes, *rest: tasks.append(nodes.rdd.getNumPartitions()) or split(nodes, *rest))
+    rows = [("m", ["A", *["B", "D"] * n, "C"], 1) for n in range(1, 60)]
+    inductive.discover_tree(spark.createDataFrame(rows, "model_id string, variant array<string>, n_cases long"))
+    assert len(tasks) > 1 and tasks[1] > 1
