@@ -1,5 +1,6 @@
 """The inductive miner on small logs whose model is known, and the models built from its trees."""
 
+import time
 from datetime import datetime, timedelta
 from itertools import permutations
 
@@ -224,3 +225,15 @@ def test_few_variants_are_dealt_over_the_cores(spark, monkeypatch):
     rows = [("m", ["A", *["B", "D"] * n, "C"], 1) for n in range(1, 60)]
     inductive.discover_tree(spark.createDataFrame(rows, "model_id string, variant array<string>, n_cases long"))
     assert len(tasks) > 1 and tasks[1] > 1
+
+
+@pytest.mark.parametrize(("mode", "places", "expected"), [
+    ("loop", {"a": 0, "b": 1}, {("0.0", "a"): 80_001, ("0.1", "b"): 80_000}),
+    ("restart", {"a": 0, "b": 1}, {("0.0", "ab"): 80_000, ("0.0", "a"): 1}),
+])
+def test_very_long_traces_are_cut_in_time_that_grows_with_their_length(spark, mode, places, expected):
+    nodes = spark.sql("SELECT 'm' AS model_id, '0' AS node_id, concat(flatten(array_repeat(array('a', 'b'), 80000)), array('a')) AS variant, 1L AS n_cases")
+    assign = spark.createDataFrame([("m", "0", mode, 2, "", places)], "model_id string, node_id string, mode string, n_children int, prefix string, assign map<string,int>")
+    begin = time.monotonic()
+    found = {(r.node_id, "".join(r.variant)): r.n_cases for r in inductive.split_open(nodes, assign, 2).collect()}
+    assert found == expected and time.monotonic() - begin < 30
