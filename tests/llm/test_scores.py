@@ -60,6 +60,13 @@ def test_gradients_match_small_changes_of_the_weights():
             assert np.isclose((cost[0] - cost[1]) / 2e-5, whole.ravel()[i], rtol=1e-5, atol=1e-7)
 
 
+def test_a_pass_takes_its_share_of_the_texts_however_few_there_are(spark):
+    weights = pseudo_likelihood.WindowNetwork().weights
+    first = lambda *others: pseudo_likelihood._train_pass(spark.createDataFrame([(t,) for t in ("the cat sat on the mat", *others)], "text string").coalesce(1), weights, 0, "text")
+    one, other = first("a", "b", "c", "d"), first("snow fell on the river", "e", "f", "g")
+    assert all(np.array_equal(one[k], other[k]) for k in weights) and not np.array_equal(one["bias"], weights["bias"])
+
+
 def test_a_model_without_documents_scores_nothing(documents):
     network = pseudo_likelihood.train_network(documents([None]))
     assert pseudo_likelihood.score_documents(documents([]), network).count() == 0
