@@ -237,3 +237,11 @@ def test_very_long_traces_are_cut_in_time_that_grows_with_their_length(spark, mo
     begin = time.monotonic()
     found = {(r.node_id, "".join(r.variant)): r.n_cases for r in inductive.split_open(nodes, assign, 2).collect()}
     assert found == expected and time.monotonic() - begin < 30
+
+
+def test_graphs_without_an_activity_take_time_that_grows_with_the_trace(spark):
+    nodes = spark.sql("SELECT 'm' AS model_id, '0' AS node_id, '' AS prefix, flatten(array_repeat(array('a', 'b', 'c'), 40000)) AS variant, 1L AS n_cases")
+    begin = time.monotonic()
+    found = {(r.kind, r.a, r.b): r.n for r in inductive.graphs_without(nodes).where("gone = 'b'").collect()}
+    assert found == {("edge", "a", "b"): -40_000, ("edge", "b", "c"): -40_000, ("edge", "a", "c"): 40_000}
+    assert time.monotonic() - begin < 30
