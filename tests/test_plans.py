@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from tracemill.plans import claims
+from tracemill.plans import claims, exports, orders
+from tracemill.sources.export import ocel_xml_documents
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -33,3 +34,13 @@ def test_scans_read_only_needed_columns(spark, data_root):
     plan = _plan(claims.directly_follows_graph(spark, os.path.join(data_root, "sf0.001")))
     read = [s for s in plan.splitlines() if "ReadSchema" in s]
     assert read and all("note" not in s.split("ReadSchema")[1] and "amount" not in s.split("ReadSchema")[1] for s in read)
+
+
+def _reads(df) -> str:
+    return " ".join(df.inputFiles())
+
+
+def test_order_archive_is_compressed(spark, data_root):
+    restored = exports.restore_orders_from_ocel(spark, os.path.join(data_root, "sf0.001"))
+    written = [f for f in restored.inputFiles() if "order-archive" in f]
+    assert written and all(f.endswith(".gz") for f in written)
