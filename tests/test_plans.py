@@ -44,3 +44,8 @@ def test_order_archive_is_compressed(spark, data_root):
     restored = exports.restore_orders_from_ocel(spark, os.path.join(data_root, "sf0.001"))
     written = [f for f in restored.inputFiles() if "order-archive" in f]
     assert written and all(f.endswith(".gz") for f in written)
+
+
+def test_xes_documents_are_parsed_once(spark, data_root):
+    restored = exports.restore_claims_from_xes(spark, os.path.join(data_root, "sf0.001"))
+    assert "xes-traces" in _reads(restored) and ".xes" not in _reads(restored)

@@ -48,9 +48,10 @@ def _first(attrs: Column | str, key: str) -> Column:
 
 def parse_xes_time(value: Column) -> Column:
     """ISO 8601 text with fraction and a 'Z' or +hh:mm offset, as a UTC timestamp."""
+    # the cast comes first: it reads nearly all of them, and a pattern that does not match costs an exception each time
     with_fraction = F.try_to_timestamp(value, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX"))
     without_fraction = F.try_to_timestamp(value, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
-    return F.coalesce(with_fraction, without_fraction, F.try_to_timestamp(value))
+    return F.coalesce(value.try_cast("timestamp"), with_fraction, without_fraction)
 
 
 @dataclass(frozen=True)

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracemill.functions.log import ACTIVITY, CASE, RESOURCE, SEQ, TS
+from tracemill.session import Scratch
 from tracemill.sources.xes import CONCEPT_NAME, ORG_RESOURCE, TIME_TIMESTAMP, parse_xes_time, read_xes_traces
 
-EVENTS_PER_DOCUMENT = 500_000
+EVENTS_PER_DOCUMENT = 100_000
 
 #: Attribute keys of the standard extensions; other columns keep their names.
 STANDARD_KEYS = {ACTIVITY: CONCEPT_NAME, TS: TIME_TIMESTAMP, RESOURCE: ORG_RESOURCE}
@@ -90,8 +91,11 @@ def read_xes_archive(spark: SparkSession, path: str) -> DataFrame:
     One row per event: ``case_id``, ``position`` (from 0 in its trace) and the attributes of the event and, copied
     to each event, of its trace. An event's own attribute hides the trace's. The type of a column is the one that
     the documents declare; where they declare several it is text.
+
+    The documents are parsed once, into a stored table: one task has to read a whole compressed document, while the
+    table's rows are dealt evenly.
     """
-    traces = read_xes_traces(spark, path)
+    traces = Scratch(spark, "xes-traces").store(read_xes_traces(spark, path))
     rows = traces.select(F.col("trace").alias("shared"), F.posexplode("events").alias("position", "own"))
     found = traces.select(F.explode(F.array_distinct(F.transform(F.concat(F.filter("trace", lambda a: a["key"] != CONCEPT_NAME), F.flatten("events")), lambda a: F.struct(a["key"].alias("key"), a["kind"].alias("kind"))))).alias("a"))
     kinds = found.select("a.*").groupBy("key").agg(F.min("kind").alias("kind"), F.max("kind").alias("other")).orderBy("key").collect()  # as many as the log has columns
