@@ -49,3 +49,9 @@ def test_order_archive_is_compressed(spark, data_root):
 def test_xes_documents_are_parsed_once(spark, data_root):
     restored = exports.restore_claims_from_xes(spark, os.path.join(data_root, "sf0.001"))
     assert "xes-traces" in _reads(restored) and ".xes" not in _reads(restored)
+
+
+@pytest.mark.parametrize("name", ["object"])
+def test_component_filters_clean_the_links_once(spark, data_root, name):
+    kept = getattr(orders, f"filter_ocel_cc_{name}")(spark, os.path.join(data_root, "sf0.001"))
+    assert "order-links" in _reads(kept) and "oc_relations" not in _reads(kept)
