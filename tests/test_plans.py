@@ -55,3 +55,8 @@ def test_xes_documents_are_parsed_once(spark, data_root):
 def test_component_filters_clean_the_links_once(spark, data_root, name):
     kept = getattr(orders, f"filter_ocel_cc_{name}")(spark, os.path.join(data_root, "sf0.001"))
     assert "order-links" in _reads(kept) and "oc_relations" not in _reads(kept)
+
+
+def test_filter_impact_cleans_the_links_once(spark, data_root):
+    impact = orders.ocel_filter_impact(spark, os.path.join(data_root, "sf0.001"))
+    assert "order-links" in _reads(impact) and "oc_relations" not in _reads(impact)
