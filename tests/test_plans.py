@@ -60,3 +60,10 @@ def test_component_filters_clean_the_links_once(spark, data_root, name):
 def test_filter_impact_cleans_the_links_once(spark, data_root):
     impact = orders.ocel_filter_impact(spark, os.path.join(data_root, "sf0.001"))
     assert "order-links" in _reads(impact) and "oc_relations" not in _reads(impact)
+
+
+def test_xml_documents_go_through_the_links_twice(spark, data_root):
+    """Once for the events and once for the objects."""
+    log = orders.orders(spark, os.path.join(data_root, "sf0.001"))
+    plan = _plan(ocel_xml_documents(log, 3))
+    assert plan.count("oc_relations.parquet") == 2, plan
