@@ -51,7 +51,7 @@ def test_xes_documents_are_parsed_once(spark, data_root):
     assert "xes-traces" in _reads(restored) and ".xes" not in _reads(restored)
 
 
-@pytest.mark.parametrize("name", ["object", "activity", "otype"])
+@pytest.mark.parametrize("name", ["object", "activity", "otype", "length"])
 def test_component_filters_clean_the_links_once(spark, data_root, name):
     kept = getattr(orders, f"filter_ocel_cc_{name}")(spark, os.path.join(data_root, "sf0.001"))
     assert "order-links" in _reads(kept) and "oc_relations" not in _reads(kept)
