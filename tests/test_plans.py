@@ -67,3 +67,8 @@ def test_xml_documents_go_through_the_links_twice(spark, data_root):
     log = orders.orders(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(ocel_xml_documents(log, 3))
     assert plan.count("oc_relations.parquet") == 2, plan
+
+
+def test_nets_from_graphs_flatten_the_log_once(spark, data_root):
+    nets = orders.oc_petri_net_from_dfg(spark, os.path.join(data_root, "sf0.001"))
+    assert "object-events" in _reads(nets) and "oc_relations" not in _reads(nets)
