@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from tracemill.session import scratch_dir
-from tracemill.sources.xes_archive import read_xes_archive, write_xes_archive
+from tracemill.sources.xes_archive import read_xes_archive, write_xes_archive, xes_lines
 
 
 def test_every_value_comes_back_from_plain_and_compressed_files(spark):
@@ -32,3 +32,24 @@ def test_a_column_without_an_xes_type_is_refused(spark):
     log = spark.sql("select 'a' case_id, 'b' activity, timestamp'2024-01-01' ts, 1L seq, array(1) list")
     with pytest.raises(ValueError, match="list"):
         write_xes_archive(log, scratch_dir(spark, "archive"))
+
+
+def test_lines_are_made_in_one_pass_over_the_log(spark, tmp_path):
+    log = spark.range(9).selectExpr("concat('c', id % 3) case_id", "'a' activity", "timestamp'2024-01-01' ts", "id seq", "'x' line")
+    log.write.parquet(f"{tmp_path}/log")
+    plan = xes_lines(spark.read.parquet(f"{tmp_path}/log"), 2, ("line",))._jdf.queryExecution().executedPlan().toString()
+    assert [plan.count(node) for node in ("FileScan", "Exchange", "Join")] == [1, 1, 0], plan
+
+
+def test_shared_values_with_nulls_repeats_and_events_without_a_case(spark):
+    t = datetime(2024, 3, 1)
+    values = {"all": ["x", "x"], "some": ["x", None], "none": [None, None], "two": ["x", "y"], "": ["x"], None: ["x", "x"]}
+    rows = [(case, "a", t, 1, value) for case, of_case in values.items() for value in of_case]
+    log = spark.createDataFrame(rows, "case_id string, activity string, ts timestamp, seq long, line string")
+    path = scratch_dir(spark, "archive")
+    write_xes_archive(log, path, ("line",))
+    back = read_xes_archive(spark, path).select(log.columns).collect()
+    assert sorted(map(tuple, back), key=repr) == sorted((r for r in rows if r[0] is not None), key=repr)
+    shared = spark.read.text(path, recursiveFileLookup=True).where("value like '%<trace>%key=\"line\"%<event>%'")
+    assert {r.value.split('value="')[1].split('"')[0] for r in shared.collect()} == {"all", ""}
+    write_xes_archive(log.where("case_id is null"), scratch_dir(spark, "archive"), ("line",))

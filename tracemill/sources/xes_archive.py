@@ -49,22 +49,16 @@ def _attribute(log: DataFrame, column: str) -> Column:
     return F.coalesce(F.concat(F.lit(f'<{kind} key="'), key, F.lit('" value="'), text, F.lit('"/>')), F.lit(""))
 
 
-def _with_shared(log: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Add for each column whether all events of the case have the same value in it."""
-    same = [((F.count(c) == F.count("*")) & (F.min(c) == F.max(c))).alias(f"_shared_{c}") for c in columns]
-    return log.join(log.groupBy(CASE).agg(*same), CASE) if same else log
+def xes_lines(log: DataFrame, documents: int, trace_columns: tuple[str, ...] = ()) -> DataFrame:
+    """The log as lines of XML, one event each, with the number of their ``document``.
 
-
-def write_xes_archive(log: DataFrame, path: str, trace_columns: tuple[str, ...] = (), events_per_document: int = EVENTS_PER_DOCUMENT) -> int:
-    """Write a log with all its columns into a new folder; returns the number of documents asked for.
-
-    Each case is one trace, its events ordered by ``(ts, seq)``. A column of ``trace_columns`` is written once for
-    the trace where all its events share a value. Nulls are left out. Every second document is compressed
-    (``.xes.gz``), the others are plain (``.xes``).
+    A document's lines belong in the order of ``(case_id, ts, seq)``. Events without a case are in no trace. Rows are
+    dealt by document once, which also brings each case together to find the values that its events share.
     """
-    documents = max(2, -(-log.count() // events_per_document))
-    rows = _with_shared(log, trace_columns).withColumn("document", F.pmod(F.xxhash64(CASE), F.lit(documents)).cast("int"))
-    shared = {c: F.coalesce(F.col(f"_shared_{c}"), F.lit(False)) for c in trace_columns}
+    rows = log.where(F.col(CASE).isNotNull()).withColumn("document", F.pmod(F.xxhash64(CASE), F.lit(documents)).cast("int"))
+    case = Window.partitionBy("document", CASE)
+    shared = {c: F.col(f"_shared_{c}") for c in trace_columns}
+    same = {f"_shared_{c}": F.coalesce((F.count(c).over(case) == F.count("*").over(case)) & (F.min(c).over(case) == F.max(c).over(case)), F.lit(False)) for c in trace_columns}
     own = [F.when(~shared[c], _attribute(log, c)).otherwise("") if c in shared else _attribute(log, c) for c in log.columns if c != CASE]
     trace = [F.when(shared[c], _attribute(log, c)).otherwise("") for c in trace_columns]
     name = F.concat(F.lit(f'<trace><string key="{CONCEPT_NAME}" value="'), escaped(F.col(CASE)), F.lit('"/>'))
@@ -77,8 +71,20 @@ def write_xes_archive(log: DataFrame, path: str, trace_columns: tuple[str, ...]
         F.when(after.eqNullSafe(F.col(CASE)), "").otherwise("</trace>"),
         F.when(after.isNull(), "</log>").otherwise(""),
     )
+    return rows.withColumns(same).withColumn("line", text)
+
+
+def write_xes_archive(log: DataFrame, path: str, trace_columns: tuple[str, ...] = (), events_per_document: int = EVENTS_PER_DOCUMENT) -> int:
+    """Write a log with all its columns into a new folder; returns the number of documents asked for.
+
+    Each case is one trace, its events ordered by ``(ts, seq)``. A column of ``trace_columns`` is written once for
+    the trace where all its events share a value. Nulls are left out. Every second document is compressed
+    (``.xes.gz``), the others are plain (``.xes``).
+    """
+    documents = max(2, -(-log.count() // events_per_document))
+    rows = xes_lines(log, documents, trace_columns)
     for part, codec in enumerate(("none", "gzip")):
-        lines = rows.where(F.col("document") % 2 == part).withColumn("line", text).sortWithinPartitions("document", CASE, TS, SEQ)
+        lines = rows.where(F.col("document") % 2 == part).sortWithinPartitions("document", CASE, TS, SEQ)
         # one text column, written as it is: no line holds a quote or separator character of the writer
         writer = lines.select("document", "line").write.partitionBy("document").mode("errorifexists")
         writer.options(extension="xes", compression=codec, quote="\x01", sep="\x02", escapeQuotes=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{path}/{codec}")
