@@ -72,3 +72,8 @@ def test_xml_documents_go_through_the_links_twice(spark, data_root):
 def test_nets_from_graphs_flatten_the_log_once(spark, data_root):
     nets = orders.oc_petri_net_from_dfg(spark, os.path.join(data_root, "sf0.001"))
     assert "object-events" in _reads(nets) and "oc_relations" not in _reads(nets)
+
+
+def test_object_profile_joins_the_log_once(spark, data_root):
+    profile = orders.object_type_profile(spark, os.path.join(data_root, "sf0.001"))
+    assert "object-profile" in _reads(profile) and "oc_relations" not in _reads(profile)

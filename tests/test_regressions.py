@@ -131,3 +131,24 @@ def test_shares_of_roles_are_shares(spark, data_root):
 
     roles = organizational_analysis(spark, f"{data_root}/sf0.001").where(F.col("section") == "role").collect()
     assert roles and all(0 < r.share <= 1 for r in roles)
+
+
+def odd_order_log(spark):
+    """Links and events listed twice, an event without an activity, an object without a link and one that is alone."""
+    hour = timedelta(hours=1)
+    events = [("e1", "pick", START), ("e2", None, START + hour), ("e2", None, START + hour), ("e3", "pack", START + 3 * hour)]
+    objects = [("a", "order"), ("b", "order"), ("c", "carrier"), ("d", "order")]
+    links = [("e1", "a", "q"), ("e1", "a", "q"), ("e1", "a", None), ("e1", "c", "q"), ("e2", "a", "q"), ("e3", "b", "q")]
+    return OCEL(
+        spark.createDataFrame(events, "event_id string, activity string, ts timestamp"),
+        spark.createDataFrame(objects, "object_id string, object_type string"),
+        spark.createDataFrame(links, "event_id string, object_id string, qualifier string"),
+    )
+
+
+def test_object_profile_of_repeated_and_missing_values(spark):
+    rows = ops.object_type_profile(odd_order_log(spark), "order").collect()
+    assert {r.feature: (r.n_objects, r.mean, r.p50, r.max) for r in rows} == {
+        "n_events": (2, 2.0, 2.0, 3.0), "n_activities": (2, 1.0, 1.0, 1.0), "lifetime_s": (2, 1800.0, 1800.0, 3600.0), "n_related": (2, 0.5, 0.5, 1.0),
+    }
+    assert ops.object_type_profile(odd_order_log(spark), "parcel").collect() == []

object_type_profile: the order log is joined once instead of three times

Symptom: The profile of 0.03 GB of order log shuffled 199 MB and read 457 MB of it back, and took 2805 CPU seconds a GB.
Evidence: Exact quantiles go through their rows in three passes, and each pass ran all the joins that make the features of an object again: 36 sort-merge joins and 76 exchanges in the plan.
Fix: The features, one small row per object, are stored once in the session's shared folder, and the passes read that table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1699 -> 719 s, shuffle 2.31 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.42 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 931 -> 931 MB; at 6 GB of input CPU 7194 -> 2648 s, shuffle 14.55 -> 9.26 GB, spill 0.27 -> 0.08 GB, read 2.41 -> 2.53 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 2433 -> 2433 MB; with hot keys, at 1 GB of input CPU 1599 -> 703 s, shuffle 2.08 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.42 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 1520 -> 1520 MB.

@@ -16,6 +16,7 @@ from tracemill.functions.graph import connected_components
 from tracemill.functions.log import MICROS_PER_SECOND, one_row, one_row_join
 from tracemill.functions.quantiles import aggregate_with_quantiles
 from tracemill.functions.sequence import consecutive_pairs, positions
+from tracemill.session import Scratch
 from tracemill.sources.ocel import OCEL
 
 
@@ -293,6 +294,8 @@ def object_type_profile(o: OCEL, object_type: str) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("double").alias("n_related"))
     )
     feats = per.join(related, "object_id", "left").withColumn("n_related", F.coalesce("n_related", F.lit(0.0)))
+    # finding quantiles takes several passes: they read one stored row per object instead of joining the log again
+    feats = Scratch(feats.sparkSession, "object-profile").store(feats)
     long = feats.select(
         F.explode(
             F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("v")) for f in ("n_events", "n_activities", "lifetime_s", "n_related")])
