@@ -77,3 +77,9 @@ def test_nets_from_graphs_flatten_the_log_once(spark, data_root):
 def test_object_profile_joins_the_log_once(spark, data_root):
     profile = orders.object_type_profile(spark, os.path.join(data_root, "sf0.001"))
     assert "object-profile" in _reads(profile) and "oc_relations" not in _reads(profile)
+
+
+@pytest.mark.parametrize("name", ["time_range", "event_attribute", "object_attribute", "object_types"])
+def test_filtered_links_are_cleaned_and_filtered_once(spark, data_root, name):
+    plan = _plan(getattr(orders, f"filter_ocel_{name}")(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("oc_relations.parquet") == 1, plan

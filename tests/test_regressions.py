@@ -152,3 +152,21 @@ def test_object_profile_of_repeated_and_missing_values(spark):
         "n_events": (2, 2.0, 2.0, 3.0), "n_activities": (2, 1.0, 1.0, 1.0), "lifetime_s": (2, 1800.0, 1800.0, 3600.0), "n_related": (2, 0.5, 0.5, 1.0),
     }
     assert ops.object_type_profile(odd_order_log(spark), "parcel").collect() == []
+
+
+def test_filtered_links_of_repeated_and_missing_values(spark):
+    """An event listed again with another time or activity keeps both, as its links can't tell them apart."""
+    log = odd_order_log(spark)
+    late = START + timedelta(hours=9)
+    log = OCEL(log.events.union(spark.createDataFrame([("e3", "send", late), (None, "pack", START)], log.events.schema)), log.objects, log.relations)
+    pick, pack, send = ("e1", "pick", START), ("e3", "pack", START + timedelta(hours=3)), ("e3", "send", late)
+
+    def found(kept):
+        return sorted(((r.event_id, r.activity, r.ts), r.object_id, r.qualifier or "") for r in kept.links().collect())
+
+    early = ops.filter_ocel_time_range(log, START, START + timedelta(minutes=59))
+    assert found(early) == [(pick, "a", ""), (pick, "a", "q"), (pick, "a", "q"), (pick, "c", "q")]
+    assert sorted(r.object_id for r in early.objects.collect()) == ["a", "c"] and early.events.count() == 1
+    assert found(ops.filter_ocel_object_types(early, ["carrier"])) == [(pick, "c", "q")]
+    assert found(ops.filter_ocel_time_range(log, late, late)) == [(pack, "b", "q"), (send, "b", "q")]
+    assert found(ops.filter_ocel_time_range(log, late + timedelta(1), late + timedelta(2))) == []

@@ -89,7 +89,7 @@ def propagate(o: OCEL, relations: DataFrame) -> OCEL:
     rel = relations.select(*o.relations.columns)
     events = o.events.join(rel.select("event_id"), "event_id", "left_semi")
     objects = o.objects.join(rel.select("object_id"), "object_id", "left_semi")
-    return OCEL(events, objects, rel)
+    return OCEL(events, objects, rel, whole=o)
 
 
 def _links_where(o: OCEL, level: str, attribute: str, condition: F.Column) -> DataFrame:

@@ -48,18 +48,22 @@ class OCEL:
     """An object-centric log as three DataFrames.
 
     ``relations`` may hold more of the ``LINK_COLUMNS`` than its own three; operators then need not look them up.
+    ``whole`` is the log that a filter took these links from. It holds the same details of them, and looking them up
+    there spares running the filter again for the events and objects that it left.
     """
 
     events: DataFrame
     objects: DataFrame
     relations: DataFrame
+    whole: OCEL | None = None
 
     def links(self) -> DataFrame:
         """One row per link with its event's activity and time and its object's type."""
         if set(LINK_COLUMNS) <= set(self.relations.columns):
             return self.relations.select(*LINK_COLUMNS)
-        ev = self.events.select("event_id", "activity", "ts")
-        ob = self.objects.select("object_id", "object_type")
+        source = self.whole or self
+        ev = source.events.select("event_id", "activity", "ts")
+        ob = source.objects.select("object_id", "object_type")
         return self.relations.join(ev, "event_id").join(ob, "object_id").select(*LINK_COLUMNS)
 
 
