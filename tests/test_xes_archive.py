@@ -53,3 +53,9 @@ def test_shared_values_with_nulls_repeats_and_events_without_a_case(spark):
     shared = spark.read.text(path, recursiveFileLookup=True).where("value like '%<trace>%key=\"line\"%<event>%'")
     assert {r.value.split('value="')[1].split('"')[0] for r in shared.collect()} == {"all", ""}
     write_xes_archive(log.where("case_id is null"), scratch_dir(spark, "archive"), ("line",))
+
+
+def test_only_text_is_searched_for_characters_to_escape(spark):
+    log = spark.sql("select 'a' case_id, 'b' activity, timestamp'2024-01-01' ts, id seq, id / 3 amount, id > 1 done from range(3)")
+    plan = xes_lines(log, 2)._jdf.queryExecution().analyzed().toString()
+    assert "regexp_replace(activity" in plan and "regexp_replace(cast(" not in plan, plan

@@ -44,7 +44,10 @@ def _attribute(log: DataFrame, column: str) -> Column:
     if kind is None:
         raise ValueError(f"column {column!r} has no XES type: {dict(log.dtypes)[column]}")
     value = F.col(f"`{column}`")
-    text = F.date_format(value, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") if kind == "date" else escaped(value.cast("string"))
+    if kind == "date":
+        text = F.date_format(value, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    else:
+        text = escaped(value) if kind == "string" else value.cast("string")
     key = escaped(F.lit(STANDARD_KEYS.get(column, column)))
     return F.coalesce(F.concat(F.lit(f'<{kind} key="'), key, F.lit('" value="'), text, F.lit('"/>')), F.lit(""))
 
