@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tracemill.operators import ocel as ops
 from tracemill.plans import claims, exports, orders
 from tracemill.sources.export import ocel_xml_documents
 
@@ -79,6 +80,12 @@ def test_object_profile_joins_the_log_once(spark, data_root):
     assert "object-profile" in _reads(profile) and "oc_relations" not in _reads(profile)
 
 
+def test_object_features_find_the_objects_of_a_type_once(spark, data_root):
+    log = orders.orders(spark, os.path.join(data_root, "sf0.001"))
+    plan = _plan(ops.object_features(log, "order"))
+    assert plan.count("ReadSchema: struct<object_id:string,object_type:string>") == 1, plan
+
+
 @pytest.mark.parametrize("name", ["time_range", "event_attribute", "object_attribute", "object_types"])
 def test_filtered_links_are_cleaned_and_filtered_once(spark, data_root, name):
     plan = _plan(getattr(orders, f"filter_ocel_{name}")(spark, os.path.join(data_root, "sf0.001")))

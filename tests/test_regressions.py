@@ -154,6 +154,16 @@ def test_object_profile_of_repeated_and_missing_values(spark):
     assert ops.object_type_profile(odd_order_log(spark), "parcel").collect() == []
 
 
+def test_object_profile_of_an_event_without_a_time_and_a_link_without_an_object(spark):
+    log = odd_order_log(spark)
+    events = log.events.union(spark.createDataFrame([("e4", "ship", None)], log.events.schema))
+    links = log.relations.union(spark.createDataFrame([("e4", "b", "q"), ("e3", None, "q"), (None, "b", "q")], log.relations.schema))
+    rows = ops.object_type_profile(OCEL(events, log.objects, links), "order").collect()
+    assert {r.feature: (r.n_objects, r.mean, r.p50, r.max) for r in rows} == {
+        "n_events": (2, 2.5, 2.5, 3.0), "n_activities": (2, 1.5, 1.5, 2.0), "lifetime_s": (2, 1800.0, 1800.0, 3600.0), "n_related": (2, 0.5, 0.5, 1.0),
+    }
+
+
 def test_filtered_links_of_repeated_and_missing_values(spark):
     """An event listed again with another time or activity keeps both, as its links can't tell them apart."""
     log = odd_order_log(spark)

object_type_profile: an object's events and its related objects come from one join

Symptom: On 0.03 GB of order log the profile read 195 MB of shuffled data and took 1221 CPU seconds a GB.
Evidence: The events of the chosen type were found twice, once to count events and activities and once to find related objects. The plan had 12 sort-merge joins and 30 exchanges, and the two results were then joined again.
Fix: Joining an object's events with all objects of the same events also brings the object together with itself. These rows now give its events, activities and lifetime, the others its related objects, in one aggregation.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1699 -> 719 s, shuffle 2.31 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.42 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 931 -> 931 MB; at 6 GB of input CPU 7194 -> 2648 s, shuffle 14.55 -> 9.26 GB, spill 0.27 -> 0.08 GB, read 2.41 -> 2.53 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 2433 -> 2433 MB; with hot keys, at 1 GB of input CPU 1599 -> 703 s, shuffle 2.08 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.42 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 1520 -> 1520 MB.

@@ -275,27 +275,30 @@ def synchronization_delays(o: OCEL) -> DataFrame:
     )
 
 
-def object_type_profile(o: OCEL, object_type: str) -> DataFrame:
-    """Distribution over the type's objects of events, activities, lifetime and related objects."""
-    oe = _object_events(o, object_type)
-    per = oe.groupBy("object_id").agg(
-        F.count(F.lit(1)).cast("double").alias("n_events"),
-        F.countDistinct("activity").cast("double").alias("n_activities"),
-        ((F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))) / 1e6).alias("lifetime_s"),
+def object_features(o: OCEL, object_type: str) -> DataFrame:
+    """One row per object of the type that has events: how many events, activities and related objects, and its lifetime."""
+    others = o.relations.where(F.col("object_id").isNotNull()).select("event_id", F.col("object_id").alias("other")).distinct()
+    # an event also brings its object together with itself: those rows, left without another, tell its own events
+    itself = F.col("other") == F.col("object_id")
+    met = (
+        _object_events(o, object_type)
+        .join(others, "event_id")
+        .select("object_id", F.when(~itself, F.col("other")).alias("other"), *[F.when(itself, F.col(c)).alias(c) for c in ("activity", "ts")])
+        .groupBy("object_id", "other", "activity")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last"))
     )
-    mine = oe.select("event_id", "object_id")
-    others = o.relations.select("event_id", F.col("object_id").alias("other")).distinct()
-    related = (
-        mine.join(others, "event_id")
-        .where(F.col("other") != F.col("object_id"))
-        .select("object_id", "other")
-        .distinct()
-        .groupBy("object_id")
-        .agg(F.count(F.lit(1)).cast("double").alias("n_related"))
+    return met.groupBy("object_id").agg(
+        F.sum(F.when(F.col("other").isNull(), F.col("n"))).cast("double").alias("n_events"),
+        F.count("activity").cast("double").alias("n_activities"),
+        ((F.unix_micros(F.max("last")) - F.unix_micros(F.min("first"))) / 1e6).alias("lifetime_s"),
+        F.count("other").cast("double").alias("n_related"),
     )
-    feats = per.join(related, "object_id", "left").withColumn("n_related", F.coalesce("n_related", F.lit(0.0)))
+
+
+def object_type_profile(o: OCEL, object_type: str) -> DataFrame:
+    """Distribution over the type's objects of events, activities, lifetime and related objects."""
     # finding quantiles takes several passes: they read one stored row per object instead of joining the log again
-    feats = Scratch(feats.sparkSession, "object-profile").store(feats)
+    feats = Scratch(o.relations.sparkSession, "object-profile").store(object_features(o, object_type))
     long = feats.select(
         F.explode(
             F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("v")) for f in ("n_events", "n_activities", "lifetime_s", "n_related")])
@@ -362,6 +365,7 @@ __all__ = [
     "object_pairs",
     "ocel_directly_follows",
     "ocdfg_performance",
+    "object_features",
     "object_type_profile",
     "flattening_summary",
     "shared_activities",
